@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomkit.schema import CANONICAL_COLUMNS, conform
+from fathomkit.schema import conform
 
 VIEW_NAME = "sensor_data"
 
@@ -27,18 +27,25 @@ def load_sensor_data(spark: SparkSession, path: str, view: str = VIEW_NAME) -> D
     return df
 
 
-def write_sensor_data(df: DataFrame, out: str, mode: str = "overwrite") -> None:
-    """Write sensor rows as Parquet partitioned by run_id.
+def write_partitioned(df: DataFrame, out: str, by: str = "run_id", mode: str = "overwrite") -> None:
+    """Write Parquet partitioned by ``by``.
 
-    Rows are clustered by run before the write so each task writes few
-    partition folders; a long run is spread over several tasks by a
-    secondary hash on the counter so no task holds a whole run.
+    The rebalance hint clusters rows by the partition column so each task
+    writes few folders, while adaptive execution splits an oversized
+    partition (a very long run) over several tasks and merges small ones.
     """
-    (df.repartition(F.col("run_id"), F.pmod(F.xxhash64("seq"), F.lit(64)))
-     .write.mode(mode).partitionBy("run_id").parquet(out))
+    df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(out)
+
+
+def write_sensor_data(df: DataFrame, out: str, mode: str = "overwrite") -> None:
+    """Write sensor rows as Parquet partitioned by run_id."""
+    write_partitioned(df, out, "run_id", mode)
+
 
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a partitioned dataset back with its declared schema and column order.
 
-def read_written_sensor_data(spark: SparkSession, path: str) -> DataFrame:
-    """Read a run-partitioned sensor dataset back in canonical column order."""
-    df = spark.read.parquet(path)
-    return df.select(*[c for c in CANONICAL_COLUMNS] + [c for c in df.columns if c not in CANONICAL_COLUMNS])
+    The schema keeps partition values typed as written (a run id that looks
+    numeric stays a string).
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
