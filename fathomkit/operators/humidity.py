@@ -58,13 +58,9 @@ def humidity_sustained_breaches(slice_df: DataFrame, ceiling: float = CEILING_PC
                     F.round("_peak", 2).alias("peak_humidity")))
 
 
-def humidity_rapid_rises(slice_df: DataFrame, rate: float = RISE_PCT_PER_MIN,
-                         cfg: Sequencing | None = None) -> DataFrame:
-    """Readings rising faster than ``rate`` %/min from the previous reading.
-
-    The rate is rounded to 4 decimals before the comparison; equal
-    timestamps give no rate.
-    """
+def rapid_rise_rows(slice_df: DataFrame, rate: float = RISE_PCT_PER_MIN,
+                    cfg: Sequencing | None = None) -> DataFrame:
+    """Rapid rises with the reading's counter and unrounded values kept."""
     s = sequence(slice_df, lookback=1, cfg=cfg)
     w = chunk_window()
     s = drop_halo(s.withColumn("_pt", F.lag("_t").over(w)).withColumn("_ph", F.lag(F.col("humidity_pct")).over(w)))
@@ -72,10 +68,20 @@ def humidity_rapid_rises(slice_df: DataFrame, rate: float = RISE_PCT_PER_MIN,
     s = (s.where(F.col("_pt").isNotNull() & F.col("_t").isNotNull())
          .withColumn("_dt", dt_min)
          .withColumn("_rate", (F.col("humidity_pct") - F.col("_ph")) / F.nullif(F.col("_dt"), F.lit(0.0))))
-    return (s.where(F.round("_rate", 4) > F.lit(float(rate)))
-            .select("run_id", "timestamp_utc", F.round(F.col("humidity_pct"), 2).alias("humidity_pct"),
-                    F.round("_ph", 2).alias("prev_humidity"), F.round("_dt", 4).alias("dt_minutes"),
-                    F.round("_rate", 4).alias("rise_rate_per_min")))
+    return s.where(F.round("_rate", 4) > F.lit(float(rate)))
+
+
+def humidity_rapid_rises(slice_df: DataFrame, rate: float = RISE_PCT_PER_MIN,
+                         cfg: Sequencing | None = None) -> DataFrame:
+    """Readings rising faster than ``rate`` %/min from the previous reading.
+
+    The rate is rounded to 4 decimals before the comparison; equal
+    timestamps give no rate.
+    """
+    return rapid_rise_rows(slice_df, rate, cfg).select(
+        "run_id", "timestamp_utc", F.round(F.col("humidity_pct"), 2).alias("humidity_pct"),
+        F.round("_ph", 2).alias("prev_humidity"), F.round("_dt", 4).alias("dt_minutes"),
+        F.round("_rate", 4).alias("rise_rate_per_min"))
 
 
 def humidity_rolling_elevation(slice_df: DataFrame, ceiling: float = CEILING_PCT,

@@ -13,12 +13,11 @@ from pyspark.sql import types as T
 
 from fathomkit.operators import humidity, split
 from fathomkit.plans.tables import drops_table, groups_table, sensor_table
-from fathomkit.schema import CANONICAL_SCHEMA, SIGNAL_COLUMNS
+from fathomkit.schema import CANONICAL_SCHEMA, INGEST_SCHEMA, SIGNAL_COLUMNS
 from fathomkit.session import new_work_dir
 from fathomkit.sources import csv_drops, signal_groups
 from fathomkit.sources.sensor_table import VIEW_NAME, read_partitioned, write_partitioned
 
-INGEST_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + [T.StructField("path", T.StringType())])
 BUILD_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + [T.StructField("origin", T.StringType())])
 SIGNAL_SLICE_SCHEMA = T.StructType([
     T.StructField("signal", T.StringType()), T.StructField("timestamp_utc", T.TimestampType()),

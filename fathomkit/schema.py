@@ -35,6 +35,9 @@ CANONICAL_SCHEMA = T.StructType(
 )
 CANONICAL_COLUMNS = [f.name for f in CANONICAL_SCHEMA.fields]
 
+# Canonical rows converted from a dropped CSV file, with the file's path.
+INGEST_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + [T.StructField("path", T.StringType())])
+
 
 def _timestamp(df: DataFrame, name: str) -> Column:
     """Coerce a timestamp column of any supported physical form to an instant."""

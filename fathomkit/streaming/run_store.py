@@ -1,0 +1,87 @@
+"""Raw telemetry kept per run for streaming jobs that recompute touched runs.
+
+Rows of a micro-batch are appended under their run with the batch id and
+an attempt id; a batch counts only once its commit marker (batch id ->
+attempt id) is written, so rows of an attempt that failed before its
+commit are ignored when the batch is replayed. Readers see committed rows
+plus the rows of the attempt in progress.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fathomkit.schema import CANONICAL_SCHEMA, conform
+from fathomkit.streaming.files import path_exists
+
+STORE_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + [
+    T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())])
+COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+class RunStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.rows_path = f"{root}/rows"
+        self.commits_path = f"{root}/commits"
+
+    def append(self, batch: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
+        """Append a batch's rows; returns (attempt id, touched run ids)."""
+        attempt = uuid.uuid4().hex
+        rows = conform(batch).withColumn("_batch", F.lit(batch_id).cast("long")).withColumn("_attempt", F.lit(attempt))
+        rows.hint("rebalance", "run_id").write.mode("append").partitionBy("run_id").parquet(self.rows_path)
+        touched = (self.spark.read.schema(STORE_SCHEMA).parquet(self.rows_path)
+                   .where((F.col("_batch") == batch_id) & (F.col("_attempt") == attempt))
+                   .select("run_id").distinct())
+        return attempt, touched
+
+    def _commits(self) -> DataFrame:
+        if not path_exists(self.spark, self.commits_path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+
+    def rows_of(self, runs: DataFrame, batch_id: int, attempt: str) -> DataFrame:
+        """Valid canonical rows of the given runs (committed or this attempt)."""
+        rows = self.spark.read.schema(STORE_SCHEMA).parquet(self.rows_path).join(runs, on="run_id", how="left_semi")
+        valid = (self._commits().where(F.col("batch_id") < batch_id)
+                 .select(F.col("batch_id").alias("_batch"), F.col("attempt").alias("_attempt"))
+                 .union(self.spark.createDataFrame([(batch_id, attempt)], "_batch long, _attempt string")))
+        return rows.join(valid, on=["_batch", "_attempt"], how="left_semi").select(*CANONICAL_SCHEMA.fieldNames())
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        (self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.commits_path))
+
+
+def upsert_by_run(spark: SparkSession, table: str, schema: T.StructType, touched: DataFrame,
+                  fresh: DataFrame, buckets: int) -> None:
+    """Replace the rows of touched runs in a run-bucketed table.
+
+    The table is partitioned by a hash bucket of run_id; only buckets holding
+    touched runs are rewritten (dynamic partition overwrite) after a reliable
+    checkpoint of the merged rows.
+    """
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
+    fresh = fresh.withColumn("_bucket", bucket)
+    touched_b = touched.withColumn("_bucket", bucket)
+    if path_exists(spark, table):
+        old = (spark.read.schema(T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())]))
+               .parquet(table)
+               .join(touched_b.select("_bucket").distinct(), on="_bucket", how="left_semi")
+               .join(touched, on="run_id", how="left_anti"))
+        merged = old.unionByName(fresh)
+    else:
+        merged = fresh
+    merged = merged.checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table)
+
+
+def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
