@@ -138,3 +138,10 @@ def humidity_anomaly_report(spark: SparkSession, data_dir: str, out_dir: str | N
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         written[name] = spark.read.schema(df.schema).parquet(f"{out}/{name}")
     return humidity.humidity_anomaly_report(slice_df, parts=written)
+
+
+def csv_plain_convert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert each current CSV file to Parquet with types inferred from its text."""
+    from fathomkit.sources.plain_csv import convert_plain
+
+    return convert_plain(drops_table(spark, data_dir), _out(spark, "csv_plain", out_dir))
