@@ -27,9 +27,11 @@ from fathomkit.session import checkpoint_root, new_work_dir
 from fathomkit.sources import csv_drops
 from fathomkit.streaming.files import path_exists, read_parquet_stream
 
-STORED_SCHEMA = T.StructType(INGEST_SCHEMA.fields + [T.StructField("modified_utc", T.TimestampType())])
+STORED_SCHEMA = T.StructType(INGEST_SCHEMA.fields + [T.StructField("modified_utc", T.TimestampType()),
+                                                     T.StructField("_vh", T.LongType())])
 VERSION_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modified_utc", T.TimestampType()),
+    T.StructField("_vh", T.LongType()),
     T.StructField("runs", T.ArrayType(T.StringType())), T.StructField("batch_id", T.LongType())])
 
 
@@ -55,12 +57,16 @@ class DropIngest:
         checkpoint_root(spark)
         prior = self._versions(batch_id)
         current = prior.groupBy("path").agg(F.max("modified_utc").alias("_cur"))
-        fresh = (csv_drops.latest_versions(batch).join(current, on="path", how="left")
+        # A version is identified by path, time and a hash of its text, so two
+        # different versions tied at the same time are both kept.
+        fresh = (csv_drops.latest_versions(batch).withColumn("_vh", F.xxhash64("content"))
+                 .join(current, on="path", how="left")
                  .where(F.col("_cur").isNull() | (F.col("modified_utc") >= F.col("_cur"))))
-        parsed = csv_drops.ingest_rows(fresh.drop("_cur")).select(*STORED_SCHEMA.fieldNames()).checkpoint()
+        vh = fresh.select("path", "modified_utc", "_vh")
+        parsed = (csv_drops.ingest_rows(fresh.drop("_cur"), carry=("_vh",))
+                  .select(*STORED_SCHEMA.fieldNames()).checkpoint())
 
-        accepted = parsed.select("path", "modified_utc").union(
-            fresh.select("path", "modified_utc")).distinct()
+        accepted = vh.distinct()
         newest = accepted.groupBy("path").agg(F.max("modified_utc").alias("_new"))
         # Versions of these paths older than the newest accepted one are replaced.
         replaced = prior.join(newest, on="path").where(F.col("modified_utc") < F.col("_new"))
@@ -71,14 +77,14 @@ class DropIngest:
         stored = self._stored()
         kept = (stored.join(touched, on="run_id", how="left_semi")
                 .join(replaced.select("path", "modified_utc"), on=["path", "modified_utc"], how="left_anti")
-                .join(accepted, on=["path", "modified_utc"], how="left_anti"))
+                .join(accepted, on=["path", "modified_utc", "_vh"], how="left_anti"))
         merged = kept.unionByName(parsed).checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.out))
 
-        runs = parsed.groupBy("path", "modified_utc").agg(F.collect_set("run_id").alias("runs"))
-        versions = (fresh.select("path", "modified_utc").join(runs, on=["path", "modified_utc"], how="left")
-                    .select("path", "modified_utc",
+        runs = parsed.groupBy("path", "modified_utc", "_vh").agg(F.collect_set("run_id").alias("runs"))
+        versions = (vh.join(runs, on=["path", "modified_utc", "_vh"], how="left")
+                    .select("path", "modified_utc", "_vh",
                             F.coalesce("runs", F.array().cast("array<string>")).alias("runs"),
                             F.lit(batch_id).cast("long").alias("batch_id")))
         (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -97,7 +103,7 @@ def start_drop_ingest(spark: SparkSession, source: str, work: str, max_files: in
 
 def read_ingested(spark: SparkSession, work: str) -> DataFrame:
     """Current canonical rows of a streaming ingest (canonical columns + path)."""
-    cols = [c for c in STORED_SCHEMA.fieldNames() if c != "modified_utc"]
+    cols = [c for c in STORED_SCHEMA.fieldNames() if c not in ("modified_utc", "_vh")]
     if not path_exists(spark, f"{work}/sensor_rows"):
         return spark.createDataFrame([], STORED_SCHEMA).select(*cols)
     return spark.read.schema(STORED_SCHEMA).parquet(f"{work}/sensor_rows").select(*cols)
