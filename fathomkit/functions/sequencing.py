@@ -7,19 +7,19 @@ task, and one run may hold a large share of all rows. Instead:
 
 1. rows get a coarse bucket that is monotone in the sort order (an hour of
    time, or a block of counters);
-2. a small table of row counts per (run, bucket) is prefix-summed into the
-   first row number of each bucket;
-3. a window over (run, bucket) numbers the rows, giving ``_rn``, the exact
-   1-based position of the row in its run;
-4. runs are cut into chunks of ``chunk_rows`` consecutive rows, and the last
-   ``lookback`` rows of each chunk are copied into the next one as ``_halo``
-   rows, so LAG and ``ROWS k PRECEDING`` frames evaluated per (run, chunk)
-   ordered by ``_rn`` equal the plain per-run window.
-
-Callers evaluate their windows over ``chunk_window()`` and then drop halo
-rows. Running totals use a per-chunk partial sum plus the prefix of earlier
-chunks' totals (``running_sum``). Rows equal in every sort key are numbered
-in no fixed order, which is also true of the plain window.
+2. a small table of row counts per (run, bucket) is prefix-summed; runs are
+   cut into chunks of consecutive whole buckets holding about
+   ``chunk_rows`` rows each;
+3. a bucket also goes, as ``_halo`` rows, to every later chunk that starts
+   within ``lookback`` rows after the bucket's end, so each chunk holds the
+   rows its first ``lookback`` rows look back on;
+4. rows are shuffled once, by (run, chunk), and windows run per chunk in
+   sample order (``chunk_window()``); callers then drop halo rows.
+
+LAG and ``ROWS k PRECEDING`` frames over a chunk equal the plain per-run
+window. Running totals use a per-chunk partial sum plus the prefix of earlier
+chunks' totals (``running_sum``). Rows equal in every sort key are ordered in
+no fixed way, which is also true of the plain window.
 """
 
 from __future__ import annotations
@@ -29,17 +29,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Sort position given to rows with a NULL timestamp: after every real bucket.
-NULL_TIME_BUCKET = 2**62
+# Sort position given to NULL keys and bucket of NULL keys: after every value.
+LAST = 2**63 - 1
+NULL_BUCKET = 2**62
 
 
 @dataclass(frozen=True)
 class Sequencing:
     """Sizes of the sequencing stages.
 
-    chunk_rows bounds the rows one window task holds per run; the bucket
-    widths bound the rows the numbering window holds per (run, bucket):
-    at 10 samples per second, one hour is 36,000 rows.
+    chunk_rows bounds the rows one window task holds per run (a chunk may
+    exceed it by one bucket); the bucket widths bound a bucket, the unit that
+    is moved whole: at 10 samples per second, one hour is 36,000 rows.
     """
 
     chunk_rows: int = 2_000_000
@@ -58,58 +59,69 @@ def time_micros(col: str = "timestamp_utc") -> Column:
     return F.unix_micros(F.col(col))
 
 
-def _order_and_bucket(order: str, cfg: Sequencing) -> tuple[list[Column], Column]:
+def _keys_and_bucket(order: str, cfg: Sequencing) -> tuple[Column, Column, Column]:
+    t, seq = F.col("_t"), F.col("seq")
     if order == TIME_ORDER:
-        cols = [F.col("_t").asc_nulls_last(), F.col("seq").asc_nulls_last()]
-        bucket = F.coalesce(F.floor(F.col("_t") / F.lit(cfg.time_bucket_micros)),
-                            F.lit(NULL_TIME_BUCKET))
+        first, second, width = t, seq, cfg.time_bucket_micros
     elif order == SEQ_ORDER:
-        cols = [F.col("seq").asc_nulls_last(), F.col("_t").asc_nulls_last()]
-        bucket = F.coalesce(F.floor(F.col("seq") / F.lit(cfg.seq_bucket)),
-                            F.lit(NULL_TIME_BUCKET))
+        first, second, width = seq, t, cfg.seq_bucket
     else:
         raise ValueError(f"unknown order {order!r}")
-    return cols, bucket
+    bucket = F.coalesce(F.floor(first / F.lit(width)), F.lit(NULL_BUCKET))
+    return F.coalesce(first, F.lit(LAST)), F.coalesce(second, F.lit(LAST)), bucket
 
 
 def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
              cfg: Sequencing | None = None, keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
-    """Number each run's rows and cut runs into chunks with look-back rows.
+    """Cut each run into chunks in sample order, with look-back rows.
 
-    Adds ``_t`` (timestamp micros), ``_rn`` (1-based position in the run),
-    ``_chunk`` and ``_halo`` (True for rows copied from the previous chunk).
-    Key columns must be non-NULL.
+    Adds ``_t`` (timestamp micros), the sort keys ``_k1``, ``_k2`` (NULL last),
+    ``_chunk`` and ``_halo`` (True on rows copied into a later chunk).
     """
     cfg = cfg or DEFAULT_SEQUENCING
     if lookback >= cfg.chunk_rows:
         raise ValueError("chunk_rows must exceed the look-back")
     keys = list(keys)
-    order_cols, bucket = _order_and_bucket(order, cfg)
-    base = df.withColumn("_t", time_micros()).withColumn("_b", bucket)
+    k1, k2, bucket = _keys_and_bucket(order, cfg)
+    base = (df.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
+            .withColumn("_b", bucket))
 
     counts = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-
-    numbered = (base.join(starts, on=keys + ["_b"])
-                .withColumn("_rn", F.col("_start")
-                            + F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(*order_cols))))
-    chunk = F.expr(f"(_rn - 1) div {cfg.chunk_rows}")
+    w = Window.partitionBy(*keys).orderBy("_b")
+    plan = (counts.withColumn("_start", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                                   F.lit(0)))
+            .withColumn("_c", F.expr(f"_start div {cfg.chunk_rows}")))
+    own = F.struct(F.col("_c").alias("c"), F.lit(False).alias("h"))
     if lookback > 0:
-        in_tail = F.expr(f"(_rn - 1) % {cfg.chunk_rows}") >= F.lit(cfg.chunk_rows - lookback)
-        out = (numbered.withColumn("_c0", chunk)
-               .withColumn("_chunk", F.explode(F.when(in_tail, F.array(F.col("_c0"), F.col("_c0") + 1))
-                                               .otherwise(F.array(F.col("_c0")))))
-               .withColumn("_halo", F.col("_chunk") != F.col("_c0"))
-               .drop("_c0"))
+        # The start of a later chunk is the start of one of the next `lookback`
+        # buckets (each bucket has a row); chunks starting before this bucket's
+        # end plus `lookback` rows need its rows.
+        ahead = F.collect_list(F.struct(F.col("_start").alias("s"), F.col("_c").alias("c"))).over(
+            w.rowsBetween(1, lookback))
+        plan = plan.withColumn("_ahead", ahead)
+        needs = F.filter("_ahead", lambda x: (x["c"] != F.col("_c"))
+                         & (x["s"] < F.col("_start") + F.col("_n") + F.lit(lookback)))
+        halo = F.transform(F.array_distinct(F.transform(needs, lambda x: x["c"])),
+                           lambda c: F.struct(c.alias("c"), F.lit(True).alias("h")))
+        targets = F.concat(F.array(own), halo)
     else:
-        out = numbered.withColumn("_chunk", chunk).withColumn("_halo", F.lit(False))
-    return out.drop("_b", "_start")
+        targets = F.array(own)
+    plan = plan.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col("_b").alias("_p_b"),
+                       targets.alias("_targets"))
+    cond = [base[k].eqNullSafe(plan[f"_p_{k}"]) for k in keys] + [base["_b"] == plan["_p_b"]]
+    joined = base.join(plan, on=cond).drop(*[f"_p_{k}" for k in keys], "_p_b", "_b")
+    out = joined.withColumn("_tg", F.explode("_targets")).drop("_targets")
+    return out.withColumn("_chunk", F.col("_tg.c")).withColumn("_halo", F.col("_tg.h")).drop("_tg")
 
 
 def chunk_window(keys: tuple[str, ...] = ("run_id",)) -> WindowSpec:
     """Window over one chunk of a run in sample order."""
-    return Window.partitionBy(*keys, "_chunk").orderBy("_rn")
+    return Window.partitionBy(*keys, "_chunk").orderBy("_k1", "_k2")
+
+
+def order_key() -> Column:
+    """Comparable sample-order key, for min_by / max_by."""
+    return F.struct("_k1", "_k2")
 
 
 def rows_back(n: int, include_current: bool, keys: tuple[str, ...] = ("run_id",)) -> WindowSpec:
@@ -123,19 +135,24 @@ def delta_seconds(w: WindowSpec | None = None) -> Column:
     return (F.col("_t") - F.lag("_t").over(w)) / F.lit(1_000_000.0)
 
 
+def has_previous(w: WindowSpec | None = None) -> Column:
+    """True when the row has an earlier row in its run."""
+    return F.lag(F.lit(1)).over(w or chunk_window()).isNotNull()
+
+
 def drop_halo(df: DataFrame) -> DataFrame:
     return df.where(~F.col("_halo"))
 
 
 def running_sum(df: DataFrame, value: Column, name: str,
                 keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
-    """Add ``name`` = running SUM(value) over each run in ``_rn`` order.
+    """Add ``name`` = running SUM(value) over each run in sample order.
 
     ``df`` holds sequenced rows without halo rows. NULL values add nothing;
     the total is NULL until the first non-NULL value, as SQL's running SUM.
     """
     keys = list(keys)
-    upto = Window.partitionBy(*keys, "_chunk").orderBy("_rn").rowsBetween(Window.unboundedPreceding, 0)
+    upto = chunk_window(tuple(keys)).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_v", value).withColumn("_local", F.sum("_v").over(upto))
     totals = local.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_tot"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

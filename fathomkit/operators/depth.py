@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathomkit.functions.sequencing import (
-    Sequencing, attach_run_values, chunk_window, drop_halo, running_sum, sequence)
+    Sequencing, attach_run_values, chunk_window, drop_halo, order_key, running_sum, sequence)
 
 
 # Phase thresholds: depth at or above the surface line, and vertical speed.
@@ -124,8 +124,8 @@ def phase_intervals(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFra
     rows = running_sum(rows, F.col("_start"), "_interval")
     return rows.groupBy("run_id", "_interval").agg(
         F.first("phase").alias("phase"),
-        F.min_by("timestamp_utc", "_rn").alias("start_timestamp"),
-        F.max_by("timestamp_utc", "_rn").alias("end_timestamp"),
+        F.min_by("timestamp_utc", order_key()).alias("start_timestamp"),
+        F.max_by("timestamp_utc", order_key()).alias("end_timestamp"),
         F.count(F.lit(1)).alias("samples"),
         F.sum("delta_seconds").alias("seconds")).drop("_interval")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomkit.functions.sequencing import (
-    Sequencing, chunk_window, delta_seconds, drop_halo, rows_back, running_sum, sequence)
+    Sequencing, chunk_window, delta_seconds, drop_halo, has_previous, rows_back, running_sum, sequence)
 
 
 
@@ -42,8 +42,9 @@ def energy_per_run_unfiltered(sensor: DataFrame, cfg: Sequencing | None = None)
 def energy_cumulative(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
     """Power and running energy per battery sample (all but each run's first)."""
     s = sequence(battery_rows(sensor), lookback=1, cfg=cfg)
-    rows = (drop_halo(s.withColumn("delta_seconds", delta_seconds(chunk_window())))
-            .where(F.col("_rn") > 1)
+    rows = (drop_halo(s.withColumn("delta_seconds", delta_seconds(chunk_window()))
+                      .withColumn("_prev", has_previous()))
+            .where(F.col("_prev"))
             .withColumn("power_w", F.col("battery_voltage_v") * F.col("battery_current_a")))
     rows = running_sum(rows, F.col("power_w") * F.col("delta_seconds"), "_energy_ws")
     return rows.select("run_id", "timestamp_utc", "seq", "power_w", "delta_seconds",
@@ -60,8 +61,9 @@ def voltage_sag_events(sensor: DataFrame, dv: float = -0.45, di: float = 8.0, n:
     s = sequence(battery_rows(sensor), lookback=n, cfg=cfg)
     prior = rows_back(n, include_current=False)
     rows = drop_halo(s.withColumn("baseline_voltage_v", F.avg(F.col("battery_voltage_v")).over(prior))
-                     .withColumn("baseline_current_a", F.avg(F.col("battery_current_a")).over(prior)))
-    rows = (rows.where(F.col("_rn") > 1)
+                     .withColumn("baseline_current_a", F.avg(F.col("battery_current_a")).over(prior))
+                     .withColumn("_prev", has_previous()))
+    rows = (rows.where(F.col("_prev"))
             .withColumn("delta_voltage", F.col("battery_voltage_v") - F.col("baseline_voltage_v"))
             .withColumn("delta_current", F.col("battery_current_a") - F.col("baseline_current_a")))
     return (rows.where((F.col("delta_voltage") <= F.lit(float(dv))) & (F.col("delta_current") >= F.lit(float(di))))
