@@ -133,3 +133,18 @@ def phase_intervals(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFra
 def fleet_max_depth(sensor: DataFrame) -> DataFrame:
     """Deepest depth reading in the whole table."""
     return sensor.agg(F.max(F.col("depth_m")).alias("max_depth_m"))
+
+
+def phase_energy_share(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
+    """Per run and phase: energy and its share of the run's phase energy.
+
+    Built on ``phase_summary`` (at most four rows per run), so the run total
+    is a window over that small table. Share is NULL when the run has no
+    phase energy.
+    """
+    from pyspark.sql import Window
+
+    summary = phase_summary(sensor, cfg=cfg)
+    total = F.sum("energy_wh").over(Window.partitionBy("run_id"))
+    return summary.select("run_id", "phase", "seconds", "energy_wh",
+                          (F.col("energy_wh") / F.nullif(total, F.lit(0.0))).alias("energy_share"))

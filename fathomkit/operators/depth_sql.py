@@ -63,3 +63,10 @@ FROM g GROUP BY run_id, gid
 """
 
 FLEET_MAX_DEPTH_SQL = "SELECT max(depth_m) AS max_depth_m FROM telemetry"
+
+PHASE_ENERGY_SHARE_SQL = f"""
+WITH s AS ({PHASE_SUMMARY_SQL})
+SELECT run_id, phase, seconds, energy_wh,
+       energy_wh / nullif(sum(energy_wh) OVER (PARTITION BY run_id), 0) AS energy_share
+FROM s
+"""

@@ -17,6 +17,7 @@ REFERENCE_SQL = {
     "phase_summary": depth_sql.PHASE_SUMMARY_SQL,
     "phase_intervals": depth_sql.PHASE_INTERVALS_SQL,
     "fleet_max_depth": depth_sql.FLEET_MAX_DEPTH_SQL,
+    "phase_energy_share": depth_sql.PHASE_ENERGY_SHARE_SQL,
     "motion_scores": motion_sql.MOTION_SCORES_SQL,
     "motion_anomalies": motion_sql.MOTION_ANOMALIES_SQL,
     "motion_anomalies_unfiltered": motion_sql.MOTION_ANOMALIES_UNFILTERED_SQL,

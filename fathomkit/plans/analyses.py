@@ -33,6 +33,7 @@ def run_phase_segments(spark, data_dir): return depth.run_phase_segments(_s(spar
 def phase_summary(spark, data_dir): return depth.phase_summary(_s(spark, data_dir))
 def phase_intervals(spark, data_dir): return depth.phase_intervals(_s(spark, data_dir))
 def fleet_max_depth(spark, data_dir): return depth.fleet_max_depth(_s(spark, data_dir))
+def phase_energy_share(spark, data_dir): return depth.phase_energy_share(_s(spark, data_dir))
 
 def motion_scores(spark, data_dir): return motion.motion_scores(_s(spark, data_dir))
 def motion_anomalies(spark, data_dir): return motion.motion_anomalies(_s(spark, data_dir))
