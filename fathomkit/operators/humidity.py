@@ -138,3 +138,21 @@ def humidity_anomaly_report(slice_df: DataFrame, cfg: Sequencing | None = None,
                  F.sum("s").alias("streak_count"), F.sum("r").alias("rapid_rise_count"),
                  F.sum("e").alias("samples_elevated"))
             .where(F.col("min_pct").isNotNull()))
+
+
+def humidity_leak_trend(slice_df: DataFrame, min_samples: int = 3) -> DataFrame:
+    """Per run least-squares trend of hull humidity over time.
+
+    slope_pct_per_hour and r2 come from mergeable regression aggregates
+    (``regr_slope`` / ``regr_r2`` over hours since the epoch), so long runs
+    aggregate map-side. A steady positive slope with a high r2 points to a
+    slow leak well before the 70 % ceiling is reached. Runs with fewer than
+    ``min_samples`` timed readings are absent.
+    """
+    hours = F.unix_micros("timestamp_utc") / F.lit(3_600_000_000.0)
+    timed = slice_df.where(F.col("timestamp_utc").isNotNull())
+    return (timed.groupBy("run_id")
+            .agg(F.count(F.lit(1)).alias("samples"),
+                 F.regr_slope(F.col("humidity_pct"), hours).alias("slope_pct_per_hour"),
+                 F.regr_r2(F.col("humidity_pct"), hours).alias("r2"))
+            .where(F.col("samples") >= F.lit(min_samples)))

@@ -57,3 +57,11 @@ LEFT JOIN ({HUMIDITY_BREACH_COUNTS_SQL}) b ON s.run_id = b.run_id
 LEFT JOIN ({HUMIDITY_RISE_COUNTS_SQL}) r ON s.run_id = r.run_id
 LEFT JOIN ({HUMIDITY_ROLLING_ELEVATION_SQL}) e ON s.run_id = e.run_id
 """
+
+HUMIDITY_LEAK_TREND_SQL = f"""
+SELECT run_id, count(*) AS samples,
+       regr_slope(humidity_pct, epoch_us(timestamp_utc) / 3.6e9) AS slope_pct_per_hour,
+       regr_r2(humidity_pct, epoch_us(timestamp_utc) / 3.6e9) AS r2
+FROM ({HUMIDITY_SLICE}) WHERE timestamp_utc IS NOT NULL
+GROUP BY run_id HAVING count(*) >= 3
+"""

@@ -32,6 +32,7 @@ REFERENCE_SQL = {
     "humidity_breach_counts": humidity_sql.HUMIDITY_BREACH_COUNTS_SQL,
     "humidity_rise_counts": humidity_sql.HUMIDITY_RISE_COUNTS_SQL,
     "humidity_anomaly_report": humidity_sql.HUMIDITY_ANOMALY_REPORT_SQL,
+    "humidity_leak_trend": humidity_sql.HUMIDITY_LEAK_TREND_SQL,
     "sequence_quality": quality_sql.SEQUENCE_QUALITY_SQL,
     "seq_gaps": quality_sql.SEQ_GAPS_SQL,
     "time_reversals": quality_sql.TIME_REVERSALS_SQL,

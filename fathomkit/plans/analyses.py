@@ -55,6 +55,7 @@ def humidity_rapid_rises(spark, data_dir): return humidity.humidity_rapid_rises(
 def humidity_rolling_elevation(spark, data_dir): return humidity.humidity_rolling_elevation(_slice(spark, data_dir))
 def humidity_breach_counts(spark, data_dir): return humidity.humidity_breach_counts(_slice(spark, data_dir))
 def humidity_rise_counts(spark, data_dir): return humidity.humidity_rise_counts(_slice(spark, data_dir))
+def humidity_leak_trend(spark, data_dir): return humidity.humidity_leak_trend(_slice(spark, data_dir))
 
 def sequence_quality(spark, data_dir): return quality.sequence_quality(_s(spark, data_dir))
 def seq_gaps(spark, data_dir): return quality.seq_gaps(_s(spark, data_dir))
