@@ -40,14 +40,20 @@ def humidity_summary(slice_df: DataFrame) -> DataFrame:
                     F.round(F.col("_mx") - F.col("_mn"), 2).alias("total_rise_pct")))
 
 
+def humidity_sequence(slice_df: DataFrame, lookback: int = 1, cfg: Sequencing | None = None) -> DataFrame:
+    """The humidity slice cut into run chunks; shareable between analyses."""
+    return sequence(slice_df, lookback=lookback, cfg=cfg)
+
+
 def humidity_sustained_breaches(slice_df: DataFrame, ceiling: float = CEILING_PCT,
-                                min_streak: int = MIN_STREAK, cfg: Sequencing | None = None) -> DataFrame:
+                                min_streak: int = MIN_STREAK, cfg: Sequencing | None = None,
+                                sequenced: DataFrame | None = None) -> DataFrame:
     """Streaks of at least ``min_streak`` consecutive readings above ``ceiling``.
 
     Gaps and islands: the streak id of a reading is the running count of
     readings not above the ceiling, so consecutive above-readings share it.
     """
-    s = sequence(slice_df, cfg=cfg)
+    s = drop_halo(sequenced) if sequenced is not None else sequence(slice_df, cfg=cfg)
     above = F.col("humidity_pct") > F.lit(float(ceiling))
     s = running_sum(s, F.when(above, 0).otherwise(1).cast("long"), "_streak")
     return (s.where(above).groupBy("run_id", "_streak")
@@ -59,9 +65,9 @@ def humidity_sustained_breaches(slice_df: DataFrame, ceiling: float = CEILING_PC
 
 
 def rapid_rise_rows(slice_df: DataFrame, rate: float = RISE_PCT_PER_MIN,
-                    cfg: Sequencing | None = None) -> DataFrame:
+                    cfg: Sequencing | None = None, sequenced: DataFrame | None = None) -> DataFrame:
     """Rapid rises with the reading's counter and unrounded values kept."""
-    s = sequence(slice_df, lookback=1, cfg=cfg)
+    s = sequenced if sequenced is not None else humidity_sequence(slice_df, 1, cfg)
     w = chunk_window()
     s = drop_halo(s.withColumn("_pt", F.lag("_t").over(w)).withColumn("_ph", F.lag(F.col("humidity_pct")).over(w)))
     dt_min = (F.col("_t") - F.col("_pt")) / F.lit(60_000_000.0)
@@ -72,13 +78,13 @@ def rapid_rise_rows(slice_df: DataFrame, rate: float = RISE_PCT_PER_MIN,
 
 
 def humidity_rapid_rises(slice_df: DataFrame, rate: float = RISE_PCT_PER_MIN,
-                         cfg: Sequencing | None = None) -> DataFrame:
+                         cfg: Sequencing | None = None, sequenced: DataFrame | None = None) -> DataFrame:
     """Readings rising faster than ``rate`` %/min from the previous reading.
 
     The rate is rounded to 4 decimals before the comparison; equal
     timestamps give no rate.
     """
-    return rapid_rise_rows(slice_df, rate, cfg).select(
+    return rapid_rise_rows(slice_df, rate, cfg, sequenced).select(
         "run_id", "timestamp_utc", F.round(F.col("humidity_pct"), 2).alias("humidity_pct"),
         F.round("_ph", 2).alias("prev_humidity"), F.round("_dt", 4).alias("dt_minutes"),
         F.round("_rate", 4).alias("rise_rate_per_min"))

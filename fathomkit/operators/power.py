@@ -16,13 +16,20 @@ def battery_rows(sensor: DataFrame) -> DataFrame:
             .select("run_id", "timestamp_utc", "seq", "battery_voltage_v", "battery_current_a"))
 
 
-def energy_per_run(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
-    """Watt-hours per run: right-endpoint sum of F.col("battery_voltage_v")*F.col("battery_current_a")*dt over battery rows.
+def battery_sequence(sensor: DataFrame, lookback: int = 10, cfg: Sequencing | None = None) -> DataFrame:
+    """Battery rows cut into run chunks; one sequence can feed several analyses."""
+    return sequence(battery_rows(sensor), lookback=lookback, cfg=cfg)
+
+
+def energy_per_run(sensor: DataFrame, cfg: Sequencing | None = None,
+                   sequenced: DataFrame | None = None) -> DataFrame:
+    """Watt-hours per run: right-endpoint sum of voltage * current * dt over battery rows.
 
     A run's first battery row has no interval; rows with a NULL timestamp
-    contribute nothing. Runs with no interval are absent.
+    contribute nothing. Runs with no interval are absent. ``sequenced`` may
+    pass a ``battery_sequence`` shared with other battery analyses.
     """
-    s = sequence(battery_rows(sensor), lookback=1, cfg=cfg)
+    s = sequenced if sequenced is not None else battery_sequence(sensor, 1, cfg)
     rows = drop_halo(s.withColumn("_dt", delta_seconds(chunk_window()))).where(F.col("_dt").isNotNull())
     return rows.groupBy("run_id").agg((F.sum(F.col("battery_voltage_v") * F.col("battery_current_a") * F.col("_dt")) / F.lit(3600.0)).alias("energy_wh"))
 
@@ -52,13 +59,13 @@ def energy_cumulative(sensor: DataFrame, cfg: Sequencing | None = None) -> DataF
 
 
 def voltage_sag_events(sensor: DataFrame, dv: float = -0.45, di: float = 8.0, n: int = 10,
-                       cfg: Sequencing | None = None) -> DataFrame:
+                       cfg: Sequencing | None = None, sequenced: DataFrame | None = None) -> DataFrame:
     """High-load moments: voltage below and current above the last-n baseline.
 
     The baseline is the mean of up to ``n`` earlier battery rows of the run
     (this row excluded); a run's first battery row has none and is skipped.
     """
-    s = sequence(battery_rows(sensor), lookback=n, cfg=cfg)
+    s = sequenced if sequenced is not None else battery_sequence(sensor, n, cfg)
     prior = rows_back(n, include_current=False)
     rows = drop_halo(s.withColumn("baseline_voltage_v", F.avg(F.col("battery_voltage_v")).over(prior))
                      .withColumn("baseline_current_a", F.avg(F.col("battery_current_a")).over(prior))

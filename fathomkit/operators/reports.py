@@ -41,10 +41,11 @@ def events_per_run(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFram
     a run lacks count 0 without outer joins.
     """
     slice_df = humidity.humidity_clean_slice(sensor)
+    hum = humidity.humidity_sequence(slice_df, 1, cfg)
     stacked = (_counts(power.voltage_sag_events(sensor, cfg=cfg), 0)
                .unionByName(_counts(motion.motion_anomalies(sensor, cfg=cfg), 1))
-               .unionByName(_counts(humidity.humidity_sustained_breaches(slice_df, cfg=cfg), 2))
-               .unionByName(_counts(humidity.humidity_rapid_rises(slice_df, cfg=cfg), 3)))
+               .unionByName(_counts(humidity.humidity_sustained_breaches(slice_df, sequenced=hum), 2))
+               .unionByName(_counts(humidity.humidity_rapid_rises(slice_df, sequenced=hum), 3)))
     return stacked.groupBy("run_id").agg(
         F.sum("_c0").alias("sag_events"), F.sum("_c1").alias("motion_anomalies"),
         F.sum("_c2").alias("humidity_streaks"), F.sum("_c3").alias("rapid_rises"))
@@ -71,12 +72,13 @@ def compare_runs(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
     zero = F.lit(0).cast("long")
     dive = depth.depth_run_summary(sensor, cfg=cfg)
     scores = motion.motion_scores(sensor, cfg=cfg)
+    battery = power.battery_sequence(sensor, 10, cfg)
     stacked = (row(sensor, samples=one)
-               .unionByName(row(power.energy_per_run(sensor, cfg=cfg), energy_wh=F.col("energy_wh")))
+               .unionByName(row(power.energy_per_run(sensor, sequenced=battery), energy_wh=F.col("energy_wh")))
                .unionByName(row(dive, max_depth_m=F.col("max_depth_m"), avg_depth_m=F.col("avg_depth_m"),
                                 time_at_depth_seconds=F.col("time_at_depth_seconds")))
                .unionByName(row(scores, max_abs_z_score=F.abs("z_score")))
-               .unionByName(row(power.voltage_sag_events(sensor, cfg=cfg), events=(one, zero)))
+               .unionByName(row(power.voltage_sag_events(sensor, sequenced=battery), events=(one, zero)))
                .unionByName(row(scores.where(F.abs("z_score") >= F.lit(motion.Z_THRESHOLD)),
                                 events=(zero, one))))
     return stacked.groupBy("run_id").agg(
