@@ -149,16 +149,37 @@ def humidity_anomaly_report(slice_df: DataFrame, cfg: Sequencing | None = None,
 def humidity_leak_trend(slice_df: DataFrame, min_samples: int = 3) -> DataFrame:
     """Per run least-squares trend of hull humidity over time.
 
-    slope_pct_per_hour and r2 come from mergeable regression aggregates
-    (``regr_slope`` / ``regr_r2`` over hours since the epoch), so long runs
-    aggregate map-side. A steady positive slope with a high r2 points to a
-    slow leak well before the 70 % ceiling is reached. Runs with fewer than
-    ``min_samples`` timed readings are absent.
+    slope_pct_per_hour and r2 of humidity against time in hours. A steady
+    positive slope with a high r2 points to a slow leak well before the
+    70 % ceiling is reached. Runs with fewer than ``min_samples`` timed
+    readings are absent.
+
+    Sums are collected per (run, hour) with time measured from the hour's
+    start, then shifted to the run's first hour with exact integer
+    differences and combined, so the sums stay well conditioned for runs far
+    from the epoch and long runs still aggregate map-side.
     """
-    hours = F.unix_micros("timestamp_utc") / F.lit(3_600_000_000.0)
+    hour_us = 3_600_000_000
+    us = F.unix_micros("timestamp_utc")
     timed = slice_df.where(F.col("timestamp_utc").isNotNull())
-    return (timed.groupBy("run_id")
-            .agg(F.count(F.lit(1)).alias("samples"),
-                 F.regr_slope(F.col("humidity_pct"), hours).alias("slope_pct_per_hour"),
-                 F.regr_r2(F.col("humidity_pct"), hours).alias("r2"))
-            .where(F.col("samples") >= F.lit(min_samples)))
+    y = F.col("humidity_pct")
+    local = (timed.withColumn("_o", F.floor(us / F.lit(hour_us)) * F.lit(hour_us))
+             .withColumn("_dx", (us - F.col("_o")) / F.lit(float(hour_us))))
+    per_hour = local.groupBy("run_id", "_o").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_dx").alias("sx"), F.sum(F.col("_dx") * F.col("_dx")).alias("sxx"),
+        F.sum(y).alias("sy"), F.sum(y * y).alias("syy"), F.sum(F.col("_dx") * y).alias("sxy"))
+    first = per_hour.groupBy("run_id").agg(F.min("_o").alias("_ref"))
+    d = (F.col("_o") - F.col("_ref")) / F.lit(float(hour_us))
+    shifted = per_hour.join(first, on="run_id").select(
+        "run_id", "n", (F.col("n") * d + F.col("sx")).alias("sx"),
+        (F.col("n") * d * d + F.lit(2.0) * d * F.col("sx") + F.col("sxx")).alias("sxx"),
+        "sy", "syy", (d * F.col("sy") + F.col("sxy")).alias("sxy"))
+    t = shifted.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sxx", "sy", "syy", "sxy"]])
+    n = F.col("n").cast("double")
+    cxy = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    cxx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    cyy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    return (t.where(F.col("n") >= F.lit(min_samples))
+            .select("run_id", F.col("n").alias("samples"),
+                    (cxy / F.nullif(cxx, F.lit(0.0))).alias("slope_pct_per_hour"),
+                    (cxy * cxy / F.nullif(cxx * cyy, F.lit(0.0))).alias("r2")))
