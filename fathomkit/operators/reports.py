@@ -86,3 +86,11 @@ def compare_runs(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
         *[F.max(m).alias(m) for m in metrics],
         F.coalesce(F.sum("sag_events"), F.lit(0).cast("long")).alias("sag_events"),
         F.coalesce(F.sum("motion_anomalies"), F.lit(0).cast("long")).alias("motion_anomalies"))
+
+
+def run_metric(sensor: DataFrame, name: str) -> DataFrame:
+    """A single fleet metric by name: 'max_depth' or 'avg_voltage' (one row)."""
+    metrics = {"max_depth": depth.fleet_max_depth, "avg_voltage": power.fleet_avg_voltage}
+    if name not in metrics:
+        raise ValueError(f"metric must be one of {sorted(metrics)}, not {name!r}")
+    return metrics[name](sensor)

@@ -40,3 +40,25 @@ def split_by_groups(sensor: DataFrame, groups: list[tuple[str, str, list[str]]])
     return (exploded.where(F.col("_g._any"))
             .select(F.col("_g.group_name").alias("group_name"), F.col("_g.folder").alias("folder"),
                     *SLICE_IDS, *[F.col(f"_g.{c}").alias(c) for c in SIGNAL_COLUMNS]))
+
+
+SPLIT_MODES = ("column", "group", "keyword")
+
+
+def split_sensor_data(sensor: DataFrame, mode: str,
+                      groups: list[tuple[str, str, list[str]]] | None = None) -> DataFrame:
+    """Vertical split by ``mode``: 'column' (one slice per signal), or 'group'
+    / 'keyword' (column groups, which must be given as [(name, folder, members)]).
+
+    The identifier columns must be present: a slice without them could not be
+    joined back to its samples.
+    """
+    if mode not in SPLIT_MODES:
+        raise ValueError(f"mode must be one of {SPLIT_MODES}, not {mode!r}")
+    if not any(c in sensor.columns for c in SLICE_IDS):
+        raise ValueError("no identifier column to keep in the slices")
+    if mode == "column":
+        return split_by_signal(sensor)
+    if groups is None:
+        raise ValueError(f"mode {mode!r} needs a group configuration")
+    return split_by_groups(sensor, groups)

@@ -101,6 +101,18 @@ def start_drop_ingest(spark: SparkSession, source: str, work: str, max_files: in
     return writer.start()
 
 
+def start_csv_folder_ingest(spark: SparkSession, folder: str, work: str, max_files: int | None = None,
+                            available_now: bool = True):
+    """Start the streaming ingest of CSV files dropped below ``folder``."""
+    from fathomkit.sources.csv_files import stream_csv_files
+
+    job = DropIngest(spark, f"{work}/sensor_rows", f"{work}/versions")
+    writer = (stream_csv_files(spark, folder, max_files=max_files).writeStream
+              .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(job.process))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def read_ingested(spark: SparkSession, work: str) -> DataFrame:
     """Current canonical rows of a streaming ingest (canonical columns + path)."""
     cols = [c for c in STORED_SCHEMA.fieldNames() if c not in ("modified_utc", "_vh")]
