@@ -29,7 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Sort position given to NULL keys and bucket of NULL keys: after every value.
+# Sort position given to NULL keys, and the first bucket of rows whose first
+# sort key is NULL: after every bucket of real values.
 LAST = 2**63 - 1
 NULL_BUCKET = 2**62
 
@@ -62,13 +63,17 @@ def time_micros(col: str = "timestamp_utc") -> Column:
 def _keys_and_bucket(order: str, cfg: Sequencing) -> tuple[Column, Column, Column]:
     t, seq = F.col("_t"), F.col("seq")
     if order == TIME_ORDER:
-        first, second, width = t, seq, cfg.time_bucket_micros
+        first, second, width, second_width = t, seq, cfg.time_bucket_micros, cfg.seq_bucket
     elif order == SEQ_ORDER:
-        first, second, width = seq, t, cfg.seq_bucket
+        first, second, width, second_width = seq, t, cfg.seq_bucket, cfg.time_bucket_micros
     else:
         raise ValueError(f"unknown order {order!r}")
-    bucket = F.coalesce(F.floor(first / F.lit(width)), F.lit(NULL_BUCKET))
-    return F.coalesce(first, F.lit(LAST)), F.coalesce(second, F.lit(LAST)), bucket
+    k1, k2 = F.coalesce(first, F.lit(LAST)), F.coalesce(second, F.lit(LAST))
+    # Rows without a first key sort last, by the second key; they are
+    # bucketed by blocks of it, so a run whose clock failed is still split.
+    bucket = F.when(first.isNotNull(), F.floor(first / F.lit(width))).otherwise(
+        F.lit(NULL_BUCKET) + F.floor(k2 / F.lit(second_width)))
+    return k1, k2, bucket
 
 
 def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathomkit.functions.percentiles import exact_percentiles
 from fathomkit.functions.sequencing import (
     Sequencing, chunk_window, delta_seconds, drop_halo, has_previous, rows_back, running_sum, sequence)
 
 
-
 def battery_rows(sensor: DataFrame) -> DataFrame:
     """Rows with both battery readings, the samples every battery analysis uses."""
     return (sensor.where(F.col("battery_voltage_v").isNotNull() & F.col("battery_current_a").isNotNull())
@@ -113,3 +113,27 @@ def voltage_sag_counts(sensor: DataFrame, cfg: Sequencing | None = None) -> Data
 def fleet_avg_voltage(sensor: DataFrame) -> DataFrame:
     """Mean battery voltage over the whole table."""
     return sensor.agg(F.avg(F.col("battery_voltage_v")).alias("avg_voltage_v"))
+
+
+def pack_resistance_estimate(sensor: DataFrame, dv: float = -0.45, di: float = 8.0, n: int = 10,
+                             cfg: Sequencing | None = None, sequenced: DataFrame | None = None) -> DataFrame:
+    """Battery internal resistance per run, from the sag events.
+
+    At a sag the load steps up by ``delta_current`` against the recent
+    baseline and the terminal voltage drops by ``-delta_voltage``; their ratio
+    (ohm) is one estimate of the pack's internal resistance. Per run: the
+    number of estimates, their mean, minimum, maximum and exact lower median
+    (the value at rank ceil(n/2)). A rising resistance across runs points to
+    an ageing or cold pack. Runs without sag events are absent.
+    """
+    events = voltage_sag_events(sensor, dv, di, n, cfg, sequenced)
+    est = events.select("run_id", (-F.col("delta_voltage") / F.col("delta_current")).alias("r_ohm"))
+    stats = est.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("sag_events"),
+        F.avg("r_ohm").alias("mean_resistance_ohm"),
+        F.min("r_ohm").alias("min_resistance_ohm"),
+        F.max("r_ohm").alias("max_resistance_ohm"))
+    median = exact_percentiles(est, "run_id", "r_ohm", {"median_resistance_ohm": 5000})
+    return stats.join(median, on="run_id", how="left").select(
+        "run_id", "sag_events", "mean_resistance_ohm", "median_resistance_ohm",
+        "min_resistance_ohm", "max_resistance_ohm")

@@ -69,3 +69,15 @@ SELECT run_id, count(*) AS events FROM ({VOLTAGE_SAG_EVENTS_SQL}) GROUP BY run_i
 """
 
 FLEET_AVG_VOLTAGE_SQL = "SELECT avg(battery_voltage_v) AS avg_voltage_v FROM telemetry"
+
+# Internal resistance per sag event, -delta_voltage / delta_current; lower
+# median = the value at rank ceil(n / 2).
+PACK_RESISTANCE_ESTIMATE_SQL = f"""
+WITH e AS (SELECT run_id, -delta_voltage / delta_current AS r FROM ({VOLTAGE_SAG_EVENTS_SQL})),
+k AS (SELECT run_id, r, row_number() OVER (PARTITION BY run_id ORDER BY r) AS rk,
+             count(*) OVER (PARTITION BY run_id) AS n FROM e)
+SELECT run_id, count(*) AS sag_events, avg(r) AS mean_resistance_ohm,
+       max(CASE WHEN rk = ceil(n * 0.5) THEN r END) AS median_resistance_ohm,
+       min(r) AS min_resistance_ohm, max(r) AS max_resistance_ohm
+FROM k GROUP BY run_id
+"""

@@ -11,6 +11,7 @@ REFERENCE_SQL = {
     "voltage_sag_steps_filtered": power_sql.VOLTAGE_SAG_STEPS_FILTERED_SQL,
     "voltage_sag_counts": power_sql.VOLTAGE_SAG_COUNTS_SQL,
     "fleet_avg_voltage": power_sql.FLEET_AVG_VOLTAGE_SQL,
+    "pack_resistance_estimate": power_sql.PACK_RESISTANCE_ESTIMATE_SQL,
     "depth_run_summary": depth_sql.DEPTH_RUN_SUMMARY_SQL,
     "depth_run_summary_unfiltered": depth_sql.DEPTH_RUN_SUMMARY_UNFILTERED_SQL,
     "run_phase_segments": depth_sql.RUN_PHASE_SEGMENTS_SQL,

@@ -26,6 +26,7 @@ def voltage_sag_steps(spark, data_dir): return power.voltage_sag_steps(_s(spark,
 def voltage_sag_steps_filtered(spark, data_dir): return power.voltage_sag_steps_filtered(_s(spark, data_dir))
 def voltage_sag_counts(spark, data_dir): return power.voltage_sag_counts(_s(spark, data_dir))
 def fleet_avg_voltage(spark, data_dir): return power.fleet_avg_voltage(_s(spark, data_dir))
+def pack_resistance_estimate(spark, data_dir): return power.pack_resistance_estimate(_s(spark, data_dir))
 
 def depth_run_summary(spark, data_dir): return depth.depth_run_summary(_s(spark, data_dir))
 def depth_run_summary_unfiltered(spark, data_dir): return depth.depth_run_summary_unfiltered(_s(spark, data_dir))

@@ -139,3 +139,15 @@ def test_exact_percentiles_match_definition(spark):
     p95 = ordered[math.ceil(0.95 * len(values)) - 1]
     assert (math.isnan(got.p95) and math.isnan(p95)) or got.p95 == p95
     assert spark.createDataFrame([("a", 1.0)], "k string, v double").where(F.lit(False)).count() == 0
+
+
+def test_pack_resistance_from_sags(spark, cfg):
+    steady = [{"t": k, "seq": k, "v": 12.0, "i": 2.0} for k in range(31)]
+    steady[10] = {"t": 10, "seq": 10, "v": 11.0, "i": 12.0}  # 1 V drop at a 10 A step: 0.1 ohm
+    steady[30] = {"t": 30, "seq": 30, "v": 10.5, "i": 12.0}  # 1.5 V drop at a 10 A step: 0.15 ohm
+    quiet = [{"t": k, "seq": k, "run": "quiet", "v": 12.0, "i": 2.0} for k in range(15)]
+    got = power.pack_resistance_estimate(rows(spark, steady + quiet), cfg=cfg).collect()
+    assert len(got) == 1 and got[0].run_id == "r1" and got[0].sag_events == 2
+    assert got[0].mean_resistance_ohm == pytest.approx(0.125)
+    assert got[0].median_resistance_ohm == pytest.approx(0.1)
+    assert (got[0].min_resistance_ohm, got[0].max_resistance_ohm) == (pytest.approx(0.1), pytest.approx(0.15))

@@ -64,10 +64,42 @@ def untied_odd(spark):
     return folder
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.fixture(scope="module")
+def clockless(spark):
+    """sf0.001 with the clock lost after each run's 20th counter value.
+
+    Untimed rows sort after the timed ones, by counter; they must still be
+    cut into many chunks instead of travelling as one bucket.
+    """
+    from pyspark.sql import functions as F
+
+    folder = tempfile.mkdtemp(prefix="fathomkit-clockless-")
+    src = sensor_table(spark, data_dir("sf0.001"))
+    lost = src.withColumn("timestamp_utc", F.when(F.col("seq") < 20, F.col("timestamp_utc")))
+    lost.coalesce(1).write.parquet(os.path.join(folder, "telemetry.parquet"))
+    return folder
+
+
+FOLDERS = {"odd": "untied_odd", "clockless": "clockless"}
+
+
+def test_untimed_rows_spread_over_chunks(spark, clockless):
+    from pyspark.sql import functions as F
+
+    from fathomkit.functions.sequencing import sequence
+
+    s = sequence(sensor_table(spark, clockless), lookback=10, cfg=TINY)
+    untimed = s.where(F.col("timestamp_utc").isNull() & ~F.col("_halo"))
+    per_run = untimed.groupBy("run_id").agg(F.countDistinct("_chunk").alias("chunks"),
+                                           F.count(F.lit(1)).alias("rows"))
+    worst = per_run.orderBy(F.desc("rows")).first()
+    assert worst.rows > 4 * TINY.chunk_rows and worst.chunks >= worst.rows // (2 * TINY.chunk_rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "clockless"])
 @pytest.mark.parametrize("name", sorted(OPERATORS))
 def test_tiny_chunks_match_whole_run_windows(spark, name, scale, request):
-    folder = data_dir(scale) if scale != "odd" else request.getfixturevalue("untied_odd")
+    folder = request.getfixturevalue(FOLDERS[scale]) if scale in FOLDERS else data_dir(scale)
     got = OPERATORS[name](sensor_table(spark, folder), TINY).toPandas()
     want = duck_query(REFERENCE_SQL[name], folder)
     assert_frames_match(got, want)
