@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fathomkit.functions.percentiles import exact_percentiles
 from fathomkit.functions.sequencing import Sequencing, drop_halo, rows_back, sequence
 from fathomkit.schema import IMU_COLUMNS
+from fathomkit.session import computed_once
 
 # Rows before the current one in the rolling frame (frame = this row + 10).
 FRAME_ROWS_BEFORE = 10
@@ -86,7 +87,8 @@ def motion_zscore_summary(sensor: DataFrame, accuracy: int = 10000, cfg: Sequenc
 
 def motion_zscore_summary_exact(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
     """As ``motion_zscore_summary`` with exact discrete p95 and p99."""
-    scores = motion_scores(sensor, cfg=cfg).select("run_id", F.abs("z_score").alias("abs_z"))
+    # The scores feed the totals and each narrowing level of the percentiles.
+    scores = computed_once(motion_scores(sensor, cfg=cfg).select("run_id", F.abs("z_score").alias("abs_z")))
     base = scores.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_seen"),
         F.max("abs_z").alias("max_abs_z_score"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fathomkit.functions.percentiles import exact_percentiles
 from fathomkit.functions.sequencing import (
     Sequencing, chunk_window, delta_seconds, drop_halo, has_previous, rows_back, running_sum, sequence)
+from fathomkit.session import computed_once
 
 
 def battery_rows(sensor: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def pack_resistance_estimate(sensor: DataFrame, dv: float = -0.45, di: float = 8
     an ageing or cold pack. Runs without sag events are absent.
     """
     events = voltage_sag_events(sensor, dv, di, n, cfg, sequenced)
-    est = events.select("run_id", (-F.col("delta_voltage") / F.col("delta_current")).alias("r_ohm"))
+    # The estimates feed the totals and each narrowing level of the median.
+    est = computed_once(events.select("run_id", (-F.col("delta_voltage") / F.col("delta_current")).alias("r_ohm")))
     stats = est.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("sag_events"),
         F.avg("r_ohm").alias("mean_resistance_ohm"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the analyses are tuned for; applied by `build_session`.
 DEFAULT_CONF = {
@@ -56,3 +56,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/fathomkit/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and saved below the shared checkpoint folder.
+
+    For intermediate results that a plan reads several times (each read would
+    otherwise repeat every shuffle that produced them); the returned frame
+    reads the saved copy, so a lost executor does not recompute its lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
