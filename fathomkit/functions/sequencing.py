@@ -16,6 +16,17 @@ task, and one run may hold a large share of all rows. Instead:
 4. rows are shuffled once, by (run, chunk), and windows run per chunk in
    sample order (``chunk_window()``); callers then drop halo rows.
 
+A bucket may itself be hot (a source repeating one timestamp, a very high
+sample rate, re-sent copies). The count table is computed once; buckets
+holding more than half a chunk are split into sub-buckets that keep the sort
+order: finer blocks of the first key down to its exact value, then blocks of
+the second key down to its exact value, then, for rows equal in both keys
+(copies included), blocks of a row id saved with the rows (such ties are
+ordered by that id). Each level recounts only
+the rows of still-hot groups, found by a broadcast of the hot-group list,
+whose size is bounded by rows / (half a chunk) and checked. Data without hot
+buckets pays for none of this.
+
 LAG and ``ROWS k PRECEDING`` frames over a chunk equal the plain per-run
 window. Running totals use a per-chunk partial sum plus the prefix of earlier
 chunks' totals (``running_sum``). Rows equal in every sort key are ordered in
@@ -29,10 +40,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fathomkit.session import computed_once
+
 # Sort position given to NULL keys, and the first bucket of rows whose first
 # sort key is NULL: after every bucket of real values.
 LAST = 2**63 - 1
 NULL_BUCKET = 2**62
+# Each finer level of a hot bucket's first key divides the block width by this.
+SPLIT_FACTOR = 4096
+# Block widths tried on the second key of a hot group, coarse to exact.
+SECOND_KEY_WIDTHS = (2**32, 2**16, 1)
+# Most hot groups one level may broadcast (each holds over half a chunk, so at
+# 2 M-row chunks this covers 10^12 rows even if every group were hot).
+MAX_HOT_GROUPS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -76,12 +96,75 @@ def _keys_and_bucket(order: str, cfg: Sequencing) -> tuple[Column, Column, Colum
     return k1, k2, bucket
 
 
+def _split_levels(order: str, cfg: Sequencing) -> list[Column | None]:
+    """Sub-keys for hot groups, coarse to fine; each is monotone in the sort
+    order within the group it refines."""
+    width = cfg.time_bucket_micros if order == TIME_ORDER else cfg.seq_bucket
+    levels = []
+    while width > 1:
+        width = max(1, width // SPLIT_FACTOR)
+        levels.append(F.expr(f"_k1 div {width}"))
+    levels += [F.expr(f"_k2 div {w}") for w in SECOND_KEY_WIDTHS]
+    levels.append(None)  # rows equal in both keys: blocks of a saved row id
+    return levels
+
+
+def _null_safe(cols: list[str], prefix: str) -> list[Column]:
+    return [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in cols]
+
+
+def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], levels: list[Column | None],
+                       limit: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Refine groups of ``counts`` holding more than ``limit`` rows, level by
+    level, until none is left or the levels run out.
+
+    Returns the rows with one column per level used (0 outside hot groups),
+    the counts per final group, and the group columns.
+    """
+    group = ["_b"]
+    rows = base
+    for i, level in enumerate(levels):
+        hot = counts.where(F.col("_n") > F.lit(limit)).select(*keys, *group)
+        n_hot = hot.count()
+        if n_hot == 0:
+            break
+        if n_hot > MAX_HOT_GROUPS:
+            raise ValueError(f"{n_hot} hot groups; raise chunk_rows or narrow the buckets")
+        name = f"_s{i}"
+        flags = hot.select(*[F.col(c).alias(f"_h_{c}") for c in keys + group], F.lit(True).alias("_hot"))
+        marked = (rows.join(F.broadcast(flags), on=_null_safe(keys + group, "_h_"), how="left")
+                  .drop(*[f"_h_{c}" for c in keys + group]))
+        if level is None:
+            # Tied rows (copies included) are ordered by a row id. It is saved
+            # once, so counting and chunking see the same ids even if a task
+            # is rerun; blocks of consecutive ids become the sub-buckets.
+            tied = computed_once(marked.where(F.col("_hot")).drop("_hot")
+                                 .withColumn("_k3", F.monotonically_increasing_id())
+                                 .withColumn(name, F.expr(f"_k3 div {limit}")))
+            marked = (marked.where(F.col("_hot").isNull()).drop("_hot")
+                      .withColumn("_k3", F.lit(0).cast("long")).withColumn(name, F.lit(0).cast("long"))
+                      .unionByName(tied))
+            hot_rows = tied
+        else:
+            marked = marked.withColumn(name, F.when(F.col("_hot"), level).otherwise(F.lit(0).cast("long")))
+            hot_rows = marked.where(F.col("_hot"))
+        finer = computed_once(hot_rows.groupBy(*keys, *group, name).agg(F.count(F.lit(1)).alias("_n")))
+        cold = (counts.join(F.broadcast(flags), on=_null_safe(keys + group, "_h_"), how="left")
+                .where(F.col("_hot").isNull()).select(*keys, *group, F.lit(0).cast("long").alias(name), "_n"))
+        counts = cold.unionByName(finer)
+        rows = marked.drop("_hot")
+        group.append(name)
+    return rows, counts, group
+
+
 def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
              cfg: Sequencing | None = None, keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
     """Cut each run into chunks in sample order, with look-back rows.
 
-    Adds ``_t`` (timestamp micros), the sort keys ``_k1``, ``_k2`` (NULL last),
+    Adds ``_t`` (timestamp micros), the sort keys ``_k1``, ``_k2``, ``_k3``
+    (NULL last; ``_k3`` orders rows equal in both keys inside a hot group),
     ``_chunk`` and ``_halo`` (True on rows copied into a later chunk).
+    The small count table is computed when this is called.
     """
     cfg = cfg or DEFAULT_SEQUENCING
     if lookback >= cfg.chunk_rows:
@@ -91,8 +174,13 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
     base = (df.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
             .withColumn("_b", bucket))
 
-    counts = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_b")
+    counts = computed_once(base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n")))
+    base, counts, group = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
+                                             max(1, cfg.chunk_rows // 2))
+    if "_k3" not in base.columns:
+        base = base.withColumn("_k3", F.lit(0).cast("long"))
+
+    w = Window.partitionBy(*keys).orderBy(*group)
     plan = (counts.withColumn("_start", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                                    F.lit(0)))
             .withColumn("_c", F.expr(f"_start div {cfg.chunk_rows}")))
@@ -111,22 +199,21 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
         targets = F.concat(F.array(own), halo)
     else:
         targets = F.array(own)
-    plan = plan.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col("_b").alias("_p_b"),
-                       targets.alias("_targets"))
-    cond = [base[k].eqNullSafe(plan[f"_p_{k}"]) for k in keys] + [base["_b"] == plan["_p_b"]]
-    joined = base.join(plan, on=cond).drop(*[f"_p_{k}" for k in keys], "_p_b", "_b")
+    plan = plan.select(*[F.col(c).alias(f"_p_{c}") for c in keys + group], targets.alias("_targets"))
+    cond = _null_safe(keys, "_p_") + [F.col(c) == F.col(f"_p_{c}") for c in group]
+    joined = base.join(plan, on=cond).drop(*[f"_p_{c}" for c in keys + group], *group)
     out = joined.withColumn("_tg", F.explode("_targets")).drop("_targets")
     return out.withColumn("_chunk", F.col("_tg.c")).withColumn("_halo", F.col("_tg.h")).drop("_tg")
 
 
 def chunk_window(keys: tuple[str, ...] = ("run_id",)) -> WindowSpec:
     """Window over one chunk of a run in sample order."""
-    return Window.partitionBy(*keys, "_chunk").orderBy("_k1", "_k2")
+    return Window.partitionBy(*keys, "_chunk").orderBy("_k1", "_k2", "_k3")
 
 
 def order_key() -> Column:
     """Comparable sample-order key, for min_by / max_by."""
-    return F.struct("_k1", "_k2")
+    return F.struct("_k1", "_k2", "_k3")
 
 
 def rows_back(n: int, include_current: bool, keys: tuple[str, ...] = ("run_id",)) -> WindowSpec:

@@ -80,7 +80,42 @@ def clockless(spark):
     return folder
 
 
-FOLDERS = {"odd": "untied_odd", "clockless": "clockless"}
+@pytest.fixture(scope="module")
+def hot_buckets(spark):
+    """sf0.001 with timestamps cut to the minute and one row repeated 200 times.
+
+    Hundreds of rows then share each timestamp (hot groups split by counter)
+    and the repeated row forms a hot group of identical rows (split by hash).
+    """
+    from pyspark.sql import functions as F
+
+    folder = tempfile.mkdtemp(prefix="fathomkit-hot-")
+    src = sensor_table(spark, data_dir("sf0.001"))
+    coarse = src.withColumn("timestamp_utc", F.date_trunc("minute", "timestamp_utc"))
+    one = coarse.where(F.col("battery_voltage_v").isNotNull() & F.col("imu_ax_mps2").isNotNull()).orderBy(
+        "run_id", "seq").limit(1)
+    copies = one.withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("_i")
+    coarse.unionByName(copies).coalesce(1).write.parquet(os.path.join(folder, "telemetry.parquet"))
+    return folder
+
+
+FOLDERS = {"odd": "untied_odd", "clockless": "clockless", "hot": "hot_buckets"}
+
+
+def test_hot_groups_spread_over_chunks(spark, hot_buckets):
+    from pyspark.sql import functions as F
+
+    from fathomkit.functions.sequencing import sequence
+
+    s = sequence(sensor_table(spark, hot_buckets), lookback=10, cfg=TINY).where(~F.col("_halo"))
+    by_time = (s.groupBy("run_id", "timestamp_utc").agg(F.countDistinct("_chunk").alias("chunks"),
+                                                        F.count(F.lit(1)).alias("rows"))
+               .orderBy(F.desc("rows")).collect())
+    assert by_time[0].rows > 4 * TINY.chunk_rows and by_time[0].chunks >= 3
+    copies = (s.groupBy(*[c for c in s.columns if not c.startswith("_")])
+              .agg(F.countDistinct("_chunk").alias("chunks"), F.count(F.lit(1)).alias("rows"))
+              .orderBy(F.desc("rows")).first())
+    assert copies.rows == 201 and copies.chunks >= 3
 
 
 def test_untimed_rows_spread_over_chunks(spark, clockless):
@@ -96,7 +131,7 @@ def test_untimed_rows_spread_over_chunks(spark, clockless):
     assert worst.rows > 4 * TINY.chunk_rows and worst.chunks >= worst.rows // (2 * TINY.chunk_rows)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd", "clockless"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "clockless", "hot"])
 @pytest.mark.parametrize("name", sorted(OPERATORS))
 def test_tiny_chunks_match_whole_run_windows(spark, name, scale, request):
     folder = request.getfixturevalue(FOLDERS[scale]) if scale in FOLDERS else data_dir(scale)
