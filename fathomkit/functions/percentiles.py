@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bins per octave for each narrowing stage, coarse to fine.
-BIN_LEVELS = (16, 65536)
+# Bins per octave for each narrowing stage, coarse to fine. An octave holds
+# 2^52 doubles, so the exact ranking after the last stage sees at most 2^24
+# distinct values per group and wanted rank.
+BIN_LEVELS = (16, 65536, 2**28)
 _SHIFT = 1200  # octaves below 1.0 that a double can reach, plus slack
 
 
