@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomkit.llm import packing, token_shards
+from fathomkit.llm import decontamination, packing, secret_scan, simhash, token_shards
+from fathomkit.llm.storage import saved
 from fathomkit.session import new_work_dir
 
 END_OF_DOCUMENT = 1
 END_OF_PACKED_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
+SIMHASH_SHINGLE_WORDS = 4
+SIMHASH_MAX_DISTANCE = 4
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,13 +30,6 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back, for results that are read several times."""
-    folder = new_work_dir(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def token_shard_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, read them back, and give each one's place and checksum."""
     folder = new_work_dir(spark, "token-shards")
@@ -51,3 +47,32 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_pieces(docs, word_tokenizer(), SEQUENCE_TOKENS, END_OF_PACKED_DOCUMENT)
     narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_pieces(saved(narrow, "packing"), SEQUENCE_TOKENS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the number of each strong kind of secret, and all spans found."""
+    found = secret_scan.with_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    strong = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(secret_scan.span_text(strong), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("secrets")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how many of its words lie in benchmark passages, and of which items."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_benchmark_matches(docs, table(spark, data_dir, "benchmark"), "m")
+    n_hit = decontamination.hit_words("m")
+    return found.select(
+        "doc_id", "m.n_words", n_hit.alias("n_hit"), F.size("m.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "m.item_ids"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its fingerprint and the smallest document of its near-duplicate group."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    prints = simhash.with_fingerprints(docs, SIMHASH_SHINGLE_WORDS).drop("text")
+    groups = simhash.near_duplicates(saved(prints, "simhash"), SIMHASH_MAX_DISTANCE)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

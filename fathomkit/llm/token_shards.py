@@ -30,7 +30,7 @@ from fathomkit.llm.encoding import ID_BYTES, text_encoder
 from fathomkit.llm.rows import read_rows, write_batches
 
 DICTIONARY_BYTES = 64 << 10
-DICTIONARY_DOCUMENTS = 2000  # short documents the dictionary is trained on, spread over the corpus by hash
+DICTIONARY_DOCUMENTS = 2000  # documents sampled for the dictionary, of which the short ones count
 SHORT_CHARS = 2000  # a shared dictionary only helps short documents, so it learns from them
 BLOCK_BYTES = 256 << 10
 BLOCK_DOCUMENTS = 1024
@@ -45,12 +45,13 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
     """A zstandard dictionary from serialized id arrays of short documents.
 
-    The sample is bounded by ``DICTIONARY_DOCUMENTS``; it only affects how well
+    The sample is about ``DICTIONARY_DOCUMENTS`` at most, however large the corpus; it only affects how well
     short documents compress. Too few or too uniform texts give an empty
     dictionary, which is plain zstandard.
     """
     short = docs.where(F.length("text").between(1, SHORT_CHARS)).select("text")
-    rows = short.orderBy(F.xxhash64("text"), "text").limit(DICTIONARY_DOCUMENTS).collect()
+    share = min(1.0, DICTIONARY_DOCUMENTS / max(1, docs.count()))
+    rows = short.sample(share, seed=0).collect()
     encoder = text_encoder(tokenizer_path)
     samples = [ids for ids in (encoder.encode(r.text) for r in rows) if ids]
     try:
