@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomkit.llm import decontamination, packing, secret_scan, simhash, token_shards
+from fathomkit.llm import decontamination, packing, quality, secret_scan, simhash, token_shards
 from fathomkit.llm.storage import saved
 from fathomkit.session import new_work_dir
 
 END_OF_DOCUMENT = 1
 END_OF_PACKED_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
+QUALITY_THRESHOLD = 0.3
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_MAX_DISTANCE = 4
 
@@ -76,3 +77,16 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = simhash.with_fingerprints(docs, SIMHASH_SHINGLE_WORDS).drop("text")
     groups = simhash.near_duplicates(saved(prints, "simhash"), SIMHASH_MAX_DISTANCE)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by a checksum of their id, is never trained on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the quality network on the labels outside the held-out part, and score all documents."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, table(spark, data_dir, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
