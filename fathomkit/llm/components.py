@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +48,23 @@ def _with_smallest(pairs: DataFrame) -> DataFrame:
 
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def local_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links with the same components as ``a``-``b``, from each node to the smallest it is connected to here.
+
+    Tasks use it to send on fewer links than nodes, however many pairs they found.
+    """
+    names, ends = np.unique(np.stack([a, b]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(names))
+    while True:  # spread the smallest node along the links until nothing changes
+        low = root.copy()
+        np.minimum.at(low, a, root[b])
+        np.minimum.at(low, b, root[a])
+        low = low[low]
+        if (low == root).all():
+            break
+        root = low
+    linked = root != np.arange(len(names))
+    return names[linked], names[root[linked]]

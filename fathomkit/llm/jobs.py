@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomkit.llm import decontamination, packing, quality, secret_scan, simhash, token_shards
+from fathomkit.llm import decontamination, packing, quality, secret_scan, simhash, token_shards, vector_dedup, web_archive
 from fathomkit.llm.storage import saved
 from fathomkit.session import new_work_dir
 
@@ -21,6 +21,7 @@ SEQUENCE_TOKENS = 2048
 QUALITY_THRESHOLD = 0.3
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_MAX_DISTANCE = 4
+VECTOR_MIN_COSINE = 0.95
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, table(spark, data_dir, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding how many others are nearly the same, its group, and whether it represents the group."""
+    return vector_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"), VECTOR_MIN_COSINE)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and describe each record."""
+    folder = new_work_dir(spark, "web-archive")
+    web_archive.write_archive(table(spark, data_dir, "pages"), folder)
+    return web_archive.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

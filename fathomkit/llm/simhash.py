@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fathomkit.llm.components import connected_components
+from fathomkit.llm.components import connected_components, local_stars
 from fathomkit.llm.storage import saved
 
 BITS = 64
@@ -155,21 +155,7 @@ def _links(probes: np.ndarray, probe_nodes: np.ndarray, homes: np.ndarray, home_
         close = np.bitwise_count(probes[at : at + step, None] ^ homes[None, :]) <= max_distance
         p, h = np.nonzero(close)
         found.append(np.stack([probe_nodes[at + p], home_nodes[h]]))
-    pairs = np.concatenate(found, axis=1)
-    pairs = pairs[:, pairs[0] != pairs[1]]
-    names, ends = np.unique(pairs, return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(names))
-    while True:  # spread the smallest node along the links until nothing changes
-        low = root.copy()
-        np.minimum.at(low, a, root[b])
-        np.minimum.at(low, b, root[a])
-        low = low[low]
-        if (low == root).all():
-            break
-        root = low
-    linked = root != np.arange(len(names))
-    return names[linked], names[root[linked]]
+    return local_stars(*np.concatenate(found, axis=1))
 
 
 def bit_statistics(nodes: DataFrame) -> tuple[int, np.ndarray]:
