@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomkit.llm import decontamination, packing, quality, secret_scan, simhash, token_shards, vector_dedup, web_archive
+from fathomkit.llm import decontamination, packing, piece_counts, pseudonyms, quality, secret_scan, simhash
+from fathomkit.llm import token_shards, vector_dedup, web_archive
 from fathomkit.llm.storage import saved
 from fathomkit.session import new_work_dir
 
@@ -104,3 +105,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     web_archive.write_archive(table(spark, data_dir, "pages"), folder)
     return web_archive.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its number of words and of greedy word pieces."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = piece_counts.with_piece_counts(docs, piece_counts.byte_level_pieces(word_tokenizer()), "c")
+    return counted.select("doc_id", "c.n_words", F.col("c.n_pieces").alias("n_tokens"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms.
+
+    The secret comes from the setting ``spark.fathomkit.pseudonymKey``.
+    """
+    key = spark.conf.get("spark.fathomkit.pseudonymKey", "unset").encode()
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.with_pseudonyms(docs, key)
