@@ -60,9 +60,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     """Give every piece a ``sequence_id`` and its gapless ``offset`` there.
 
     ``pieces`` must be stored (it is read several times) and needs ``doc_id``,
-    ``piece`` and ``length`` from 1 to ``max_tokens``; other columns stay. Equal
-    rows are placed one by one. No rows give no sequences.
+    ``piece`` and ``length`` from 1 to ``max_tokens``; other columns stay, but for
+    earlier places, which are replaced. Equal rows are placed one by one. No rows
+    give no sequences.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     counts = np.zeros(max_tokens + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most max_tokens rows
         counts[length] = n

@@ -25,7 +25,7 @@ _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", re.A)
 _DATE = re.compile(r"(?<!\d)(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)([./])(\d\d)\5(\d{4}))(?!\d)", re.A)
 _PHONE = re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)", re.A)
-_NUMBER = re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", re.A)
+_CARD = re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])", re.A)
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -99,14 +99,13 @@ class Pseudonyms:
         country = re.match(r"\+\d{1,3}(?=[ .(-])|\+", m[0])[0]
         return country + self.characters(m[0][len(country):], "phone") if sum(map(str.isdigit, m[0])) >= 8 else None
 
-    def number(self, m: re.Match) -> str:
-        """Long numbers; one with a valid check digit gets another valid one."""
+    def card(self, m: re.Match) -> str | None:
+        """Payment card numbers with a valid check digit; the new one is valid too."""
         digits = re.sub(r"\D", "", m[0])
-        size, valid = 10 ** (len(digits) - 1), check_digit(digits[:-1]) == digits[-1]
-        body = f"{self._permute(int(digits[:-1]), size, 'card' if valid else 'number'):0{len(digits) - 1}d}"
-        # Numbers without a valid check digit keep how far theirs is off, so they never meet valid ones.
-        off = int(digits[-1]) - int(check_digit(digits[:-1]))
-        new = iter(body + str((int(check_digit(body)) + off) % 10))
+        if check_digit(digits[:-1]) != digits[-1]:
+            return None
+        body = f"{self._permute(int(digits[:-1]), 10 ** (len(digits) - 1), 'card'):0{len(digits) - 1}d}"
+        new = iter(body + check_digit(body))
         return "".join(next(new) if c.isdigit() else c for c in m[0])
 
     def replace(self, text: str | None) -> tuple[str | None, int]:
@@ -123,7 +122,7 @@ class Pseudonyms:
     def _found(self, text: str) -> Iterator[tuple[int, int, str]]:
         kinds: list[tuple[re.Pattern, Callable]] = [(_EMAIL, self.email)] if "@" in text else []
         kinds += [(_PHONE, self.phone)] if "+" in text else []
-        for pattern, new in [*kinds, (_DATE, self.date), (_ADDRESS, self.address), (_NUMBER, self.number)]:
+        for pattern, new in [*kinds, (_DATE, self.date), (_ADDRESS, self.address), (_CARD, self.card)]:
             for m in pattern.finditer(text):
                 if (value := new(m)) is not None:
                     yield m.start(), m.end(), value
@@ -135,7 +134,8 @@ def with_pseudonyms(docs: DataFrame, key: bytes, count_into: str = "n_pseudonyms
     All other columns stay (``count_into`` is replaced if it exists). Null and
     empty texts are unchanged and count 0.
     """
-    replace = F.udf(Pseudonyms(key).replace, "text string, n long")
+    names = Pseudonyms(key)
+    replace = F.udf(lambda text: names.replace(text), "text string, n long")
     done = "_pseudonyms"
     return docs.withColumn(done, replace("text")).withColumn("text", F.col(done)["text"]) \
         .withColumn(count_into, F.col(done)["n"]).drop(done)

@@ -150,4 +150,4 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | ConstantMo
 
 def quality_score(model: QualityModel | ConstantModel, text: str | Column = "text") -> Column:
     """The model's probability of label 1 for a text column."""
-    return F.udf(model.score, "double")(text)
+    return F.udf(lambda value: model.score(value), "double")(text)

@@ -121,7 +121,7 @@ def with_secrets(docs: DataFrame, into: str = "secrets") -> DataFrame:
     All other columns stay; a column already called ``into`` is replaced. Null
     and empty texts have an empty array.
     """
-    return docs.withColumn(into, F.udf(find_secrets, SPANS)("text"))
+    return docs.withColumn(into, F.udf(lambda text: find_secrets(text), SPANS)("text"))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
