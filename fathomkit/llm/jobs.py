@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fathomkit.llm import decontamination, packing, piece_counts, pseudonyms, quality, secret_scan, simhash
 from fathomkit.llm import token_shards, vector_dedup, web_archive
-from fathomkit.llm.storage import saved
+from fathomkit.llm.storage import saved, ship_package
 from fathomkit.session import new_work_dir
 
 END_OF_DOCUMENT = 1
@@ -26,6 +26,8 @@ VECTOR_MIN_COSINE = 0.95
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder; the workers get what they need to run this package on it."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

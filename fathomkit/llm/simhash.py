@@ -180,9 +180,10 @@ def _co_occurrence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def plan_partitions(n: int, both: np.ndarray, max_distance: int) -> Plan:
     """The cheapest partitions and thresholds for ``n`` fingerprints with these bit statistics."""
-    share = np.diag(both) / max(1, n)
+    n = max(1, n)
+    share = np.diag(both) / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    correlation = np.abs((both / max(1, n) - np.outer(share, share)) / np.outer(spread, spread))
+    correlation = np.abs((both / n - np.outer(share, share)) / np.outer(spread, spread))
     differs = 2 * share * (1 - share)  # how often two fingerprints differ in each bit
     best: tuple[float, Plan] = (np.inf, [])
     for parts in PARTITIONS:

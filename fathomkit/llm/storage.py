@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import shutil
+import tempfile
 
+from pyspark.sql import DataFrame, SparkSession
+
+import fathomkit
 from fathomkit.session import new_work_dir
 
 
@@ -16,3 +21,15 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     folder = new_work_dir(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+_shipped: set[str] = set()  # applications whose workers have the package
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, which run its functions, once per application."""
+    if spark.sparkContext.applicationId not in _shipped:
+        home = os.path.dirname(os.path.abspath(fathomkit.__file__))
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/fathomkit", "zip", os.path.dirname(home), os.path.basename(home))
+        spark.sparkContext.addPyFile(archive)
+        _shipped.add(spark.sparkContext.applicationId)
