@@ -17,15 +17,13 @@ task, and one run may hold a large share of all rows. Instead:
    sample order (``chunk_window()``); callers then drop halo rows.
 
 A bucket may itself be hot (a source repeating one timestamp, a very high
-sample rate, re-sent copies). The count table is computed once; buckets
-holding more than half a chunk are split into sub-buckets that keep the sort
-order: finer blocks of the first key down to its exact value, then blocks of
-the second key down to its exact value, then, for rows equal in both keys
-(copies included), blocks of a row id saved with the rows (such ties are
-ordered by that id). Each level recounts only
-the rows of still-hot groups, found by a broadcast of the hot-group list,
-whose size is bounded by rows / (half a chunk) and checked. Data without hot
-buckets pays for none of this.
+sample rate, re-sent copies). Buckets holding more than half a chunk are split
+into sub-buckets that keep the sort order: finer blocks of the first key down
+to its exact value, then blocks of the second key, then blocks of a hash of the
+row's own values, which orders tied rows everywhere, and for exact copies blocks
+of a saved row id. Which buckets are hot is found when the query is built; the
+row counts themselves belong to the query, so rows that arrive later are counted
+when a stored query runs again.
 
 LAG and ``ROWS k PRECEDING`` frames over a chunk equal the plain per-run
 window. Running totals use a per-chunk partial sum plus the prefix of earlier
@@ -50,9 +48,8 @@ NULL_BUCKET = 2**62
 SPLIT_FACTOR = 4096
 # Block widths tried on the second key of a hot group, coarse to exact.
 SECOND_KEY_WIDTHS = (2**32, 2**16, 1)
-# Most hot groups one level may broadcast (each holds over half a chunk, so at
-# 2 M-row chunks this covers 10^12 rows even if every group were hot).
-MAX_HOT_GROUPS = 2_000_000
+# Widths tried on the hash of a row's values.
+HASH_WIDTHS = (2**52, 2**32)
 
 
 @dataclass(frozen=True)
@@ -105,7 +102,8 @@ def _split_levels(order: str, cfg: Sequencing) -> list[Column | None]:
         width = max(1, width // SPLIT_FACTOR)
         levels.append(F.expr(f"_k1 div {width}"))
     levels += [F.expr(f"_k2 div {w}") for w in SECOND_KEY_WIDTHS]
-    levels.append(None)  # rows equal in both keys: blocks of a saved row id
+    levels += [F.floor(F.col("_k3") / w) for w in HASH_WIDTHS]
+    levels.append(None)  # copies of one row: blocks of a saved row id
     return levels
 
 
@@ -124,32 +122,27 @@ def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], leve
     group = ["_b"]
     rows = base
     for i, level in enumerate(levels):
-        hot = counts.where(F.col("_n") > F.lit(limit)).select(*keys, *group)
-        n_hot = hot.count()
-        if n_hot == 0:
+        hot = computed_once(counts.where(F.col("_n") > F.lit(limit)).select(*keys, *group))
+        if hot.isEmpty():
             break
-        if n_hot > MAX_HOT_GROUPS:
-            raise ValueError(f"{n_hot} hot groups; raise chunk_rows or narrow the buckets")
         name = f"_s{i}"
         flags = hot.select(*[F.col(c).alias(f"_h_{c}") for c in keys + group], F.lit(True).alias("_hot"))
-        marked = (rows.join(F.broadcast(flags), on=_null_safe(keys + group, "_h_"), how="left")
+        marked = (rows.join(flags, on=_null_safe(keys + group, "_h_"), how="left")
                   .drop(*[f"_h_{c}" for c in keys + group]))
         if level is None:
-            # Tied rows (copies included) are ordered by a row id. It is saved
-            # once, so counting and chunking see the same ids even if a task
-            # is rerun; blocks of consecutive ids become the sub-buckets.
+            # Copies are dealt out by a row id. It is saved once, so counting and
+            # chunking see the same ids even if a task is rerun; blocks of
+            # consecutive ids become the sub-buckets.
             tied = computed_once(marked.where(F.col("_hot")).drop("_hot")
-                                 .withColumn("_k3", F.monotonically_increasing_id())
-                                 .withColumn(name, F.expr(f"_k3 div {limit}")))
+                                 .withColumn(name, F.floor(F.monotonically_increasing_id() / limit)))
             marked = (marked.where(F.col("_hot").isNull()).drop("_hot")
-                      .withColumn("_k3", F.lit(0).cast("long")).withColumn(name, F.lit(0).cast("long"))
-                      .unionByName(tied))
+                      .withColumn(name, F.lit(0).cast("long")).unionByName(tied))
             hot_rows = tied
         else:
             marked = marked.withColumn(name, F.when(F.col("_hot"), level).otherwise(F.lit(0).cast("long")))
             hot_rows = marked.where(F.col("_hot"))
-        finer = computed_once(hot_rows.groupBy(*keys, *group, name).agg(F.count(F.lit(1)).alias("_n")))
-        cold = (counts.join(F.broadcast(flags), on=_null_safe(keys + group, "_h_"), how="left")
+        finer = hot_rows.groupBy(*keys, *group, name).agg(F.count(F.lit(1)).alias("_n"))
+        cold = (counts.join(flags, on=_null_safe(keys + group, "_h_"), how="left")
                 .where(F.col("_hot").isNull()).select(*keys, *group, F.lit(0).cast("long").alias(name), "_n"))
         counts = cold.unionByName(finer)
         rows = marked.drop("_hot")
@@ -162,9 +155,9 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
     """Cut each run into chunks in sample order, with look-back rows.
 
     Adds ``_t`` (timestamp micros), the sort keys ``_k1``, ``_k2``, ``_k3``
-    (NULL last; ``_k3`` orders rows equal in both keys inside a hot group),
-    ``_chunk`` and ``_halo`` (True on rows copied into a later chunk).
-    The small count table is computed when this is called.
+    (NULL last; ``_k3`` is a hash of the row's values and orders rows equal in
+    both keys), ``_chunk`` and ``_halo`` (True on rows copied into a later
+    chunk). Hot buckets are looked for when this is called.
     """
     cfg = cfg or DEFAULT_SEQUENCING
     if lookback >= cfg.chunk_rows:
@@ -172,13 +165,11 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
     keys = list(keys)
     k1, k2, bucket = _keys_and_bucket(order, cfg)
     base = (df.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
-            .withColumn("_b", bucket))
+            .withColumn("_b", bucket).withColumn("_k3", F.xxhash64(*df.columns)))
 
-    counts = computed_once(base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n")))
+    counts = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     base, counts, group = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
                                              max(1, cfg.chunk_rows // 2))
-    if "_k3" not in base.columns:
-        base = base.withColumn("_k3", F.lit(0).cast("long"))
 
     w = Window.partitionBy(*keys).orderBy(*group)
     plan = (counts.withColumn("_start", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),

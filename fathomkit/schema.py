@@ -39,6 +39,14 @@ CANONICAL_COLUMNS = [f.name for f in CANONICAL_SCHEMA.fields]
 INGEST_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + [T.StructField("path", T.StringType())])
 
 
+# Larger counts are nanoseconds: as microseconds they would lie after the year 5000.
+NANOS_FROM = 10**17
+
+# How files of different writers can be read together: wide integers, timestamps as stored.
+MIXED_FILES_SCHEMA = T.StructType([
+    T.StructField(f.name, T.LongType()) if f.name in ("timestamp_utc", "seq") else f for f in CANONICAL_SCHEMA.fields])
+
+
 def _timestamp(df: DataFrame, name: str) -> Column:
     """Coerce a timestamp column of any supported physical form to an instant."""
     dtype = df.schema[name].dataType
@@ -49,8 +57,9 @@ def _timestamp(df: DataFrame, name: str) -> Column:
         # Wall-clock values written without a zone are UTC by convention.
         return parse_utc_timestamp(c.cast("string"))
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        # Nanosecond Parquet timestamps read as longs (nanosAsLong).
-        return F.timestamp_micros(F.floor(c / F.lit(1000)))
+        # Stored counts since the epoch. Nanosecond timestamps are read as such, and in folders of
+        # mixed files microsecond ones too; no instant of this century is in the range of both.
+        return F.timestamp_micros(F.when(F.abs(c) >= NANOS_FROM, F.expr(f"`{name}` div 1000")).otherwise(c))
     if isinstance(dtype, T.StringType):
         return parse_utc_timestamp(c)
     return c.cast("timestamp")
@@ -60,12 +69,13 @@ def parse_utc_timestamp(text: Column) -> Column:
     """Lenient ISO-8601 parse: 'T' or space, 'Z', '+hh:mm' or no offset (UTC).
 
     Text without an offset is read as UTC whatever the session zone is; text
-    that is empty or not a valid instant becomes NULL instead of failing.
+    that is empty, lacks a full date or is not a valid instant becomes NULL
+    instead of failing.
     """
     t = F.trim(text)
     has_zone = t.rlike(r"(Z|z|[+-]\d\d:?\d\d)$")
     with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
-    return with_zone.try_cast("timestamp")
+    return F.when(t.rlike(r"^\d{4}-\d\d?-\d\d?"), with_zone.try_cast("timestamp"))
 
 
 def conform(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomkit.schema import parse_utc_timestamp
-from fathomkit.sources.csv_drops import file_lines, latest_versions
+from fathomkit.sources.csv_drops import file_lines, latest_versions, split_fields
 
 # Distinct file layouts are handled on the driver, one write per layout.
 MAX_LAYOUTS = 1_000
@@ -25,7 +25,7 @@ def infer_column_types(drops: DataFrame) -> DataFrame:
     """(path, modified_utc, position, column_name, inferred_type) of current files."""
     lines = file_lines(latest_versions(drops)).where("is_data")
     cells = lines.select("path", "modified_utc", "header",
-                         F.posexplode(F.split("line", ",", -1)).alias("position", "text"))
+                         F.posexplode(split_fields(F.col("line"))).alias("position", "text"))
     cells = cells.select("path", "modified_utc", "position",
                          F.try_element_at(F.col("header"), (F.col("position") + 1).cast("int")).alias("column_name"),
                          F.when(F.col("text") != "", F.col("text")).alias("text"))
@@ -71,7 +71,7 @@ def convert_plain(drops: DataFrame, out: str) -> DataFrame:
     for row in distinct:
         cols = sorted(row["cols"], key=lambda c: c["position"])
         names = _safe_names([c["column_name"] for c in cols])
-        fields = F.split("line", ",", -1)
+        fields = split_fields(F.col("line"))
         typed = []
         for c, name in zip(cols, names):
             cell = F.try_element_at(fields, F.lit(int(c["position"]) + 1))

@@ -5,19 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomkit.schema import conform
+from pyspark.sql.types import StructType
+
+from fathomkit.schema import MIXED_FILES_SCHEMA, conform
 
 VIEW_NAME = "sensor_data"
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """A schema that every telemetry file below ``path`` can be read with.
+
+    Columns that only some files have are included. If files disagree on the type
+    of the counter or the timestamps, both are read as stored, and ``conform``
+    tells them apart by value.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    first = spark.read.parquet(path)
+    if len(first.inputFiles()) < 2:
+        return first.schema
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:  # raised by the footer reading job, so without a class of its own
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return MIXED_FILES_SCHEMA
+
+
 def read_sensor_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read telemetry Parquet (file or folder) and conform it by column name.
 
-    Nanosecond timestamps (as written by pandas) are read as longs and
-    converted; int ``seq`` is widened to bigint.
+    Files of different writers may lie together: with nanosecond (as written by
+    pandas) or microsecond timestamps, int or bigint ``seq``, with or without
+    ``source``.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    return conform(spark.read.parquet(path))
+    return conform(spark.read.schema(stored_schema(spark, path)).parquet(path))
 
 
 def load_sensor_data(spark: SparkSession, path: str, view: str = VIEW_NAME) -> DataFrame:

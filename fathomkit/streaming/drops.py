@@ -75,7 +75,8 @@ class DropIngest:
                    .distinct())
 
         stored = self._stored()
-        kept = (stored.join(touched, on="run_id", how="left_semi")
+        # Rows without a run id are stored together and are kept like those of any run.
+        kept = (stored.join(touched.withColumnRenamed("run_id", "_run"), F.col("run_id").eqNullSafe(F.col("_run")), "left_semi")
                 .join(replaced.select("path", "modified_utc"), on=["path", "modified_utc"], how="left_anti")
                 .join(accepted, on=["path", "modified_utc", "_vh"], how="left_anti"))
         merged = kept.unionByName(parsed).checkpoint()
@@ -114,11 +115,20 @@ def start_csv_folder_ingest(spark: SparkSession, folder: str, work: str, max_fil
 
 
 def read_ingested(spark: SparkSession, work: str) -> DataFrame:
-    """Current canonical rows of a streaming ingest (canonical columns + path)."""
+    """Current canonical rows of a streaming ingest (canonical columns + path).
+
+    Rows of a version that a newer one of the same path has replaced are left
+    out, also where they are still stored because the newer one holds other runs.
+    """
     cols = [c for c in STORED_SCHEMA.fieldNames() if c not in ("modified_utc", "_vh")]
     if not path_exists(spark, f"{work}/sensor_rows"):
         return spark.createDataFrame([], STORED_SCHEMA).select(*cols)
-    return spark.read.schema(STORED_SCHEMA).parquet(f"{work}/sensor_rows").select(*cols)
+    rows = spark.read.schema(STORED_SCHEMA).parquet(f"{work}/sensor_rows")
+    if path_exists(spark, f"{work}/versions"):
+        log = spark.read.schema(VERSION_SCHEMA).parquet(f"{work}/versions")
+        newest = log.groupBy("path").agg(F.max("modified_utc").alias("_newest"))
+        rows = rows.join(newest, "path", "left").where("_newest IS NULL OR modified_utc >= _newest")
+    return rows.select(*cols)
 
 
 def csv_drop_ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fathomkit.sources.sensor_table import stored_schema
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -27,8 +29,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 def read_parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files arriving under ``path``; schema from the files present."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(stored_schema(spark, path))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_source(spark, path))
