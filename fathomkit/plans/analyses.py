@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fathomkit.operators import depth, humidity, motion, power, quality, reports
+from fathomkit.operators import depth, expected_power, humidity, motion, power, quality, reports
 from fathomkit.plans.tables import sensor_table
 
 # Run shown by the run-filtered dashboard jobs when no run is chosen: the
@@ -27,6 +27,7 @@ def voltage_sag_steps_filtered(spark, data_dir): return power.voltage_sag_steps_
 def voltage_sag_counts(spark, data_dir): return power.voltage_sag_counts(_s(spark, data_dir))
 def fleet_avg_voltage(spark, data_dir): return power.fleet_avg_voltage(_s(spark, data_dir))
 def pack_resistance_estimate(spark, data_dir): return power.pack_resistance_estimate(_s(spark, data_dir))
+def expected_power_per_run(spark, data_dir): return expected_power.expected_power_per_run(_s(spark, data_dir))
 
 def depth_run_summary(spark, data_dir): return depth.depth_run_summary(_s(spark, data_dir))
 def depth_run_summary_unfiltered(spark, data_dir): return depth.depth_run_summary_unfiltered(_s(spark, data_dir))

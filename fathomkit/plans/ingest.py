@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fathomkit.operators import humidity, split
+from fathomkit.operators import curation, humidity, split
 from fathomkit.plans.tables import drops_table, groups_table, sensor_table
 from fathomkit.schema import CANONICAL_SCHEMA, INGEST_SCHEMA, SIGNAL_COLUMNS
 from fathomkit.session import new_work_dir
@@ -76,6 +76,21 @@ def sensor_data_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return df
 
 
+def sensor_data_curated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The analysis-ready table: Parquet and CSV rows merged, one row per sample.
+
+    Writes it partitioned by run, and the rows without a run or a counter to a
+    table of their own.
+    """
+    out = _out(spark, "sensor_data_curated", out_dir)
+    csv_rows = csv_drops.csv_drop_rows(drops_table(spark, data_dir)).drop("path")
+    rows = sensor_table(spark, data_dir).unionByName(csv_rows)
+    curation.without_identity(rows).write.mode("overwrite").parquet(f"{out}/quarantined")
+    curated = curation.one_row_per_sample(rows)
+    write_partitioned(curated, f"{out}/samples")
+    return read_partitioned(spark, f"{out}/samples", curated.schema)
+
+
 def csv_ingest_validation(spark, data_dir): return csv_drops.csv_ingest_validation(drops_table(spark, data_dir))
 def drop_file_versions(spark, data_dir): return csv_drops.drop_file_versions(drops_table(spark, data_dir))
 def csv_schema_report(spark, data_dir): return csv_drops.csv_schema_report(drops_table(spark, data_dir))
