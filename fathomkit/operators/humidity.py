@@ -152,7 +152,7 @@ def humidity_leak_trend(slice_df: DataFrame, min_samples: int = 3) -> DataFrame:
     slope_pct_per_hour and r2 of humidity against time in hours. A steady
     positive slope with a high r2 points to a slow leak well before the
     70 % ceiling is reached. Runs with fewer than ``min_samples`` timed
-    readings are absent.
+    readings have no slope and no r2.
 
     Sums are collected per (run, hour) with time measured from the hour's
     start, then shifted to the run's first hour with exact integer
@@ -179,7 +179,7 @@ def humidity_leak_trend(slice_df: DataFrame, min_samples: int = 3) -> DataFrame:
     cxy = n * F.col("sxy") - F.col("sx") * F.col("sy")
     cxx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     cyy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    return (t.where(F.col("n") >= F.lit(min_samples))
-            .select("run_id", F.col("n").alias("samples"),
-                    (cxy / F.nullif(cxx, F.lit(0.0))).alias("slope_pct_per_hour"),
-                    (cxy * cxy / F.nullif(cxx * cyy, F.lit(0.0))).alias("r2")))
+    enough = F.col("n") >= F.lit(min_samples)
+    return t.select("run_id", F.col("n").alias("samples"),
+                    F.when(enough, cxy / F.nullif(cxx, F.lit(0.0))).alias("slope_pct_per_hour"),
+                    F.when(enough, cxy * cxy / F.nullif(cxx * cyy, F.lit(0.0))).alias("r2"))

@@ -60,9 +60,9 @@ LEFT JOIN ({HUMIDITY_ROLLING_ELEVATION_SQL}) e ON s.run_id = e.run_id
 
 HUMIDITY_LEAK_TREND_SQL = f"""
 SELECT run_id, count(*) AS samples,
-       regr_slope(humidity_pct, (epoch_us(timestamp_utc) - t0) / 3.6e9) AS slope_pct_per_hour,
-       regr_r2(humidity_pct, (epoch_us(timestamp_utc) - t0) / 3.6e9) AS r2
+       CASE WHEN count(*) >= 3 THEN regr_slope(humidity_pct, (epoch_us(timestamp_utc) - t0) / 3.6e9) END AS slope_pct_per_hour,
+       CASE WHEN count(*) >= 3 THEN regr_r2(humidity_pct, (epoch_us(timestamp_utc) - t0) / 3.6e9) END AS r2
 FROM (SELECT *, min(epoch_us(timestamp_utc)) OVER (PARTITION BY run_id) AS t0
       FROM ({HUMIDITY_SLICE}) WHERE timestamp_utc IS NOT NULL)
-GROUP BY run_id HAVING count(*) >= 3
+GROUP BY run_id
 """

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from fathomkit.schema import parse_utc_timestamp
 from fathomkit.sources.csv_drops import file_lines, latest_versions, split_fields
 
-# Distinct file layouts are handled on the driver, one write per layout.
-MAX_LAYOUTS = 1_000
-
 
 def infer_column_types(drops: DataFrame) -> DataFrame:
     """(path, modified_utc, position, column_name, inferred_type) of current files."""
@@ -61,9 +58,7 @@ def convert_plain(drops: DataFrame, out: str) -> DataFrame:
     layouts = (types.groupBy("path", "modified_utc")
                .agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols"))
                .withColumn("layout", F.sha2(F.to_json("cols"), 256)))
-    distinct = layouts.select("layout", "cols").dropDuplicates(["layout"]).limit(MAX_LAYOUTS + 1).collect()
-    if len(distinct) > MAX_LAYOUTS:
-        raise ValueError("too many distinct CSV layouts")
+    distinct = layouts.select("layout", "cols").dropDuplicates(["layout"]).toLocalIterator()
     lines = (file_lines(latest_versions(drops)).where("is_data")
              .join(layouts.select("path", "modified_utc", "layout"), on=["path", "modified_utc"]))
     casts = {"bigint": lambda c: c.try_cast("bigint"), "double": lambda c: c.try_cast("double"),

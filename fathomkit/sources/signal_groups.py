@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from fathomkit.functions.naming import safe_folder_name
 from fathomkit.schema import SIGNAL_COLUMNS
 
-# Configuration is read on the Spark driver to build one projection per
-# group; a table this large is not a column-group configuration.
-MAX_CONFIG_ROWS = 10_000
-
 
 def group_folder_names(groups: DataFrame) -> DataFrame:
     """Each configured (config, group_name) with the folder its slice uses."""
@@ -41,12 +37,12 @@ def keyword_group_membership(groups: DataFrame) -> DataFrame:
 
 
 def collect_groups(membership: DataFrame) -> list[tuple[str, str, list[str]]]:
-    """[(group_name, folder, [member columns in table order])] on the driver."""
-    rows = (membership.withColumn("folder", safe_folder_name(F.col("group_name")))
-            .limit(MAX_CONFIG_ROWS + 1).collect())
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("column group configuration is too large")
-    groups: dict[tuple[str, str], set[str]] = {}
-    for r in rows:
-        groups.setdefault((r["group_name"], r["folder"]), set()).add(r["column_name"])
-    return [(g, f, [c for c in SIGNAL_COLUMNS if c in cols]) for (g, f), cols in sorted(groups.items())]
+    """[(group_name, folder, [member columns in table order])] on the driver.
+
+    The configuration is typed in by users, and each of its groups becomes one
+    projection of the sensor table.
+    """
+    groups = (membership.withColumn("folder", safe_folder_name(F.col("group_name")))
+              .groupBy("group_name", "folder").agg(F.collect_set("column_name").alias("members"))
+              .orderBy("group_name", "folder"))
+    return [(g["group_name"], g["folder"], [c for c in SIGNAL_COLUMNS if c in g["members"]]) for g in groups.collect()]
