@@ -122,9 +122,10 @@ def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], leve
     group = ["_b"]
     rows = base
     for i, level in enumerate(levels):
-        hot = computed_once(counts.where(F.col("_n") > F.lit(limit)).select(*keys, *group))
+        hot = counts.where(F.col("_n") > F.lit(limit)).select(*keys, *group)
         if hot.isEmpty():
             break
+        hot = computed_once(hot)
         name = f"_s{i}"
         flags = hot.select(*[F.col(c).alias(f"_h_{c}") for c in keys + group], F.lit(True).alias("_hot"))
         marked = (rows.join(flags, on=_null_safe(keys + group, "_h_"), how="left")
