@@ -58,6 +58,13 @@ def test_weak_parts_count_only_together():
     assert secret_scan.find_secrets(f"login: carol {'x ' * 400}{value}") == []  # too far
 
 
+@pytest.mark.parametrize("form", ["{}={}", "{} = {}", '{}="{}"', "{} = '{}'", "{}: {}", '"{}":"{}"'])
+def test_named_values_are_found_however_they_are_written(form):
+    key_id, value = "AKIA" + "Q7" * 8, "Zk39fjA8sLq02mXw7TyB/pR4+nD6vHc1GtE5uJiO"
+    text = form.format("AWS_ACCESS_KEY_ID", key_id) + "\n" + form.format("AWS_SECRET_ACCESS_KEY", value) + "\n"
+    assert {(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)} == {("access", key_id), ("weak_secret", value)}
+
+
 def test_redaction_covers_every_span():
     text = "a password=hunter22 b " + "ab" * 15
     assert secret_scan.redact(text, secret_scan.find_secrets(text)) == "a [assign] b [hex]"
