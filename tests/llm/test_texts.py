@@ -65,6 +65,12 @@ def test_named_values_are_found_however_they_are_written(form):
     assert {(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)} == {("access", key_id), ("weak_secret", value)}
 
 
+@pytest.mark.parametrize("length", [20, 128, 129, 5000])
+def test_random_values_of_any_length(length):
+    value = ("Zk39fjA8sLq02mXw7TyB" * length)[:length]
+    assert ("weak_secret", 19, 19 + length) in secret_scan.find_secrets(f"login: carol, uses {value}")
+
+
 def test_redaction_covers_every_span():
     text = "a password=hunter22 b " + "ab" * 15
     assert secret_scan.redact(text, secret_scan.find_secrets(text)) == "a [assign] b [hex]"
