@@ -11,7 +11,8 @@ string, a service address. A credential needs several of them, so each
 candidate reaches over the text around it inside its paragraph, and it is only
 reported when the reach of complementary parts covers it:
 
-* ``weak_secret`` needs an identifier or an address;
+* ``weak_secret`` needs an identifier or an address; inside an address, as in
+  signed links, it needs an identifier;
 * ``identifier`` needs a secret;
 * ``endpoint`` needs a secret and an identifier.
 
@@ -40,6 +41,9 @@ _IDENTIFIER = re.compile(
     r"""\b(?:user(?:name|_?id)?|login|account(?:_?id)?|client_?id|app_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""",
     re.I | re.A)
 _WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/=_-])")
+# In addresses a slash parts random values, except in parameters, where base64 may also be escaped.
+_LINK_SECRET = re.compile(
+    r"(?:(?<==)(?:[A-Za-z0-9+/_-]|%2[BFbf]){20,}|(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,})(?:=|%3[Dd]){0,2}(?![A-Za-z0-9+=_-])")
 _ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+""", re.A)
 _PARAGRAPH = re.compile(r"\n\s*\n")
 _MIXED = re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])")
@@ -64,8 +68,10 @@ def _linked(text: str, strong: list[Span]) -> list[Span]:
     places = [("endpoint", m.start(), m.end()) for m in _ENDPOINT.finditer(text)] if "://" in text else []
     if not (weak or ids or places):
         return []
-    inside = Cover([(a, b) for _, a, b in places])  # a random path segment belongs to its address
+    inside = Cover([(a, b) for _, a, b in places])
     weak = [s for s in weak if not taken.meets(s[1], s[2]) and not inside.meets(s[1], s[2])]
+    in_links = [("weak_secret", m.start(), m.end()) for _, a, b in places for m in _LINK_SECRET.finditer(text, a, b)
+                if _MIXED.match(m[0]) and not taken.meets(m.start(), m.end())]
     ids = [s for s in ids if not taken.meets(s[1], s[2])]
     breaks = [0, *(m.end() for m in _PARAGRAPH.finditer(text)), len(text) + 1]
 
@@ -77,10 +83,11 @@ def _linked(text: str, strong: list[Span]) -> list[Span]:
             out.append((max(breaks[k - 1], a - REACH), min(breaks[bisect_left(breaks, b)], b + REACH)))
         return Cover(out)
 
-    by_secret = reach(weak + [s for s in strong if s[0] != "access"])
+    by_secret = reach(weak + in_links + [s for s in strong if s[0] != "access"])
     by_id = reach(ids + [s for s in strong if s[0] == "access"])
     by_place = reach(places)
     return ([s for s in weak if by_id.meets(s[1], s[2]) or by_place.meets(s[1], s[2])]
+            + [s for s in in_links if by_id.meets(s[1], s[2])]  # no address vouches for what an address holds
             + [s for s in ids if by_secret.meets(s[1], s[2])]
             + [s for s in places if by_secret.meets(s[1], s[2]) and by_id.meets(s[1], s[2])])
 

@@ -71,6 +71,22 @@ def test_random_values_of_any_length(length):
     assert ("weak_secret", 19, 19 + length) in secret_scan.find_secrets(f"login: carol, uses {value}")
 
 
+@pytest.mark.parametrize("link", ["https://host/x?sig={}", "https://hooks.example.com/services/T01/{}", "https://host/x?a=1&sig={}&b=2"])
+@pytest.mark.parametrize("value", ["Zk39fjA8sLq02mXw7TyB", "Zk39fjA8sL-q02mXw7TyB_R4n"])
+def test_secrets_inside_addresses_need_an_identifier(link, value):
+    address = link.format(value)
+    text = f"login: carol at {address}"
+    assert {(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)} == {
+        ("identifier", "login: carol"), ("endpoint", address), ("weak_secret", value)}
+    assert secret_scan.find_secrets(f"see {address} and {address}") == []
+
+
+def test_escaped_signatures_and_plain_paths():
+    signed = "https://host/x?sig=Zk39fjA8sL%2Fq02mXw7%2BTyB%3D"
+    assert secret_scan.redact(f"login: carol at {signed}", secret_scan.find_secrets(f"login: carol at {signed}")) == "[identifier] at [endpoint]"
+    assert secret_scan.find_secrets("login: carol at https://example.com/Docs/2024/First/Part/index") == []
+
+
 def test_redaction_covers_every_span():
     text = "a password=hunter22 b " + "ab" * 15
     assert secret_scan.redact(text, secret_scan.find_secrets(text)) == "a [assign] b [hex]"
