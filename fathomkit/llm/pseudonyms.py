@@ -24,7 +24,8 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.A)
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", re.A)
 _DATE = re.compile(r"(?<!\d)(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)([./])(\d\d)\5(\d{4}))(?!\d)", re.A)
-_PHONE = re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)", re.A)
+_PHONE = re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)", re.A)
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")  # calling codes; none begins another
 _CARD = re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])", re.A)
 
 
@@ -96,8 +97,17 @@ class Pseudonyms:
         return new.isoformat() if m[1] else new.strftime(f"%d{m[5]}%m{m[5]}%Y")
 
     def phone(self, m: re.Match) -> str | None:
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+", m[0])[0]
-        return country + self.characters(m[0][len(country):], "phone") if sum(map(str.isdigit, m[0])) >= 8 else None
+        digits = re.sub(r"\D", "", m[0])
+        return self._subscriber(m[0], digits, len(_COUNTRY.match(digits)[0])) if len(digits) >= 8 else None
+
+    def _subscriber(self, text: str, digits: str, kept: int) -> str | None:
+        """A phone number with new digits after the first ``kept``; zeros before the area code, often left out, stay."""
+        number = digits[kept:].lstrip("0")
+        if not number:
+            return None
+        least = 10 ** (len(number) - 1)
+        new = iter(digits[:-len(number)] + str(least + self._permute(int(number) - least, 9 * least, "phone")))
+        return "".join(next(new) if c.isdigit() else c for c in text)
 
     def card(self, m: re.Match) -> str | None:
         """Payment card numbers with a valid check digit; the new one is valid too."""

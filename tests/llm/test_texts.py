@@ -180,6 +180,17 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.Pseudonyms(b"other").replace(text)[0] != new
 
 
+@pytest.mark.parametrize("code, forms", [
+    ("1", ["+1 555 010 7788", "+15550107788", "+1 (555) 010-7788", "+1-555-010-7788"]),
+    ("44", ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958"]),
+    ("353", ["+353 1 020 9912", "+35310209912", "+353.10209912"])])
+def test_phone_numbers_stay_linked_however_punctuated(code, forms):
+    new = [pseudonyms.Pseudonyms(b"key").replace(f) for f in forms]
+    assert [pseudonyms.Pseudonyms(b"key", back=True).replace(t)[0] for t, _ in new] == forms
+    digits = {re.sub(r"\D", "", t.replace("(0)", "")) for t, _ in new}
+    assert len(digits) == 1 and digits.pop().startswith(code) and all(t != f for (t, _), f in zip(new, forms))
+
+
 @pytest.mark.parametrize("text", [*ODD_TEXTS, "999.1.1.1 1984-13-45 12345"])
 def test_texts_without_personal_data_stay(text):
     assert pseudonyms.Pseudonyms(b"key").replace(text) == (text, 0)
