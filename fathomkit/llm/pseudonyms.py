@@ -25,6 +25,11 @@ _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", re.A)
 _DATE = re.compile(r"(?<!\d)(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)([./])(\d\d)\5(\d{4}))(?!\d)", re.A)
 _PHONE = re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)", re.A)
+# Without a country code, grouping tells phone numbers from others: (555) 010-7788, 555-010-7788, 020 7946 0958, 030/1234567.
+_NATIONAL_PHONE = re.compile(
+    r"(?=[(\d])(?<![\w+])(?<!\d[.,/-])(?:(?:[18][ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d\d[ .-]?\d\d"
+    r"|(?:1[ .-])?\d{3}([ .-])\d{3}\1\d{4}"
+    r"|(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ ./-])\d{2,8}(?:([ .-])\d{2,8}(?:\2\d{2,8})*)?)(?!\w|[.,-]\d)", re.A)
 _COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")  # calling codes; none begins another
 _CARD = re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])", re.A)
 
@@ -87,19 +92,29 @@ class Pseudonyms:
 
     def date(self, m: re.Match) -> str | None:
         year, month, day = map(int, (m[1], m[2], m[3]) if m[1] else (m[7], m[6], m[4]))
+        form = "%Y-%m-%d" if m[1] else f"%d{m[5]}%m{m[5]}%Y"
+        if month > 12 and not m[1]:
+            month, day, form = day, month, f"%m{m[5]}%d{m[5]}%Y"
         try:
             at = date(year, month, day).toordinal() - FIRST_DAY
         except ValueError:
             return None
         if not 0 <= at <= LAST_DAY - FIRST_DAY:
             return None
-        new = date.fromordinal(FIRST_DAY + self._permute(at, LAST_DAY - FIRST_DAY + 1, "date"))
-        return new.isoformat() if m[1] else new.strftime(f"%d{m[5]}%m{m[5]}%Y")
+        while True:  # days after the 12th stay so, and others too: the pseudonym is read in the same order
+            at = self._permute(at, LAST_DAY - FIRST_DAY + 1, "date")
+            new = date.fromordinal(FIRST_DAY + at)
+            if (new.day > 12) == (day > 12):
+                return new.strftime(form)
 
     def phone(self, m: re.Match) -> str | None:
         digits = re.sub(r"\D", "", m[0])
         return self._subscriber(m[0], digits, len(_COUNTRY.match(digits)[0])) if len(digits) >= 8 else None
 
+    def national_phone(self, m: re.Match) -> str | None:
+        digits = re.sub(r"\D", "", m[0])
+        return self._subscriber(m[0], digits, int(len(digits) == 11 and digits[0] != "0")) if 9 <= len(digits) <= 12 else None
+
     def _subscriber(self, text: str, digits: str, kept: int) -> str | None:
         """A phone number with new digits after the first ``kept``; zeros before the area code, often left out, stay."""
         number = digits[kept:].lstrip("0")
@@ -132,7 +147,7 @@ class Pseudonyms:
     def _found(self, text: str) -> Iterator[tuple[int, int, str]]:
         kinds: list[tuple[re.Pattern, Callable]] = [(_EMAIL, self.email)] if "@" in text else []
         kinds += [(_PHONE, self.phone)] if "+" in text else []
-        for pattern, new in [*kinds, (_DATE, self.date), (_ADDRESS, self.address), (_CARD, self.card)]:
+        for pattern, new in [*kinds, (_NATIONAL_PHONE, self.national_phone), (_DATE, self.date), (_ADDRESS, self.address), (_CARD, self.card)]:
             for m in pattern.finditer(text):
                 if (value := new(m)) is not None:
                     yield m.start(), m.end(), value

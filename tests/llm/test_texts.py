@@ -191,6 +191,32 @@ def test_phone_numbers_stay_linked_however_punctuated(code, forms):
     assert len(digits) == 1 and digits.pop().startswith(code) and all(t != f for (t, _), f in zip(new, forms))
 
 
+@pytest.mark.parametrize("forms", [
+    ["+1 555 010 7788", "(555) 010-7788", "555-010-7788", "555.010.7788", "1-555-010-7788", "1 (555) 010-7788"],
+    ["+44 20 7946 0958", "020 7946 0958", "(020) 7946 0958"], ["+49 30 1234567", "030/1234567", "030 123 45 67"],
+    ["+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89"], ["+7 495 123 45 67", "8 (495) 123-45-67"]])
+def test_national_phone_numbers_are_linked_with_international_ones(forms):
+    new = [pseudonyms.Pseudonyms(b"key").replace(f"call {f}, or")[0] for f in forms]
+    assert [pseudonyms.Pseudonyms(b"key", back=True).replace(t)[0] for t in new] == [f"call {f}, or" for f in forms]
+    assert len({re.sub(r"\D", "", t)[-9:] for t in new}) == 1 and not set(new) & {f"call {f}, or" for f in forms}
+
+
+def test_dates_written_month_first():
+    names, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", back=True)
+    for n in range(13, 32):
+        iso, day_first, month_first = (names.replace(t)[0] for t in (f"1984-12-{n}", f"{n}/12/1984", f"12/{n}/1984"))
+        year, month, day = iso.split("-")
+        assert (day_first, month_first) == (f"{day}/{month}/{year}", f"{month}/{day}/{year}")
+        assert back.replace(month_first) == (f"12/{n}/1984", 1) and iso != f"1984-12-{n}"
+    for n in range(1, 13):
+        assert back.replace(names.replace(f"03/{n:02}/1984")[0]) == (f"03/{n:02}/1984", 1)
+
+
+def test_other_numbers_are_no_phone_numbers():
+    text = "in 2019-2024, 0.123 456, 123 456 789, Smith (2019) 123-145, 1,555 010, ISBN 978-0-306-40615-7, 12:30 08:15"
+    assert pseudonyms.Pseudonyms(b"key").replace(text) == (text, 0)
+
+
 @pytest.mark.parametrize("text", [*ODD_TEXTS, "999.1.1.1 1984-13-45 12345"])
 def test_texts_without_personal_data_stay(text):
     assert pseudonyms.Pseudonyms(b"key").replace(text) == (text, 0)
