@@ -112,7 +112,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its number of words and of greedy word pieces."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    counted = piece_counts.with_piece_counts(docs, piece_counts.byte_level_pieces(word_tokenizer()), "c")
+    pieces, last = (piece_counts.byte_level_pieces(word_tokenizer(), last=ends) for ends in (False, True))
+    counted = piece_counts.with_piece_counts(docs, pieces, "c", last)
     return counted.select("doc_id", "c.n_words", F.col("c.n_pieces").alias("n_tokens"))
 
 

@@ -155,6 +155,33 @@ def test_piece_counts_with_a_real_vocabulary():
         assert counter.text(text) == (len(words), sum(_greedy(w, pieces) for w in words))
 
 
+def _greedy_with_ends(word, pieces, last):
+    data, at, n = word.encode(), 0, 0
+    while at < len(data):
+        end = next((e for e in range(len(data), at, -1) if data[at:e] in (last if e == len(data) else pieces)), None)
+        if end is None:
+            return 1
+        at, n = end, n + 1
+    return n
+
+
+@settings(max_examples=300, deadline=None)
+@given(*[st.sets(st.text("abc", min_size=1, max_size=4), min_size=1)] * 2, st.lists(st.text("abcd", min_size=1, max_size=12)))
+def test_pieces_that_end_a_word_stand_only_there(inner, ending, words):
+    pieces, last = ({p.encode() for p in v} for v in (inner, ending))
+    counter = piece_counts.PieceCounter(pieces, last)
+    assert [counter.word(w) for w in words] == [_greedy_with_ends(w, pieces, last) for w in words]
+
+
+def test_piece_counts_follow_the_word_ends_of_a_real_vocabulary(encoder):
+    pieces, last = (piece_counts.byte_level_pieces(TOKENIZER, last=ends) for ends in (False, True))
+    counter = piece_counts.PieceCounter(pieces, last)
+    for text in ["the river walks over green stones", "unbelievable", *filter(None, ODD_TEXTS)]:
+        words = piece_counts.WORDS.findall(text.lower())
+        assert counter.text(text) == (len(words), sum(_greedy_with_ends(w, pieces, last) for w in words))
+    assert b"the" in last and counter.word("thethe") == len(_plain_ids(encoder, "thethe"))
+
+
 # --- pseudonyms (all personal data here is made up for the tests) ---
 
 
