@@ -3,8 +3,8 @@
 Equal vectors become one node. The nodes are dealt into shards that fit in a
 task, each shard gets a navigable small-world graph, and every node is searched
 in every shard. A sample of the searches is compared with all vectors of the
-shard; while too many links are missed, the search beam is widened. Whatever is
-found is verified in double precision.
+shard; while they miss too much of their links on average, however many each has,
+the search beam is widened. Whatever is found is verified in double precision.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def _search(min_cosine: float, queries: pa.Table, graph: pa.Table) -> pa.Table:
     world = small_world.SmallWorld(exact.astype(np.float32), layers)
     asked, wanted = queries["node"].to_numpy(), _unit(_matrix(queries["embedding"]))
     near = wanted.astype(np.float32)
-    beam = _audited_beam(world, near, min_cosine)
+    beam = _audited_beam(world, node, near, asked, min_cosine)
     counts, pairs, held = np.zeros(len(asked), np.int64), [], 0
     for at in range(0, len(asked), small_world.BATCH):
         batch = near[at : at + small_world.BATCH]
@@ -135,14 +135,19 @@ def _linked(world: small_world.SmallWorld, queries: np.ndarray, beam: int, least
     return out
 
 
-def _audited_beam(world: small_world.SmallWorld, queries: np.ndarray, min_cosine: float) -> int:
-    """The narrowest beam, doubled from the first, with which a sample of searches misses few links."""
-    sample = queries[:: max(1, len(queries) // AUDITED)]
-    there = sum(int((world.vectors @ q >= min_cosine).sum()) for q in sample)
+def _audited_beam(world: small_world.SmallWorld, node: np.ndarray, queries: np.ndarray, asked: np.ndarray, min_cosine: float) -> int:
+    """The narrowest beam, doubled from the first, with which sampled searches find nearly all their links on average.
+
+    Searches without a link to another vector don't count, and the others count
+    alike, so a large group can't hide what small ones miss.
+    """
+    step = max(1, len(queries) // AUDITED)
+    there = [np.flatnonzero((world.vectors @ q >= min_cosine) & (node != own)) for q, own in zip(queries[::step], asked[::step])]
+    sample, there = queries[::step][[len(t) > 0 for t in there]], [t for t in there if len(t)]
     beam = FIRST_BEAM
-    while beam < len(world.vectors):
-        found = sum(map(len, _linked(world, sample, beam, min_cosine)))
-        if found >= AUDIT_RECALL * there:
+    while there and beam < len(world.vectors):
+        found = _linked(world, sample, beam, min_cosine - SLACK)
+        if np.mean([np.isin(t, f).mean() for t, f in zip(there, found)]) >= AUDIT_RECALL:
             break
         beam *= 2
     return beam

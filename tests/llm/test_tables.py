@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from fathomkit.llm import components, decontamination, packing, secret_scan, simhash, token_shards, vector_dedup, web_archive
+from fathomkit.llm import components, decontamination, packing, secret_scan, simhash, small_world, token_shards, vector_dedup, web_archive
 from fathomkit.llm.encoding import TextEncoder
 from fathomkit.llm.storage import saved
 from fathomkit.session import new_work_dir
@@ -147,6 +147,20 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, shard_bytes):
     assert vector_dedup.near_duplicate_vectors(frame.limit(0), 0.95).count() == 0
 
 
+def test_a_large_group_does_not_hide_missed_links_of_small_ones():
+    class Narrow(small_world.SmallWorld):
+        def search(self, queries, beam):  # narrow beams only ever meet the large group
+            return np.argsort(-queries @ (self.vectors if beam >= 128 else self.vectors[:200]).T, axis=1)[:, :beam]
+
+    vectors = np.eye(61, dtype=np.float32)[[0] * 200 + [k for k in range(1, 51) for _ in range(2)] + [*range(51, 61)]]
+    ids = np.arange(len(vectors))
+    world = Narrow(vectors, [np.full((len(vectors), 1), -1, np.int32)])
+    world.layers[0][:200, 0] = np.roll(ids[:200], 1)
+    assert vector_dedup._audited_beam(world, ids, vectors, ids, 0.95) == 128
+    assert vector_dedup._audited_beam(world, ids, vectors[:200], ids[:200], 0.95) == vector_dedup.FIRST_BEAM
+    assert vector_dedup._audited_beam(world, ids, vectors[-10:], ids[-10:], 0.95) == vector_dedup.FIRST_BEAM
+
+
 @pytest.mark.parametrize("block", [4096, 3])
 def test_simhash_groups_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
