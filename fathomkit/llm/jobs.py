@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomkit.llm import decontamination, packing, piece_counts, pseudonyms, quality, secret_scan, simhash
+from fathomkit.llm import alignment, decontamination, fertility, lexical_search, packing, piece_counts, pseudonyms
+from fathomkit.llm import quality, secret_scan, simhash
 from fathomkit.llm import token_shards, vector_dedup, web_archive
 from fathomkit.llm.storage import saved, ship_package
 from fathomkit.session import new_work_dir
@@ -23,6 +24,7 @@ QUALITY_THRESHOLD = 0.3
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_MAX_DISTANCE = 4
 VECTOR_MIN_COSINE = 0.95
+SEARCH_RESULTS = 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +33,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer("word_bpe_49k.json")
 
 
 def token_shard_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +131,27 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get("spark.fathomkit.pseudonymKey", "unset").encode()
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.with_pseudonyms(docs, key)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per benchmark item the documents that share most of its rarer words."""
+    found = lexical_search.search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), SEARCH_RESULTS)
+    return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers match, and how usual their pairings are in the corpus."""
+    both = alignment.align_tokens(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = saved(both.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"), "aligned-tokens")
+    counts = saved(alignment.pair_counts(aligned), "token-pairs")
+    return alignment.with_usual_partners(aligned, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its plain counts, how public vocabularies fit it, and whether it is kept."""
+    docs = table(spark, data_dir, "documents")
+    measured = fertility.measure_documents(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"), F.col("lang"))
+    return fertility.judge_documents(saved(measured, "quality-rules")).select(
+        "doc_id", *fertility.COUNTS, "base_failed", "kept", *fertility.MEASURES)
