@@ -26,6 +26,8 @@ from fathomkit.llm.storage import saved
 from fathomkit.llm.vocabularies import byte_vocabulary, piece_vocabulary
 
 PAIRS_SENT = 2_000_000  # counted pairs that tasks hold at a time, 17 bytes each; more are looked up in several passes
+HELD_CHARS = 4_000_000  # of chunks remembered; each keeps its groups as text too
+LOOKED_UP = 1000  # documents whose pairs are looked up together
 PAIR_BASE = 1 << 24  # a pair of ids is one number: the first id times this, plus the second
 
 ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
@@ -64,7 +66,7 @@ class Aligner:
     def __init__(self, a_path: str, b_path: str) -> None:
         self.a, self.b = byte_vocabulary(a_path), piece_vocabulary(b_path)
         self._a_names, self._b_names = ([str(i) for i in range(len(v.tokens))] for v in (self.a, self.b))
-        self.memory = ChunkMemory(self._describe)
+        self.memory = ChunkMemory(self._describe, HELD_CHARS)
 
     def _describe(self, chunks: list[str]) -> Described:
         """Per chunk: whether both tokenizers spell it, token, group and link counts; its pairs and groups."""
@@ -177,7 +179,7 @@ def with_usual_partners(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _add_partners(sent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, documents, best = sent.value
-    for batch in batches:
+    for batch in (whole.slice(at, LOOKED_UP) for whole in batches for at in range(0, len(whole), LOOKED_UP)):
         lists, times = batch.column("pairs"), batch.column("times").flatten().to_numpy()
         pairs = lists.flatten().to_numpy()
         owner = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_CHARS = 2_000_000  # texts looked at together; a longer text is a block of its own
+BLOCK_CHARS = 1_000_000  # texts looked at together; a longer text is a block of its own
 BLOCK_TEXTS = 8192
 HELD_CHARS = 8_000_000  # of chunks remembered, and as many values; beyond that a worker starts anew
 

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import functools
+import json
 import re
 
 import numpy as np
 
 JOINED_CHUNKS = 1000  # encoded in one call
 
+# How byte-level vocabularies part a text before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_LONG_SPACE = re.compile(r"\s{1000}")
+
 SPACE_MARK = "▁"  # sentence-piece vocabularies write a space like this
 
 
@@ -56,21 +62,35 @@ class Vocabulary:
 
 
 class ByteVocabulary(Vocabulary):
-    """A byte-level tokenizer file; special tokens inside texts are plain text."""
+    """A byte-level tokenizer file; special tokens inside texts are plain text.
+
+    The file's vocabulary is run by tiktoken, which gives the same ids several
+    times as fast where merged tokens are numbered in the order of their merges.
+    Only very long runs of white space, which it can't part, go to the slower library.
+    """
 
     def __init__(self, path: str) -> None:
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        model, special = spec["model"], {t["content"] for t in spec["added_tokens"]}
         letters = _letter_bytes()
-        words = self._tokenizer.get_vocab(with_added_tokens=False)
-        self.tokens = [b""] * (max(words.values()) + 1)
-        for word, i in words.items():
-            self.tokens[i] = bytes(letters[c] for c in word) if all(c in letters for c in word) else word.encode()
+        ranks = {bytes(letters[c] for c in word): i for word, i in model["vocab"].items() if word not in special}
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        if spec["normalizer"] or [model["vocab"][m] for m in merged] != list(range(len(letters), len(letters) + len(merged))):
+            raise ValueError(f"{path}: expected a plain byte-level vocabulary numbered by its merges")
+        self._encoding = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._any_text = Tokenizer.from_file(path)
+        self._any_text.encode_special_tokens = True
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for word, i in ranks.items():
+            self.tokens[i] = word
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self._any_text.encode(t, add_special_tokens=False).ids if _LONG_SPACE.search(t) else self._encoding.encode_ordinary(t)
+                for t in texts]
 
 
 class PieceVocabulary(Vocabulary):

@@ -17,7 +17,7 @@ from fathomkit.session import new_work_dir
 
 BYTE_FILE, PIECE_FILE = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 ODD_TEXTS = [None, "", " ", "  ", "a", " a ", "a  b\n c\t\td \n", "\n\n  x", "Ünïcode é 日本語 テキスト", "don't WE'LL", "<|endoftext|> <s> a</s>",
-             "mark ▁ here", "a▁b", "x" * 3000, "word " * 500, "\x00\x1f a  b  c", "1234567 890", "a\r\n b", "🙂 🙃x"]
+             "mark ▁ here", "a▁b", "x" * 3000, "word " * 500, "\x00\x1f a  b  c", "1234567 890", "a\r\n b", "🙂 🙃x", "a" + " " * 1500 + "b" + "\n" * 1200]
 
 
 @pytest.fixture(scope="module")
