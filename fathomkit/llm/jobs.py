@@ -7,6 +7,7 @@ Tokenizer files come from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +127,10 @@ def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by pseudonyms.
 
-    The secret comes from the setting ``spark.fathomkit.pseudonymKey``.
+    The secret comes from the setting ``spark.fathomkit.pseudonymKey``. Without it
+    every run draws its own, and values are only linked within that run.
     """
-    key = spark.conf.get("spark.fathomkit.pseudonymKey", "unset").encode()
+    key = spark.conf.get("spark.fathomkit.pseudonymKey", "").encode() or secrets.token_bytes(32)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonyms.with_pseudonyms(docs, key)
 

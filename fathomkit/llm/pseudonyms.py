@@ -23,7 +23,9 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.A)
 _ADDRESS = re.compile(r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", re.A)
-_DATE = re.compile(r"(?<!\d)(?:(\d{4})-(\d\d)-(\d\d)|(\d\d)([./])(\d\d)\5(\d{4}))(?!\d)", re.A)
+_DATE = re.compile(r"(?<!\d)(?<!\d[./-])(?:(\d{4})([./-])(\d\d?)\2(\d\d?)|(\d\d?)([./-])(\d\d?)\6(\d{4}))(?!\d|[./-]\d)", re.A)
+_SOCIAL = re.compile(r"(?<![\w-])\d{3}([ -])\d\d\1\d{4}(?![\w-])", re.A)
+_ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.A)
 _PHONE = re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)", re.A)
 # Without a country code, grouping tells phone numbers from others: (555) 010-7788, 555-010-7788, 020 7946 0958, 030/1234567.
 _NATIONAL_PHONE = re.compile(
@@ -57,6 +59,17 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def account_check(country: str, body: str) -> str:
+    """The two digits that complete a bank account number (IBAN)."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{body}{country}00')) % 97:02d}"
+
+
+def social_number(value: int) -> bool:
+    """Whether nine digits can be a social security number: no part is all zeros, and some areas are never given out."""
+    area = value // 1_000_000
+    return 0 < area < 900 and area != 666 and value // 10_000 % 100 > 0 and value % 10_000 > 0
+
+
 class Pseudonyms:
     """Replaces what it recognises in a text; ``back`` undoes it with the same key."""
 
@@ -82,7 +95,8 @@ class Pseudonyms:
 
     def email(self, m: re.Match) -> str:
         name, _, host = m[0].partition("@")
-        return f"{self.characters(name, 'email')}@{host}"
+        labels, _, top = host.rpartition(".")  # the host may be a person's own
+        return f"{self.characters(name, 'email')}@{self.characters(labels.lower(), 'host')}.{top}"
 
     def address(self, m: re.Match) -> str | None:
         parts = [int(p) for p in m[0].split(".")]
@@ -91,21 +105,46 @@ class Pseudonyms:
         return ".".join(map(str, self._permute(int.from_bytes(parts, "big"), 1 << 32, "address").to_bytes(4, "big")))
 
     def date(self, m: re.Match) -> str | None:
-        year, month, day = map(int, (m[1], m[2], m[3]) if m[1] else (m[7], m[6], m[4]))
-        form = "%Y-%m-%d" if m[1] else f"%d{m[5]}%m{m[5]}%Y"
-        if month > 12 and not m[1]:
-            month, day, form = day, month, f"%m{m[5]}%d{m[5]}%Y"
+        """A date in the same order and with as many digits in each part."""
+        year, month, day = (m[1], m[3], m[4]) if m[1] else (m[8], m[7], m[5])
+        month_first = not m[1] and int(month) > 12
+        if month_first:
+            month, day = day, month
         try:
-            at = date(year, month, day).toordinal() - FIRST_DAY
+            at = (old := date(int(year), int(month), int(day))).toordinal() - FIRST_DAY
         except ValueError:
             return None
         if not 0 <= at <= LAST_DAY - FIRST_DAY:
             return None
-        while True:  # days after the 12th stay so, and others too: the pseudonym is read in the same order
+        # The order can be told and short parts stay short because dates of a kind change among themselves.
+        kind = lambda d: (d.day > 12, d.day < 10, d.month < 10)
+        while True:
             at = self._permute(at, LAST_DAY - FIRST_DAY + 1, "date")
             new = date.fromordinal(FIRST_DAY + at)
-            if (new.day > 12) == (day > 12):
-                return new.strftime(form)
+            if kind(new) == kind(old):
+                break
+        month, day = f"{new.month:0{len(month)}d}", f"{new.day:0{len(day)}d}"
+        parts = (f"{new.year}", month, day) if m[1] else (month, day, f"{new.year}") if month_first else (day, month, f"{new.year}")
+        return (m[2] or m[6]).join(parts)
+
+    def social(self, m: re.Match) -> str | None:
+        value = int(re.sub(r"\D", "", m[0]))
+        if not social_number(value):
+            return None
+        while not social_number(value := self._permute(value, 10**9, "social")):
+            pass
+        digits = iter(f"{value:09d}")
+        return "".join(next(digits) if c.isdigit() else c for c in m[0])
+
+    def account(self, m: re.Match) -> str | None:
+        """Bank account numbers with valid check digits; country and spaces stay, the new one is valid too."""
+        plain = m[0].replace(" ", "")
+        country, check, body = plain[:2], plain[2:4], plain[4:]
+        if account_check(country, body) != check:
+            return None
+        body = self.characters(body, f"account {country}")
+        new = iter(country + account_check(country, body) + body)
+        return "".join(c if c == " " else next(new) for c in m[0])
 
     def phone(self, m: re.Match) -> str | None:
         digits = re.sub(r"\D", "", m[0])
@@ -147,6 +186,7 @@ class Pseudonyms:
     def _found(self, text: str) -> Iterator[tuple[int, int, str]]:
         kinds: list[tuple[re.Pattern, Callable]] = [(_EMAIL, self.email)] if "@" in text else []
         kinds += [(_PHONE, self.phone)] if "+" in text else []
+        kinds += [(_ACCOUNT, self.account), (_SOCIAL, self.social)]
         for pattern, new in [*kinds, (_NATIONAL_PHONE, self.national_phone), (_DATE, self.date), (_ADDRESS, self.address), (_CARD, self.card)]:
             for m in pattern.finditer(text):
                 if (value := new(m)) is not None:
@@ -157,10 +197,11 @@ def with_pseudonyms(docs: DataFrame, key: bytes, count_into: str = "n_pseudonyms
     """``docs`` with pseudonyms in ``text`` and their number in ``count_into``.
 
     All other columns stay (``count_into`` is replaced if it exists). Null and
-    empty texts are unchanged and count 0.
+    empty texts are unchanged and count 0. Keep the key secret: it undoes the
+    pseudonyms.
     """
     names = Pseudonyms(key)
     replace = F.udf(lambda text: names.replace(text), "text string, n long")
-    done = "_pseudonyms"
+    done = max([*docs.columns, "done"], key=len) + "_"  # no column has this name
     return docs.withColumn(done, replace("text")).withColumn("text", F.col(done)["text"]) \
         .withColumn(count_into, F.col(done)["n"]).drop(done)

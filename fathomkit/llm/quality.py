@@ -21,7 +21,7 @@ STRIDE = CHUNK - WIDTH + 1  # neighbouring chunks share what a filter needs, so
 SLAB = 256  # chunks evaluated at a time, which bounds memory for very long texts
 
 TRAINING_ROWS = 1500  # labelled documents of each class, about
-TRAINING_CHARS = 20_000  # longer documents are scored, but not trained on
+TRAINING_CHARS = 10_000_000  # of these documents in each class; fewer are taken if they are very long
 EPOCHS, BATCH, RATE = 5, 16, 0.02
 
 
@@ -133,17 +133,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | ConstantMo
     """Train on a sample of labelled documents.
 
     ``labels`` needs ``doc_id`` and ``quality``; values other than 0 and 1 are
-    ignored. At most about ``TRAINING_ROWS`` documents of each class are drawn,
-    by a hash of their id, so the sample is the same on every run.
+    ignored. Documents are drawn by a hash of their id, so the sample is the same on
+    every run: about ``TRAINING_ROWS`` of each class at most, and ``TRAINING_CHARS``
+    together, but always one. Their texts are used whole; null counts as empty.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1) AND doc_id IS NOT NULL")
     sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("quality") == 1, TRAINING_ROWS / sizes.get(1, 1)).otherwise(TRAINING_ROWS / sizes.get(0, 1))
-    chosen = known.where(drawn < share).dropDuplicates(["doc_id"])
+    chosen = known.where(drawn < share).dropDuplicates(["doc_id"]).withColumn("drawn", drawn)
     # The drawn ids are bounded by TRAINING_ROWS, so they can be sent to every task.
-    rows = (docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").collect())
+    sizes = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars")).join(F.broadcast(chosen), "doc_id").collect()
+    taken, held = [], {0: 0, 1: 0}
+    for row in sorted(sizes, key=lambda r: (r["drawn"], r["doc_id"])):
+        if not held[row["quality"]] or held[row["quality"]] + row["chars"] <= TRAINING_CHARS:
+            taken.append((row["doc_id"], row["quality"]))
+            held[row["quality"]] += max(1, row["chars"])
+    if not taken:
+        return train([], [])
+    ids = docs.sparkSession.createDataFrame(sorted(set(taken)), chosen.select("doc_id", "quality").schema)
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
     return train([r["text"] for r in rows], [r["quality"] for r in rows])
 

@@ -7,9 +7,10 @@ Strong kinds are reported wherever they occur:
 * ``hex``: long runs of lower-case hexadecimal digits.
 
 Weak candidates mean little alone: a login or client id, a random-looking
-string, a service address. A credential needs several of them, so each
-candidate reaches over the text around it inside its paragraph, and it is only
-reported when the reach of complementary parts covers it:
+string, a service address. A credential needs several of them, so each candidate
+reaches over its section, however long, and it is only reported when the reach of
+complementary parts covers it. Sections begin at headings, such as ``[name]``,
+``# name`` or a ruled line; a text without any is one section:
 
 * ``weak_secret`` needs an identifier or an address; inside an address, as in
   signed links, it needs an identifier;
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "identifier", "weak_secret", "endpoint")
-REACH = 300  # characters over which parts of one credential may be apart
+MOST_WORDS = 0.7  # of a random-looking value; paths and compound names consist of words
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 Span = tuple[str, int, int]
@@ -45,8 +46,10 @@ _WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-
 _LINK_SECRET = re.compile(
     r"(?:(?<==)(?:[A-Za-z0-9+/_-]|%2[BFbf]){20,}|(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,})(?:=|%3[Dd]){0,2}(?![A-Za-z0-9+=_-])")
 _ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+""", re.A)
-_PARAGRAPH = re.compile(r"\n\s*\n")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])")
+_HEADING = re.compile(r"^[ \t]*(?:\[[^\[\]\n]+\]|#{1,6} [^\n]*|[-=*_]{3,})[ \t]*\r?$", re.M)
+_MIXED = re.compile(r"(?=.*[0-9])(?=.*[a-z])")
+_WORD = re.compile(r"[A-Z]?[a-z]{3,}|src|lib|bin")
+_UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.I)
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -60,10 +63,17 @@ def find_secrets(text: str | None) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def looks_random(value: str) -> bool:
+    """Letters and digits that aren't mostly words; plain unique ids identify things, but open nothing."""
+    if not _MIXED.match(value) or _UUID.fullmatch(value):
+        return False
+    return sum(len(m[0]) for m in _WORD.finditer(value)) < MOST_WORDS * sum(map(str.isalnum, value))
+
+
 def _linked(text: str, strong: list[Span]) -> list[Span]:
     """Weak candidates whose complementary parts are near."""
     taken = Cover([(a, b) for _, a, b in strong])
-    weak = [("weak_secret", m.start(), m.end()) for m in _WEAK_SECRET.finditer(text) if _MIXED.match(m[0])]
+    weak = [("weak_secret", m.start(), m.end()) for m in _WEAK_SECRET.finditer(text) if looks_random(m[0])]
     ids = [("identifier", m.start(), m.end()) for m in _IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
     places = [("endpoint", m.start(), m.end()) for m in _ENDPOINT.finditer(text)] if "://" in text else []
     if not (weak or ids or places):
@@ -71,17 +81,14 @@ def _linked(text: str, strong: list[Span]) -> list[Span]:
     inside = Cover([(a, b) for _, a, b in places])
     weak = [s for s in weak if not taken.meets(s[1], s[2]) and not inside.meets(s[1], s[2])]
     in_links = [("weak_secret", m.start(), m.end()) for _, a, b in places for m in _LINK_SECRET.finditer(text, a, b)
-                if _MIXED.match(m[0]) and not taken.meets(m.start(), m.end())]
+                if looks_random(m[0]) and not taken.meets(m.start(), m.end())]
     ids = [s for s in ids if not taken.meets(s[1], s[2])]
-    breaks = [0, *(m.end() for m in _PARAGRAPH.finditer(text)), len(text) + 1]
+    breaks = [0, *(m.start() for m in _HEADING.finditer(text) if m.start()), len(text) + 1]
 
     def reach(parts: list[Span]) -> Cover:
-        """What the parts reach: ``REACH`` characters either way, within their paragraphs."""
-        out = []
-        for _, a, b in parts:
-            k = bisect_left(breaks, a + 1)
-            out.append((max(breaks[k - 1], a - REACH), min(breaks[bisect_left(breaks, b)], b + REACH)))
-        return Cover(out)
+        """The sections that hold the parts."""
+        held = {bisect_left(breaks, a + 1) for _, a, _ in parts}
+        return Cover([(breaks[k - 1], breaks[k]) for k in held])
 
     by_secret = reach(weak + in_links + [s for s in strong if s[0] != "access"])
     by_id = reach(ids + [s for s in strong if s[0] == "access"])
@@ -132,7 +139,10 @@ def with_secrets(docs: DataFrame, into: str = "secrets") -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by its kind; no row or column is dropped."""
+    """``docs`` with every secret in ``text`` replaced by its kind; no row or column is dropped.
+
+    Texts are searched whole; null and empty ones stay as they are.
+    """
     return docs.withColumn("text", F.udf(lambda text: redact(text, find_secrets(text)))("text"))
 
 

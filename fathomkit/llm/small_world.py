@@ -1,8 +1,9 @@
 """A navigable small-world graph with layers, built and searched in numpy.
 
 Vectors are kept in a random order. Each layer holds the first vectors of that
-order, a sixteenth of those below it, so the top layer is small and every search
-descends from it. Searches run for many queries at a time: each keeps a beam of
+order, a sixteenth of those below it. A search compares the small top layer as a
+whole and descends from its best vectors, so it also starts well where groups of
+many near-copies only know one another. Searches run for many queries at a time: each keeps a beam of
 the best vectors met so far and looks at the neighbours of those it has not
 looked at yet.
 """
@@ -10,6 +11,7 @@ looked at yet.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -18,6 +20,7 @@ FANOUT = 16
 BUILD_BEAM = 32
 BATCH = 512
 STEP = 4  # beam entries looked at per step
+STARTS = 8  # vectors from which a search goes on in the next layer
 
 
 @dataclass
@@ -25,11 +28,18 @@ class SmallWorld:
     vectors: np.ndarray  # (n, dimensions), unit length, float32
     layers: list[np.ndarray]  # neighbour lists, top layer first; -1 for none
 
+    @cached_property
+    def unlisted(self) -> np.ndarray:
+        """The few vectors that are in no neighbour list, so that no search can meet them."""
+        return np.setdiff1d(np.arange(len(self.vectors), dtype=np.int32), self.layers[-1])
+
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The (about) ``beam`` nearest vectors of each query, best first; -1 for none."""
-        start = np.zeros((len(queries), 1), np.int32)
-        for layer in self.layers[:-1]:
-            start = _beam_search(self.vectors, layer, queries, start, 4)
+        top = queries @ self.vectors[: len(self.layers[0])].T
+        starts = min(STARTS, beam, top.shape[1])
+        start = np.argpartition(-top, starts - 1, axis=1)[:, :starts].astype(np.int32)
+        for layer in self.layers[1:-1]:
+            start = _beam_search(self.vectors, layer, queries, start, STARTS)
         return _beam_search(self.vectors, self.layers[-1], queries, start, beam)
 
     def spread(self, query: np.ndarray, seeds: np.ndarray, least: float) -> np.ndarray:

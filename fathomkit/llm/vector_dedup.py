@@ -4,7 +4,9 @@ Equal vectors become one node. The nodes are dealt into shards that fit in a
 task, each shard gets a navigable small-world graph, and every node is searched
 in every shard. A sample of the searches is compared with all vectors of the
 shard; while they miss too much of their links on average, however many each has,
-the search beam is widened. Whatever is found is verified in double precision.
+the search beam is widened. Where even a wide beam misses too much, the task
+compares its vectors with the whole shard. Whatever is found is verified in double
+precision.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from fathomkit.llm.components import connected_components, local_stars
 from fathomkit.llm.storage import saved
 
 SHARD_BYTES = 64 << 20  # of vectors in one graph
-QUERY_BLOCK = 8192  # vectors that one task searches in one graph
-FIRST_BEAM = 32
+QUERY_BLOCK = 32_768  # vectors that one task searches in one graph
+FIRST_BEAM, LAST_BEAM = 32, 512  # a wider beam costs more than comparing with all
+COMPARED = 64  # vectors compared with a whole shard at a time
 AUDITED = 256  # searches of each task that are compared with all vectors of the shard
-AUDIT_RECALL = 0.98
+AUDIT_RECALL = 0.99
 SLACK = 1e-5  # single precision finds candidates this far below the threshold; double precision decides
 PAIRS_HELD = 2_000_000
 
@@ -125,19 +128,29 @@ def _search(min_cosine: float, queries: pa.Table, graph: pa.Table) -> pa.Table:
         "n_links": pa.chunked_array([nothing(len(a)), pa.array(counts[some], pa.int64())])})
 
 
-def _linked(world: small_world.SmallWorld, queries: np.ndarray, beam: int, least: float) -> list[np.ndarray]:
-    """Per query all vectors at least that similar: those in the beam, and on from them through links."""
+def _linked(world: small_world.SmallWorld, queries: np.ndarray, beam: int | None, least: float) -> list[np.ndarray]:
+    """Per query all vectors at least that similar: those in the beam, and on from them through links.
+
+    Without a beam, queries are compared with every vector.
+    """
     out = []
-    for query, ids in zip(queries, world.search(queries, beam)):
+    if beam is None:
+        for at in range(0, len(queries), COMPARED):
+            out += [np.flatnonzero(row >= least) for row in queries[at : at + COMPARED] @ world.vectors.T]
+        return out
+    apart = queries @ world.vectors[world.unlisted].T >= least
+    for query, ids, also in zip(queries, world.search(queries, beam), apart):
         ids = ids[ids >= 0]
-        seeds = ids[world.vectors[ids] @ query >= least]
+        seeds = np.union1d(ids[world.vectors[ids] @ query >= least], world.unlisted[also])
         out.append(world.spread(query, seeds, least) if len(seeds) else seeds)
     return out
 
 
-def _audited_beam(world: small_world.SmallWorld, node: np.ndarray, queries: np.ndarray, asked: np.ndarray, min_cosine: float) -> int:
+def _audited_beam(world: small_world.SmallWorld, node: np.ndarray, queries: np.ndarray, asked: np.ndarray, min_cosine: float) -> int | None:
     """The narrowest beam, doubled from the first, with which sampled searches find nearly all their links on average.
 
+    None if no beam does.
+
     Searches without a link to another vector don't count, and the others count
     alike, so a large group can't hide what small ones miss.
     """
@@ -145,9 +158,9 @@ def _audited_beam(world: small_world.SmallWorld, node: np.ndarray, queries: np.n
     there = [np.flatnonzero((world.vectors @ q >= min_cosine) & (node != own)) for q, own in zip(queries[::step], asked[::step])]
     sample, there = queries[::step][[len(t) > 0 for t in there]], [t for t in there if len(t)]
     beam = FIRST_BEAM
-    while there and beam < len(world.vectors):
-        found = _linked(world, sample, beam, min_cosine - SLACK)
-        if np.mean([np.isin(t, f).mean() for t, f in zip(there, found)]) >= AUDIT_RECALL:
-            break
+    while beam <= LAST_BEAM:
+        found = _linked(world, sample, beam, min_cosine - SLACK) if there else []
+        if not there or np.mean([np.isin(t, f).mean() for t, f in zip(there, found)]) >= AUDIT_RECALL:
+            return beam
         beam *= 2
-    return beam
+    return None

@@ -147,6 +147,27 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, shard_bytes):
     assert vector_dedup.near_duplicate_vectors(frame.limit(0), 0.95).count() == 0
 
 
+@pytest.mark.parametrize("groups, size", [(20, 25), (2, 250), (10, 200), (50, 100), (300, 3)])
+def test_links_of_many_near_copies(spark, groups, size):
+    rng = np.random.default_rng(groups)
+    vectors = np.repeat(rng.normal(size=(groups, 32)), size, axis=0) + rng.normal(scale=0.02, size=(groups * size, 32))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_dedup.near_duplicate_vectors(frame, 0.95).collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got} == {(i, size - 1, i // size * size) for i in range(len(vectors))}
+
+
+def test_a_failed_audit_leads_to_exact_search():
+    class Lost(small_world.SmallWorld):
+        def search(self, queries, beam):
+            return np.full((len(queries), beam), -1)
+
+    vectors = np.eye(30, dtype=np.float32)[np.arange(90) % 30]
+    ids = np.arange(90)
+    world = Lost(vectors, [np.full((90, 1), -1, np.int32)])
+    assert vector_dedup._audited_beam(world, ids, vectors, ids, 0.95) is None
+    assert [f.tolist() for f in vector_dedup._linked(world, vectors[:2], None, 0.95)] == [[0, 30, 60], [1, 31, 61]]
+
+
 def test_a_large_group_does_not_hide_missed_links_of_small_ones():
     class Narrow(small_world.SmallWorld):
         def search(self, queries, beam):  # narrow beams only ever meet the large group

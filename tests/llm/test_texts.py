@@ -54,8 +54,23 @@ def test_weak_parts_count_only_together():
     assert secret_scan.find_secrets(alone) == []
     joined = f"login: carol\nuse {value} at https://vault.example.com/v1"
     assert {k for k, _, _ in secret_scan.find_secrets(joined)} == {"identifier", "weak_secret", "endpoint"}
-    assert secret_scan.find_secrets(f"login: carol\n\nuse {value}") == []  # another paragraph
-    assert secret_scan.find_secrets(f"login: carol {'x ' * 400}{value}") == []  # too far
+    for between in ("\n\n", " x" * 4000, "\n\n\nmore text\n\n"):  # however far apart in one section
+        assert {k for k, _, _ in secret_scan.find_secrets(f"login: carol{between} {value}")} == {"identifier", "weak_secret"}
+    for heading in ("[other]", "## Other", "-----"):
+        assert secret_scan.find_secrets(f"login: carol\n{heading}\nuse {value}") == []
+
+
+def test_credentials_in_one_config_section():
+    key_id, value = "AKIA" + "Q7" * 8, "Zk39fjA8sLq02mXw7TyB/pR4+nD6vHc1GtE5uJiO"
+    text = f"[default]\nregion = north\nkey = {key_id}\n\n; rotated in spring\n\nprivate = {value}\n\n[other]\nbuild = {value}x\n"
+    assert {(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)} == {("access", key_id), ("weak_secret", value)}
+
+
+@pytest.mark.parametrize("value, found", [
+    ("src/Main/Java2/Parser/Index/Token", False), ("getUserNameFromToken2Parser", False), ("quarterly-report-2024-final-version", False),
+    ("550e8400-e29b-41d4-a716-446655440000", False), ("zk39fja8slq02mxw7tyb4", True), ("Zk39fjA8sLq02mXw7TyB", True)])
+def test_random_values_are_told_from_names(value, found):
+    assert any(k == "weak_secret" for k, _, _ in secret_scan.find_secrets(f"login: carol, {value}")) == found
 
 
 @pytest.mark.parametrize("form", ["{}={}", "{} = {}", '{}="{}"', "{} = '{}'", "{}: {}", '"{}":"{}"'])
@@ -239,6 +254,23 @@ def test_dates_written_month_first():
         assert back.replace(names.replace(f"03/{n:02}/1984")[0]) == (f"03/{n:02}/1984", 1)
 
 
+@pytest.mark.parametrize("forms", [
+    ["123-45-6789", "123 45 6789"], ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"], ["GB29 NWBK 6016 1331 9268 19"],
+    ["3/4/1984", "03/04/1984", "1984-04-03", "1984/4/3", "3.4.1984"], ["29-02-1984", "1984/02/29", "2/29/1984", "1984-2-29"]])
+def test_other_forms_are_replaced_and_stay_linked(forms):
+    names, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", back=True)
+    new = [names.replace(f"is {f}, or")[0] for f in forms]
+    assert [back.replace(t)[0] for t in new] == [f"is {f}, or" for f in forms] and not set(new) & {f"is {f}, or" for f in forms}
+    parts = {tuple(sorted(int(p) for p in re.findall(r"\d+", t))) if "19" in forms[-1] and len(f) <= 10 else re.sub(r"\W", "", t) for f, t in zip(forms, new)}
+    assert len(parts) == 1
+
+
+def test_mail_hosts_are_replaced_alike():
+    new, n = pseudonyms.Pseudonyms(b"key").replace("a.smith@smith-family.org and b@SMITH-family.org")
+    hosts = re.findall(r"@(\S+)", new)
+    assert n == 2 and hosts[0] == hosts[1] != "smith-family.org" and hosts[0].endswith(".org")
+
+
 def test_other_numbers_are_no_phone_numbers():
     text = "in 2019-2024, 0.123 456, 123 456 789, Smith (2019) 123-145, 1,555 010, ISBN 978-0-306-40615-7, 12:30 08:15"
     assert pseudonyms.Pseudonyms(b"key").replace(text) == (text, 0)
@@ -264,6 +296,14 @@ def test_quality_network_learns_and_covers_whole_texts():
     assert model.score(good(3000)) > model.score(good(300) + bad(2700))
 
 
+def test_quality_learns_from_long_texts(spark):
+    good, bad = "the river walks over green stones. ", "STONE%%% WALKS!! over*** "
+    rows = [(i, (good if i % 2 else bad) * (900 if i % 2 else 9), i % 2) for i in range(40)]  # one class has only long texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert model.score(good * 5) > 0.6 > 0.4 > model.score(bad * 5)
+
+
 def test_quality_without_both_classes_is_constant():
     assert quality.train([], []).score("x") == 0.5
     assert quality.train(["a", None], [1, 1]).score(None) == 1.0
