@@ -164,6 +164,7 @@ def test_a_failed_audit_leads_to_exact_search():
     vectors = np.eye(30, dtype=np.float32)[np.arange(90) % 30]
     ids = np.arange(90)
     world = Lost(vectors, [np.full((90, 1), -1, np.int32)])
+    world.unlisted = ids[:0]
     assert vector_dedup._audited_beam(world, ids, vectors, ids, 0.95) is None
     assert [f.tolist() for f in vector_dedup._linked(world, vectors[:2], None, 0.95)] == [[0, 30, 60], [1, 31, 61]]
 
@@ -177,6 +178,7 @@ def test_a_large_group_does_not_hide_missed_links_of_small_ones():
     ids = np.arange(len(vectors))
     world = Narrow(vectors, [np.full((len(vectors), 1), -1, np.int32)])
     world.layers[0][:200, 0] = np.roll(ids[:200], 1)
+    world.unlisted = ids[:0]
     assert vector_dedup._audited_beam(world, ids, vectors, ids, 0.95) == 128
     assert vector_dedup._audited_beam(world, ids, vectors[:200], ids[:200], 0.95) == vector_dedup.FIRST_BEAM
     assert vector_dedup._audited_beam(world, ids, vectors[-10:], ids[-10:], 0.95) == vector_dedup.FIRST_BEAM
