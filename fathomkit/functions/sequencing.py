@@ -152,12 +152,13 @@ def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], leve
 
 
 def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
-             cfg: Sequencing | None = None, keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
+             cfg: Sequencing | None = None, keys: tuple[str, ...] = ("run_id",),
+             tie: Column | None = None) -> DataFrame:
     """Cut each run into chunks in sample order, with look-back rows.
 
     Adds ``_t`` (timestamp micros), the sort keys ``_k1``, ``_k2``, ``_k3``
-    (NULL last; ``_k3`` is a hash of the row's values and orders rows equal in
-    both keys), ``_chunk`` and ``_halo`` (True on rows copied into a later
+    (NULL last; ``_k3`` is ``tie``, or a hash of the row's values, and orders rows
+    equal in both keys), ``_chunk`` and ``_halo`` (True on rows copied into a later
     chunk). Hot buckets are looked for when this is called.
     """
     cfg = cfg or DEFAULT_SEQUENCING
@@ -166,7 +167,7 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
     keys = list(keys)
     k1, k2, bucket = _keys_and_bucket(order, cfg)
     base = (df.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
-            .withColumn("_b", bucket).withColumn("_k3", F.xxhash64(*df.columns)))
+            .withColumn("_b", bucket).withColumn("_k3", F.xxhash64(*df.columns) if tie is None else tie))
 
     counts = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     base, counts, group = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
@@ -198,9 +199,9 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
     return out.withColumn("_chunk", F.col("_tg.c")).withColumn("_halo", F.col("_tg.h")).drop("_tg")
 
 
-def chunk_window(keys: tuple[str, ...] = ("run_id",)) -> WindowSpec:
-    """Window over one chunk of a run in sample order."""
-    return Window.partitionBy(*keys, "_chunk").orderBy("_k1", "_k2", "_k3")
+def chunk_window(keys: tuple[str, ...] = ("run_id",), within: tuple[str, ...] = ()) -> WindowSpec:
+    """Window over one chunk of a run in sample order, rows equal in all keys by ``within``."""
+    return Window.partitionBy(*keys, "_chunk").orderBy("_k1", "_k2", "_k3", *within)
 
 
 def order_key() -> Column:
@@ -229,14 +230,14 @@ def drop_halo(df: DataFrame) -> DataFrame:
 
 
 def running_sum(df: DataFrame, value: Column, name: str,
-                keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
-    """Add ``name`` = running SUM(value) over each run in sample order.
+                keys: tuple[str, ...] = ("run_id",), within: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``name`` = running SUM(value) over each run in sample order, ties ordered by ``within``.
 
     ``df`` holds sequenced rows without halo rows. NULL values add nothing;
     the total is NULL until the first non-NULL value, as SQL's running SUM.
     """
     keys = list(keys)
-    upto = chunk_window(tuple(keys)).rowsBetween(Window.unboundedPreceding, 0)
+    upto = chunk_window(tuple(keys), within).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_v", value).withColumn("_local", F.sum("_v").over(upto))
     totals = local.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_tot"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

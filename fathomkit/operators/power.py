@@ -47,14 +47,18 @@ def energy_per_run_unfiltered(sensor: DataFrame, cfg: Sequencing | None = None)
     return rows.groupBy("run_id").agg((F.sum(F.col("battery_voltage_v") * F.col("battery_current_a") * F.col("_dt")) / F.lit(3600.0)).alias("energy_wh"))
 
 
-def energy_cumulative(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
-    """Power and running energy per battery sample (all but each run's first)."""
+def battery_intervals(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
+    """Battery samples but each run's first, with ``power_w`` and ``delta_seconds`` since the one before."""
     s = sequence(battery_rows(sensor), lookback=1, cfg=cfg)
-    rows = (drop_halo(s.withColumn("delta_seconds", delta_seconds(chunk_window()))
+    return (drop_halo(s.withColumn("delta_seconds", delta_seconds(chunk_window()))
                       .withColumn("_prev", has_previous()))
             .where(F.col("_prev"))
             .withColumn("power_w", F.col("battery_voltage_v") * F.col("battery_current_a")))
-    rows = running_sum(rows, F.col("power_w") * F.col("delta_seconds"), "_energy_ws")
+
+
+def energy_cumulative(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
+    """Power and running energy per battery sample (all but each run's first)."""
+    rows = running_sum(battery_intervals(sensor, cfg), F.col("power_w") * F.col("delta_seconds"), "_energy_ws")
     return rows.select("run_id", "timestamp_utc", "seq", "power_w", "delta_seconds",
                        (F.col("_energy_ws") / F.lit(3600.0)).alias("cumulative_energy_wh"))
 

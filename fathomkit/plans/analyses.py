@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fathomkit.operators import depth, expected_power, humidity, motion, power, quality, reports
+from fathomkit.operators import alignment, depth, dives, expected_power, humidity, incidents, motion, power, quality, reports
 from fathomkit.plans.tables import sensor_table
 
 # Run shown by the run-filtered dashboard jobs when no run is chosen: the
@@ -44,6 +44,10 @@ def motion_anomaly_counts(spark, data_dir): return motion.motion_anomaly_counts(
 def motion_zscore_summary(spark, data_dir): return motion.motion_zscore_summary(_s(spark, data_dir))
 def motion_zscore_summary_exact(spark, data_dir): return motion.motion_zscore_summary_exact(_s(spark, data_dir))
 
+def aligned_samples(spark, data_dir): return alignment.aligned_samples(_s(spark, data_dir))
+def dive_log(spark, data_dir): return dives.dive_log(_s(spark, data_dir))
+def incident_report(spark, data_dir): return incidents.incident_report(_s(spark, data_dir))
+
 
 def _slice(spark, data_dir):
     return humidity.humidity_clean_slice(_s(spark, data_dir))
