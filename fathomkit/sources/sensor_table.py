@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
@@ -48,25 +48,32 @@ def load_sensor_data(spark: SparkSession, path: str, view: str = VIEW_NAME) -> D
     return df
 
 
+def run_folder() -> Column:
+    """Folder name of a run. The prefix keeps an empty run id apart from a missing one."""
+    return F.concat(F.lit("r-"), F.col("run_id"))
+
+
 def write_partitioned(df: DataFrame, out: str, by: str = "run_id", mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``by``.
+    """Write Parquet partitioned by ``by``; runs lie in folders ``run=r-<run_id>`` and keep the id in their files.
 
     The rebalance hint clusters rows by the partition column so each task
     writes few folders, while adaptive execution splits an oversized
     partition (a very long run) over several tasks and merges small ones.
     """
+    if by == "run_id":
+        df, by = df.withColumn("run", run_folder()), "run"
     df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(out)
 
 
 def write_sensor_data(df: DataFrame, out: str, mode: str = "overwrite") -> None:
-    """Write sensor rows as Parquet partitioned by run_id."""
+    """Write sensor rows as Parquet partitioned by run."""
     write_partitioned(df, out, "run_id", mode)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned dataset back with its declared schema and column order.
 
-    The schema keeps partition values typed as written (a run id that looks
+    The schema keeps partition values typed as written (a group name that looks
     numeric stays a string).
     """
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fathomkit.schema import CANONICAL_SCHEMA, conform
 from fathomkit.session import new_work_dir
-from fathomkit.sources.sensor_table import read_partitioned
-from fathomkit.streaming.files import read_parquet_stream
+from fathomkit.sources.sensor_table import read_partitioned, run_folder
+from fathomkit.streaming.files import read_telemetry_stream
 
 
 def start_sensor_append(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True):
-    """Start the append stream: conformed rows, Parquet partitioned by run_id.
+    """Start the append stream: conformed rows, Parquet partitioned by run.
 
     The file sink with a checkpoint commits each micro-batch exactly once, so a
     stopped query restarts from its last commit without losing or repeating rows.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    rows = conform(read_parquet_stream(spark, source, max_files))
+    rows = conform(read_telemetry_stream(spark, source, max_files)).withColumn("run", run_folder())
     writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("run_id"))
+              .option("checkpointLocation", checkpoint).partitionBy("run"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(out)
 

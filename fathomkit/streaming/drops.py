@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from fathomkit.schema import INGEST_SCHEMA
 from fathomkit.session import checkpoint_root, new_work_dir
 from fathomkit.sources import csv_drops
+from fathomkit.sources.sensor_table import run_folder
 from fathomkit.streaming.files import path_exists, read_parquet_stream
 
 STORED_SCHEMA = T.StructType(INGEST_SCHEMA.fields + [T.StructField("modified_utc", T.TimestampType()),
@@ -80,8 +81,8 @@ class DropIngest:
                 .join(replaced.select("path", "modified_utc"), on=["path", "modified_utc"], how="left_anti")
                 .join(accepted, on=["path", "modified_utc", "_vh"], how="left_anti"))
         merged = kept.unionByName(parsed).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.out))
+        (merged.withColumn("run", run_folder()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run").parquet(self.out))
 
         runs = parsed.groupBy("path", "modified_utc", "_vh").agg(F.collect_set("run_id").alias("runs"))
         versions = (vh.join(runs, on=["path", "modified_utc", "_vh"], how="left")

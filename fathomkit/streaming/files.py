@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from fathomkit.schema import MIXED_FILES_SCHEMA
 from fathomkit.sources.sensor_table import stored_schema
 
 
@@ -27,9 +29,28 @@ def stream_source(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files arriving under ``path``; schema from the files present."""
-    reader = spark.readStream.schema(stored_schema(spark, path))
+def read_telemetry_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream telemetry files of any writer, as stored; ``conform`` turns them into sensor rows.
+
+    Files that come later may have other types of counters and timestamps than those
+    present at the start. Only where these hold timestamps of the old 96-bit form,
+    which can't be read as numbers, later ones must have timestamps too.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    files = sorted(spark.read.parquet(path).inputFiles())
+    try:
+        for file in {files[0], files[-1]}:
+            spark.read.schema(MIXED_FILES_SCHEMA).parquet(file).select("timestamp_utc", "seq").head(1)
+    except Exception as error:  # raised by the reading job, so without a class of its own
+        if "PARQUET_COLUMN_DATA_TYPE_MISMATCH" not in str(error):
+            raise
+        return read_parquet_stream(spark, path, max_files)
+    return read_parquet_stream(spark, path, max_files, MIXED_FILES_SCHEMA)
+
+
+def read_parquet_stream(spark: SparkSession, path: str, max_files: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """Stream the Parquet files arriving under ``path``; schema from the files present if none is given."""
+    reader = spark.readStream.schema(schema or stored_schema(spark, path))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_source(spark, path))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from fathomkit.operators import depth, humidity, motion, power
 from fathomkit.session import checkpoint_root, new_work_dir
-from fathomkit.streaming.files import read_parquet_stream
+from fathomkit.streaming.files import read_telemetry_stream
 from fathomkit.streaming.run_store import RunStore, read_table, upsert_by_run
 
 METRICS_SCHEMA = T.StructType([
@@ -87,7 +87,7 @@ class _Alerts(_Job):
 
 
 def _start(spark, job: _Job, source: str, max_files, available_now):
-    writer = (read_parquet_stream(spark, source, max_files).writeStream
+    writer = (read_telemetry_stream(spark, source, max_files).writeStream
               .option("checkpointLocation", f"{job.work}/checkpoint").foreachBatch(job.process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

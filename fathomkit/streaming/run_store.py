@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathomkit.schema import CANONICAL_SCHEMA, conform
+from fathomkit.sources.sensor_table import run_folder
 from fathomkit.streaming.files import path_exists
 
 STORE_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + [
@@ -33,7 +34,7 @@ class RunStore:
         """Append a batch's rows; returns (attempt id, touched run ids)."""
         attempt = uuid.uuid4().hex
         rows = conform(batch).withColumn("_batch", F.lit(batch_id).cast("long")).withColumn("_attempt", F.lit(attempt))
-        rows.hint("rebalance", "run_id").write.mode("append").partitionBy("run_id").parquet(self.rows_path)
+        rows.withColumn("run", run_folder()).hint("rebalance", "run").write.mode("append").partitionBy("run").parquet(self.rows_path)
         touched = (self.spark.read.schema(STORE_SCHEMA).parquet(self.rows_path)
                    .where((F.col("_batch") == batch_id) & (F.col("_attempt") == attempt))
                    .select("run_id").distinct())
@@ -46,7 +47,9 @@ class RunStore:
 
     def rows_of(self, runs: DataFrame, batch_id: int, attempt: str) -> DataFrame:
         """Valid canonical rows of the given runs (committed or this attempt)."""
-        rows = self.spark.read.schema(STORE_SCHEMA).parquet(self.rows_path).join(runs, on="run_id", how="left_semi")
+        # Joined by folder, so that only the folders of these runs are read.
+        folders = runs.select(run_folder().alias("run"))
+        rows = self.spark.read.schema(T.StructType([*STORE_SCHEMA, T.StructField("run", T.StringType())])).parquet(self.rows_path).join(folders, on="run", how="left_semi")
         valid = (self._commits().where(F.col("batch_id") < batch_id)
                  .select(F.col("batch_id").alias("_batch"), F.col("attempt").alias("_attempt"))
                  .union(self.spark.createDataFrame([(batch_id, attempt)], "_batch long, _attempt string")))
