@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fathomkit.functions.as_of import join_as_of
 from fathomkit.functions.sequencing import Sequencing, delta_seconds, drop_halo, running_sum, sequence
 from fathomkit.operators import humidity, motion, power
+from fathomkit.session import computed_once
 
 KINDS = ["voltage_sags", "motion_anomalies", "humidity_breaches"]
 
@@ -29,7 +30,8 @@ def incident_report(sensor: DataFrame, gap_seconds: float = 30.0, cfg: Sequencin
     ``depth_m`` is the last depth known when the incident began, the greatest if
     several readings share that time.
     """
-    s = sequence(timed_events(sensor, cfg), lookback=1, cfg=cfg)
+    # Events and incidents are few, but their plans are long and read several times each.
+    s = sequence(computed_once(timed_events(sensor, cfg)), lookback=1, cfg=cfg)
     apart = F.coalesce(delta_seconds() > F.lit(float(gap_seconds)), F.lit(True))
     s = running_sum(drop_halo(s.withColumn("_new", apart.cast("long"))), F.col("_new"), "_incident")
     incidents = s.groupBy("run_id", "_incident").agg(
@@ -37,5 +39,5 @@ def incident_report(sensor: DataFrame, gap_seconds: float = 30.0, cfg: Sequencin
         *[F.count_if(F.col("seq") == k).alias(kind) for k, kind in enumerate(KINDS)])
     depths = (sensor.where(F.col("depth_m").isNotNull() & F.col("timestamp_utc").isNotNull())
               .groupBy("run_id", "timestamp_utc").agg(F.max("depth_m").alias("depth_m")))
-    return join_as_of(incidents, depths, cfg=cfg).select(
+    return join_as_of(computed_once(incidents), depths, cfg=cfg).select(
         "run_id", F.col("timestamp_utc").alias("started_at"), "ended_at", *KINDS, "depth_m")
