@@ -1,9 +1,10 @@
 """Register the sensor table and the dashboard analyses as SQL temp views.
 
 After ``register_views(spark, sensor)`` a dashboard can run plain SQL, for
-example ``SELECT * FROM energy_per_run ORDER BY run_id``. Views are lazy:
-every query recomputes from the sensor table, and filters on run_id reach
-the Parquet scan.
+example ``SELECT * FROM energy_per_run ORDER BY run_id``. Queries recompute from
+the files that the sensor table had when the views were registered, and filters
+on run_id reach the Parquet scan. Views that outlive the session and show rows
+appended later are in ``stored_views``.
 """
 
 from __future__ import annotations
