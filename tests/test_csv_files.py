@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from fathomkit.operators import reports, split
 from fathomkit.plans.tables import drops_table, sensor_table
@@ -36,6 +37,46 @@ def test_csv_folder_matches_drop_table_parsing(spark):
     assert_frames_match(got, want)
 
 
+def _quoted_file(rows):
+    """A made-up file whose source names hold commas, quotes and line breaks, and the names."""
+    names = [("logger", "a,b", 'say ""hi""', "two\nlines", "three\r\n\n,lines", "")[i % 6] for i in range(rows)]
+    lines = [f'2026-03-01T00:00:00.000Z,{i},run-{i % 3},{i / 4},"{name}"' for i, name in enumerate(names)]
+    lines.insert(5, "timestamp_utc,seq,run_id,depth_m,source")
+    lines.insert(3, "")
+    return "timestamp_utc,seq,run_id,depth_m,source\n" + "\n".join(lines), [n.replace('""', '"') or None for n in names]
+
+
+def test_one_file_is_parsed_by_many_tasks(spark):
+    text, names = _quoted_file(400)
+    folder = tempfile.mkdtemp(prefix="fathomkit-csv-")
+    for name, content in {"quoted.csv": text, "open.csv": 'seq,source\n1,5" pipe\n2,b\n', "empty.csv": "", "header.csv": "seq,run_id"}.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(content)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert spark.read.text(f"{folder}/quoted.csv").rdd.getNumPartitions() > 10
+        rows = csv_to_sensor_rows(spark, folder).toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    quoted = rows[rows.path.str.endswith("/quoted.csv")].sort_values("seq")
+    assert list(quoted.seq) == list(range(400))
+    assert [s or None for s in quoted.source] == names
+    assert list(quoted.depth_m) == [i / 4 for i in range(400)]
+    assert sorted(rows[rows.path.str.endswith("/open.csv")].source) == ['5" pipe', "b"]
+    assert len(rows) == 402
+    whole = csv_drops.csv_drop_rows(read_csv_files(spark, folder)).toPandas()
+    assert_frames_match(rows, whole)
+
+
+def test_line_numbers_count_physical_lines(spark):
+    text = 'timestamp_utc,seq,source\nNaT,1,"a\nb\n"\nNaT,2,c\n\nNaT,3,"d"\n'
+    drops = spark.createDataFrame([("f.csv", None, text)], "path string, modified_utc timestamp, content string")
+    drops = drops.withColumn("modified_utc", F.lit("2026-01-01").cast("timestamp"))
+    assert {r.seq: r.line_number for r in csv_drops.csv_bad_timestamps(drops).collect()} == {1: 2, 2: 5, 3: 7}
+    assert csv_drops.csv_schema_report(drops).first().data_lines == 3
+
+
 def test_csv_folder_stream(spark):
     folder, _ = _write_current_files(spark, "odd")
     work = tempfile.mkdtemp(prefix="fathomkit-work-")
