@@ -30,16 +30,18 @@ def time_reversals(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFram
 def sequence_quality(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
     """Per run: samples, distinct and missing counters, repeats, NULL clocks, reversals.
 
-    Counter statistics come from a (run, seq) pre-aggregation, so repeated
-    counters collapse map-side before the per-run totals.
+    Counters are marked in bitmaps, one for each block of 32,768, so a block is
+    shuffled as 4 KB however many rows it has.
     """
-    per_seq = sensor.groupBy("run_id", "seq").agg(
+    blocks = sensor.groupBy("run_id", F.bitmap_bucket_number("seq").alias("_block")).agg(
         F.count(F.lit(1)).alias("_rows"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("seq"))).alias("_distinct"),
+        F.min("seq").alias("_first"), F.max("seq").alias("_last"),
         F.count_if(F.col("timestamp_utc").isNull()).alias("_null_ts"))
-    counters = per_seq.groupBy("run_id").agg(
+    counters = blocks.groupBy("run_id").agg(
         F.sum("_rows").alias("samples"),
-        F.count("seq").alias("distinct_seq"),
-        F.min("seq").alias("_min"), F.max("seq").alias("_max"),
+        F.sum("_distinct").alias("distinct_seq"),
+        F.min("_first").alias("_min"), F.max("_last").alias("_max"),
         F.sum("_null_ts").alias("null_timestamps"))
     reversals = (_reversal_rows(sensor, cfg).where(F.col("_t") < F.col("_pt"))
                  .groupBy("run_id").agg(F.count(F.lit(1)).alias("time_reversals")))

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fathomkit.operators import curation, humidity, split
+from fathomkit.operators import curation, humidity, reconciliation, split
 from fathomkit.plans.tables import drops_table, groups_table, sensor_table
 from fathomkit.schema import CANONICAL_SCHEMA, INGEST_SCHEMA, SIGNAL_COLUMNS
 from fathomkit.session import new_work_dir
-from fathomkit.sources import csv_drops, signal_groups
+from fathomkit.sources import csv_drops, new_signals, signal_groups
 from fathomkit.sources.sensor_table import VIEW_NAME, read_partitioned, write_partitioned
 
 BUILD_SCHEMA = T.StructType(CANONICAL_SCHEMA.fields + [T.StructField("origin", T.StringType())])
@@ -91,6 +91,26 @@ def sensor_data_curated(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_partitioned(spark, f"{out}/samples", curated.schema)
 
 
+def table_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the telemetry table with the CSV exports, run by run.
+
+    Export rows of samples that never reached the table go to ``missing_samples``.
+    """
+    out = _out(spark, "table_reconciliation", out_dir)
+    exports = csv_drop_ingest(spark, data_dir, f"{out}/exports")
+    samples = reconciliation.compare_samples(sensor_table(spark, data_dir), exports)
+    write_partitioned(reconciliation.missing_rows(samples, exports), f"{out}/missing_samples")
+    return reconciliation.reconcile_runs(samples)
+
+
+def new_signal_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the readings of unknown sensors, one folder per signal; their files keep the exact name."""
+    out = _out(spark, "new_signals", out_dir)
+    rows = new_signals.new_signal_rows(drops_table(spark, data_dir))
+    write_partitioned(rows.withColumn("slice", F.col("signal")), out, by="slice")
+    return read_partitioned(spark, out, rows.schema)
+
+
 def csv_ingest_validation(spark, data_dir): return csv_drops.csv_ingest_validation(drops_table(spark, data_dir))
 def drop_file_versions(spark, data_dir): return csv_drops.drop_file_versions(drops_table(spark, data_dir))
 def csv_schema_report(spark, data_dir): return csv_drops.csv_schema_report(drops_table(spark, data_dir))
