@@ -6,8 +6,8 @@ A shard folder holds two Parquet tables:
 * ``blocks``: rows of a few hundred kilobytes. A block keeps consecutive
   documents in id order. Each document is a zstandard frame of its own, made
   with the shared dictionary, and ``offsets`` says where each frame begins in
-  ``payload``. One document is read by fetching its block's row and unpacking a
-  single frame.
+  ``payload``. ``read_document`` fetches the block's row by its range of ids and
+  unpacks a single frame.
 
 Spark's own writer commits the files, so a task that is lost and repeated
 leaves no half-written or doubled blocks.
@@ -36,7 +36,8 @@ BLOCK_BYTES = 256 << 10
 BLOCK_DOCUMENTS = 1024
 
 BLOCKS = pa.schema([("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()),
-                    ("dictionary_sha256", pa.string()), ("doc_ids", pa.list_(pa.int64())),
+                    ("dictionary_sha256", pa.string()), ("first_doc_id", pa.int64()), ("last_doc_id", pa.int64()),
+                    ("doc_ids", pa.list_(pa.int64())),
                     ("token_counts", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())),
                     ("payload", pa.binary())])
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
@@ -87,6 +88,10 @@ def _to_blocks(tokenizer_path: str, end_id: int, dictionary: bytes, sha: str,
     packer = zstandard.ZstdCompressor(level=3, dict_data=shared)
     shard = TaskContext.get().partitionId()
 
+    def block(first: int, ids: list, counts: list[int], offsets: list[int], payload: list[bytes]) -> tuple:
+        named = [i for i in ids if i is not None] or [None]
+        return shard, first, sum(counts), sha, named[0], named[-1], ids, counts, offsets, b"".join(payload)
+
     def blocks() -> Iterator[tuple]:
         first, ids, counts, offsets, payload = 0, [], [], [0], []
         for doc_id, text in read_rows(batches):
@@ -96,10 +101,10 @@ def _to_blocks(tokenizer_path: str, end_id: int, dictionary: bytes, sha: str,
             counts.append(len(tokens) // ID_BYTES)
             offsets.append(offsets[-1] + len(payload[-1]))
             if offsets[-1] >= BLOCK_BYTES or len(ids) >= BLOCK_DOCUMENTS:
-                yield shard, first, sum(counts), sha, ids, counts, offsets, b"".join(payload)
+                yield block(first, ids, counts, offsets, payload)
                 first, ids, counts, offsets, payload = first + sum(counts), [], [], [0], []
         if ids:
-            yield shard, first, sum(counts), sha, ids, counts, offsets, b"".join(payload)
+            yield block(first, ids, counts, offsets, payload)
 
     yield from write_batches(blocks(), BLOCKS, batch_rows=64)
 
@@ -122,14 +127,39 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.mapInArrow(partial(_from_blocks, bytes(content), sha), from_arrow_schema(DOCUMENTS))
 
 
+def read_document(spark: SparkSession, folder: str, doc_id: int) -> list[bytes]:
+    """The token ids of one document, or of each that has this id; none if there is no such document.
+
+    Blocks lie in order of their ids, so Parquet's statistics leave the few that may hold it.
+    """
+    sha, content = spark.read.parquet(f"{folder}/dictionary").first()
+    blocks = (spark.read.schema(from_arrow_schema(BLOCKS)).parquet(f"{folder}/blocks")
+              .where((F.col("first_doc_id") <= doc_id) & (F.col("last_doc_id") >= doc_id)).orderBy("shard", "first_token"))
+    unpacker = _unpacker(bytes(content))
+    found = []
+    for block in blocks.select("dictionary_sha256", "doc_ids", "offsets", "payload").toLocalIterator():
+        _check_dictionary(block["dictionary_sha256"], sha)
+        for i, a, b in zip(block["doc_ids"], block["offsets"], block["offsets"][1:]):
+            if i == doc_id:
+                found.append(unpacker.decompress(block["payload"][a:b]))
+    return found
+
+
+def _unpacker(dictionary: bytes) -> zstandard.ZstdDecompressor:
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+
+
+def _check_dictionary(made_with: str, sha: str) -> None:
+    if made_with != sha:
+        raise ValueError(f"block was made with dictionary {made_with}, the folder holds {sha}")
+
+
 def _from_blocks(dictionary: bytes, sha: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    unpacker = zstandard.ZstdDecompressor(dict_data=shared)
+    unpacker = _unpacker(dictionary)
 
     def documents() -> Iterator[tuple]:
         for start, made_with, doc_ids, counts, offsets, payload in read_rows(batches):
-            if made_with != sha:
-                raise ValueError(f"block was made with dictionary {made_with}, the folder holds {sha}")
+            _check_dictionary(made_with, sha)
             view = memoryview(payload)
             for doc_id, n, a, b in zip(doc_ids, counts, offsets, offsets[1:]):
                 yield doc_id, start, n, unpacker.decompress(view[a:b])

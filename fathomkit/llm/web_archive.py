@@ -2,14 +2,16 @@
 
 Pages are written in the order of their address with the host reversed
 (``com,example,blog)/path``), one compressed member per record, so an archive
-holds neighbouring addresses. The capture index has two levels: blocks of
-compressed lines (address, page, place in the archive) and a directory with one
-row per block. A look-up searches the directory for the block, the block for the
-address, and then reads only the bytes of that record.
-
-Archive files are written by the tasks themselves, under names no other attempt
-uses. The directory is a table that Spark commits, and only files it names
-belong to the archive: what a lost task left behind is never read.
+holds neighbouring addresses. Beside each archive lies its capture index, which has
+two levels: blocks of compressed lines (address, place in the archive), and at the
+end a sparse directory with the first address and the place of each block. A
+look-up searches the directory for the block and the block for the address, both by
+halving, and then reads only the bytes of that record.
+
+Both files are written by the tasks themselves, under names no other attempt uses.
+A table with one row per archive says where its directory lies. Spark commits that
+table, and only files it names belong to the archive: what a lost task left behind is
+never read.
 """
 
 from __future__ import annotations
@@ -34,10 +36,14 @@ from fathomkit.llm.storage import saved
 REVISIT_BYTES = 100  # shorter payloads are always stored whole
 BLOCK_CAPTURES = 1000
 BLOCK_BYTES = 8 << 20  # of archive that the captures of one block cover, so one read fetches them
+ARCHIVE_BYTES = 1 << 30  # a task begins another archive beyond this
+INDEX = ".index"  # added to the name of an archive
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-DIRECTORY = pa.schema([("first_key", pa.string()), ("last_key", pa.string()), ("file", pa.string()),
-                       ("start", pa.int64()), ("length", pa.int64()), ("captures", pa.binary())])
+ARCHIVES = pa.schema([("first_key", pa.string()), ("last_key", pa.string()), ("file", pa.string()),
+                      ("directory_start", pa.int64()), ("directory_length", pa.int64())])
+BLOCKS = pa.schema([("file", pa.string()), ("start", pa.int64()), ("length", pa.int64()),
+                    ("index_start", pa.int64()), ("index_length", pa.int64())])
 RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                      ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                      ("payload", pa.binary())])
@@ -51,8 +57,9 @@ def address_key(url: str | Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), path)
 
 
-def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write every page as a record below ``folder`` and commit the directory.
+def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
+                  block_captures: int = BLOCK_CAPTURES, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write every page as a record below ``folder`` and commit the table of archives.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     A null html is an empty payload. Of equal payloads of ``REVISIT_BYTES`` or
@@ -71,39 +78,73 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = linked.select(address_key("url").alias("key"), "page_id", "url", "html", "digest", refers.alias("refers_to")) \
         .repartitionByRange(tasks, "key", "page_id").sortWithinPartitions("key", "page_id")
-    blocks = ordered.mapInArrow(partial(_write_records, f"{folder}/archives", date), from_arrow_schema(DIRECTORY))
-    blocks.write.parquet(f"{folder}/directory")
-
-
-def _write_records(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def blocks() -> Iterator[tuple]:
-        out, name, at, start, lines = None, f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, 0, []
+    write = partial(_write_records, f"{folder}/archives", date, block_captures, archive_bytes)
+    ordered.mapInArrow(write, from_arrow_schema(ARCHIVES)).write.parquet(f"{folder}/directory")
+
+
+class _Archive:
+    """An archive file and its capture index, written side by side."""
+
+    def __init__(self, folder: str, block_captures: int):
+        system, path = fs.FileSystem.from_uri(folder)
+        system.create_dir(path, recursive=True)
+        name = f"{uuid.uuid4().hex}.warc.gz"
+        self.file, self.block_captures = f"{folder}/{name}", block_captures
+        self.records = system.open_output_stream(f"{path}/{name}", compression=None)
+        self.index = system.open_output_stream(f"{path}/{name}{INDEX}", compression=None)
+        self.size = self.block_start = self.index_size = 0
+        self.captures: list[tuple] = []
+        self.directory: list[tuple] = []
+        self.last_key = ""
+
+    def add(self, key: str, record: bytes) -> None:
+        self.records.write(record)
+        self.captures.append((key, self.size - self.block_start, len(record)))
+        self.size, self.last_key = self.size + len(record), key
+        if len(self.captures) >= self.block_captures or self.size - self.block_start >= BLOCK_BYTES:
+            self._end_block()
+
+    def _end_block(self) -> None:
+        block = _pack(self.captures)
+        self.index.write(block)
+        self.directory.append((self.captures[0][0], self.block_start, self.size - self.block_start, self.index_size, len(block)))
+        self.index_size, self.block_start, self.captures = self.index_size + len(block), self.size, []
+
+    def close(self) -> tuple:
+        """The archive's row of ``ARCHIVES``, once both files are complete."""
+        if self.captures:
+            self._end_block()
+        directory = _pack(self.directory)
+        self.index.write(directory)
+        self.index.close()
+        self.records.close()
+        return self.directory[0][0], self.last_key, self.file, self.index_size, len(directory)
+
+
+def _write_records(folder: str, date: str, block_captures: int, archive_bytes: int,
+                   batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives() -> Iterator[tuple]:
+        archive = None
         for key, page_id, url, html, digest, refers_to in read_rows(batches):
-            if out is None:
-                system, path = fs.FileSystem.from_uri(folder)
-                system.create_dir(path, recursive=True)
-                out = system.open_output_stream(f"{path}/{name.rpartition('/')[2]}", compression=None)
-            data = gzip.compress(_record(page_id, url, html.encode(), digest, refers_to, date), 4, mtime=0)
-            out.write(data)
-            lines.append((key, at - start, len(data)))
-            at += len(data)
-            if len(lines) >= BLOCK_CAPTURES or at - start >= BLOCK_BYTES:
-                yield lines[0][0], lines[-1][0], name, start, at - start, _pack(lines)
-                start, lines = at, []
-        if lines:
-            yield lines[0][0], lines[-1][0], name, start, at - start, _pack(lines)
-        if out is not None:
-            out.close()
+            archive = archive or _Archive(folder, block_captures)
+            archive.add(key, gzip.compress(_record(page_id, url, html.encode(), digest, refers_to, date), 4, mtime=0))
+            if archive.size >= archive_bytes:
+                yield archive.close()
+                archive = None
+        if archive:
+            yield archive.close()
 
-    yield from write_batches(list(blocks()), DIRECTORY)  # rows go out once the file is complete
+    yield from write_batches(archives(), ARCHIVES)
 
 
-def _pack(lines: list[tuple[str, int, int]]) -> bytes:
-    return zlib.compress("\n".join(f"{key} {at} {size}" for key, at, size in lines).encode())
+def _pack(lines: list[tuple]) -> bytes:
+    """Lines of a key, which holds no spaces, and numbers."""
+    return zlib.compress("\n".join(" ".join(map(str, line)) for line in lines).encode())
 
 
-def _unpack(captures: bytes) -> list[tuple[str, int, int]]:
-    return [(k, int(at), int(size)) for k, at, size in (x.rsplit(" ", 2) for x in zlib.decompress(captures).decode().split("\n"))]
+def _unpack(data: bytes) -> list[tuple]:
+    lines = (line.split(" ") for line in zlib.decompress(data).decode().split("\n"))
+    return [(key, *map(int, numbers)) for key, *numbers in lines]
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -143,11 +184,18 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     Revisits have no ``payload``; their digest and size are those of the page
     they refer to.
     """
-    return _directory(spark, folder).mapInArrow(_read_blocks, from_arrow_schema(RECORDS))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _archives(spark, folder).mapInArrow(_list_blocks, from_arrow_schema(BLOCKS))
+    return blocks.repartition(tasks, "file", "start").mapInArrow(_read_blocks, from_arrow_schema(RECORDS))
+
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(ARCHIVES)).parquet(f"{folder}/directory")
 
 
-def _directory(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(from_arrow_schema(DIRECTORY)).parquet(f"{folder}/directory")
+def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from write_batches(((file, *places) for _, _, file, at, size in read_rows(batches)
+                              for _, *places in _unpack(_read_range(file + INDEX, at, size))), BLOCKS)
 
 
 def _read_range(file: str, start: int, length: int) -> bytes:
@@ -158,9 +206,9 @@ def _read_range(file: str, start: int, length: int) -> bytes:
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[tuple]:
-        for _, _, file, start, length, captures in read_rows(batches):
+        for file, start, length, index_start, index_length in read_rows(batches):
             data = _read_range(file, start, length)
-            for _, at, size in _unpack(captures):
+            for _, at, size in _unpack(_read_range(file + INDEX, index_start, index_length)):
                 yield parse_record(gzip.decompress(data[at : at + size]))
 
     yield from write_batches(records(), RECORDS)
@@ -169,17 +217,22 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def look_up(spark: SparkSession, folder: str, url: str) -> list[tuple]:
     """The records of one address, as rows of ``RECORDS``, reading only their bytes.
 
-    The directory is sorted within its files, so Parquet's statistics narrow the
-    search to the blocks that may hold the address.
+    Archives hold ranges of addresses, so the table's statistics leave the few that
+    may hold this one.
     """
     key = spark.range(1).select(address_key(F.lit(url))).first()[0]
-    blocks = _directory(spark, folder).where((F.col("first_key") <= key) & (F.col("last_key") >= key)).orderBy("file", "start")
+    archives = _archives(spark, folder).where((F.col("first_key") <= key) & (F.col("last_key") >= key)).orderBy("file")
     found = []
-    for block in blocks.toLocalIterator():
-        captures = _unpack(bytes(block["captures"]))
-        k = bisect_left(captures, (key,))
-        while k < len(captures) and captures[k][0] == key:
-            _, at, size = captures[k]
-            found.append(parse_record(gzip.decompress(_read_range(block["file"], block["start"] + at, size))))
-            k += 1
+    for _, _, file, at, size in archives.toLocalIterator():
+        directory = _unpack(_read_range(file + INDEX, at, size))
+        b = max(0, bisect_left(directory, (key,)) - 1)  # the block before the first that begins with the address may end with it
+        while b < len(directory) and directory[b][0] <= key:
+            _, start, _, index_start, index_length = directory[b]
+            captures = _unpack(_read_range(file + INDEX, index_start, index_length))
+            k = bisect_left(captures, (key,))
+            while k < len(captures) and captures[k][0] == key:
+                _, at, size = captures[k]
+                found.append(parse_record(gzip.decompress(_read_range(file, start + at, size))))
+                k += 1
+            b += 1
     return found

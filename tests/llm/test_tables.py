@@ -62,6 +62,8 @@ def test_token_shards_round_trip(spark, docs, monkeypatch):
     assert [bytes(r["ids"]) for r in rows] == [ids(t) + b"\1\0\0\0" for _, t in want]
     sizes = [r["n_tokens"] for r in rows]
     assert [r["start"] for r in rows] == [sum(sizes[:k]) for k in range(len(sizes))]
+    for doc_id in (5, 3, 1, 7, 4):
+        assert token_shards.read_document(spark, folder, doc_id) == [ids(t) + b"\1\0\0\0" for d, t in want if d == doc_id]
     empty = new_work_dir(spark, "shards")
     token_shards.write_token_shards(docs.limit(0), empty, TOKENIZER, end_id=1)
     assert token_shards.read_token_shards(spark, empty).count() == 0
@@ -98,15 +100,15 @@ def test_packed_sequences_have_no_gaps(spark, docs, monkeypatch):
     assert packing.pack_pieces(pieces.limit(0), 64).count() == 0
 
 
-def test_archive_round_trip_and_look_up(spark, monkeypatch):
-    monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", 2)
+@pytest.mark.parametrize("archive_bytes", [1, 1 << 30])
+def test_archive_round_trip_and_look_up(spark, archive_bytes):
     long, short = "<p>" + "é" * 60 + "</p>", "<p>short</p>"
     pages = [(4, "http://www.example.com/a?x=1", long, 0), (2, "https://user@WWW.example.com:8080/a?x=1#top", long, 0),
              (9, "http://other.example.org/", long, 1), (3, "http://a.example.net", short, 1), (5, None, short, 1),
              (6, "bad url\r\nX: y", None, 2), (7, "http://b.example.net/", "", 2), (None, "http://b.example.net/", long, 2)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string, digest int")
     folder = new_work_dir(spark, "archive")
-    web_archive.write_archive(frame, folder)
+    web_archive.write_archive(frame, folder, block_captures=2, archive_bytes=archive_bytes)
     got = {r["page_id"]: r for r in web_archive.read_archive(spark, folder).collect()}
     assert len(got) == len(pages)
     for page_id, _, html, _ in pages:
@@ -116,12 +118,24 @@ def test_archive_round_trip_and_look_up(spark, monkeypatch):
         assert r["record_type"] == ("revisit" if page_id in (4, 9) else "response")
         assert r["payload"] is None if page_id in (4, 9) else bytes(r["payload"]) == (html or "").encode()
     assert {r[0] for r in web_archive.look_up(spark, folder, "http://www.example.com/a?x=1")} == {2, 4}
+    assert {r[0] for r in web_archive.look_up(spark, folder, "http://b.example.net")} == set()
+    assert {r[0] for r in web_archive.look_up(spark, folder, "http://b.example.net/")} == {7, None}
     assert web_archive.look_up(spark, folder, "http://nowhere.example.com/") == []
     empty = new_work_dir(spark, "archive")
     web_archive.write_archive(frame.limit(0), empty)
     assert web_archive.read_archive(spark, empty).count() == 0
 
 
+def test_look_up_finds_an_address_that_fills_blocks(spark):
+    addresses = [f"http://site{i % 7}.example.com/{i % 3}" for i in range(150)] + ["http://site3.example.com/1"] * 40
+    frame = spark.createDataFrame([(i, a, "x") for i, a in enumerate(addresses)], "page_id long, url string, html string").coalesce(1)
+    folder = new_work_dir(spark, "archive")
+    web_archive.write_archive(frame, folder, block_captures=5, archive_bytes=20_000)
+    for address in set(addresses):
+        want = [i for i, a in enumerate(addresses) if a == address]
+        assert sorted(r[0] for r in web_archive.look_up(spark, folder, address)) == want
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 26, 64 * 40 * 8])
 def test_vector_links_equal_brute_force(spark, monkeypatch, shard_bytes):
     monkeypatch.setattr(vector_dedup, "SHARD_BYTES", shard_bytes)
