@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    p, fs = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream source path: a folder as is; a single file as a glob that
     matches exactly that file (file sources watch folders or globs)."""

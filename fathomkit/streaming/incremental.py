@@ -1,10 +1,9 @@
 """Per-run metrics and event alerts kept up to date as telemetry arrives.
 
-Each micro-batch appends its rows to the run store, recomputes only the
-runs it touched from all their rows received so far, and replaces those
-runs' rows in the output table. Recomputing whole runs (rather than adding
-to running totals) keeps order-dependent results exact when samples arrive
-late or out of order, and makes a replayed batch harmless.
+Each micro-batch recomputes the days it touches, from all their samples received
+so far and the few earlier ones these look back on (see ``block_store``). Order-
+dependent results stay exact when samples arrive late or out of order, a replayed
+batch is harmless, and a long history doesn't slow later batches down.
 """
 
 from __future__ import annotations
@@ -15,17 +14,18 @@ from pyspark.sql import types as T
 
 from fathomkit.operators import depth, humidity, motion, power
 from fathomkit.session import checkpoint_root, new_work_dir
+from fathomkit.streaming.block_store import DAY_MICROS, BlockStore, Samples
 from fathomkit.streaming.files import read_telemetry_stream
-from fathomkit.streaming.run_store import RunStore, read_table, upsert_by_run
+from fathomkit.streaming.run_table import read_table, upsert_by_run
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("samples", T.LongType()),
     T.StructField("last_timestamp", T.TimestampType()), T.StructField("energy_wh", T.DoubleType()),
     T.StructField("max_depth_m", T.DoubleType())])
-ALERTS_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("timestamp_utc", T.TimestampType()), T.StructField("seq", T.LongType()),
-    T.StructField("first_batch", T.LongType())])
+METRIC_PARTS = "samples long, last_timestamp timestamp, max_depth_m double, energy_ws double"
+METRIC_KINDS = {"rows": Samples(lambda rows: rows, 0), "depth": Samples(depth.depth_rows, 1), "energy": Samples(power.battery_rows, 1)}
+EVENT_KINDS = {"voltage_sag": Samples(power.battery_rows, 10), "motion_anomaly": Samples(motion.imu_rows, motion.FRAME_ROWS_BEFORE),
+               "humidity_rise": Samples(humidity.humidity_clean_slice, 1)}
 RUN_BUCKETS = 256
 
 
@@ -52,41 +52,51 @@ def _rises_with_seq(rows: DataFrame) -> DataFrame:
     return rises.select("run_id", F.lit("humidity_rise").alias("kind"), "timestamp_utc", "seq")
 
 
-class _Job:
-    def __init__(self, spark: SparkSession, work: str):
+class Metrics:
+    """A table with one row per run, whose days are computed one by one."""
+
+    def __init__(self, spark: SparkSession, work: str, block_micros: int = DAY_MICROS):
         self.spark, self.work = spark, work
-        self.store = RunStore(spark, f"{work}/store")
+        self.store = BlockStore(spark, f"{work}/blocks", METRIC_KINDS, METRIC_PARTS, block_micros)
+
+    def _days(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        def of(kind: str, samples: DataFrame, *values) -> DataFrame:
+            return self.store.in_blocks(samples).groupBy("run_id", F.lit(kind).alias("kind"), "block").agg(*values)
+
+        used = power.battery_intervals(rows).where(F.col("delta_seconds").isNotNull())
+        return (of("rows", rows, F.count(F.lit(1)).alias("samples"), F.max("timestamp_utc").alias("last_timestamp"))
+                .unionByName(of("depth", depth.run_phase_segments(rows), F.max("depth_m").alias("max_depth_m")), allowMissingColumns=True)
+                .unionByName(of("energy", used, F.sum(F.col("power_w") * F.col("delta_seconds")).alias("energy_ws")), allowMissingColumns=True))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         checkpoint_root(self.spark)
-        attempt, touched = self.store.append(batch, batch_id)
-        touched = touched.checkpoint()
-        rows = self.store.rows_of(touched, batch_id, attempt)
-        self.update(rows, touched, batch_id)
-        self.store.commit(batch_id, attempt)
-
-
-class _Metrics(_Job):
-    def update(self, rows, touched, batch_id):
-        upsert_by_run(self.spark, f"{self.work}/metrics", METRICS_SCHEMA, touched, run_metrics(rows), RUN_BUCKETS)
-
-
-class _Alerts(_Job):
-    def update(self, rows, touched, batch_id):
-        table = f"{self.work}/alerts"
-        previous = read_table(self.spark, table, ALERTS_SCHEMA).join(touched, on="run_id", how="left_semi")
-        keys = ["run_id", "kind", "timestamp_utc", "seq"]
-        events = run_events(rows)
-        # An event keeps the batch that first raised it; new ones get this batch.
-        seen = previous.select(*keys, "first_batch").dropDuplicates(keys)
-        match = [events[k].eqNullSafe(seen[k]) for k in keys]
-        ranked = (events.join(seen, on=match, how="left").select(*[events[k] for k in keys], seen["first_batch"])
-                  .withColumn("first_batch", F.coalesce("first_batch", F.lit(batch_id).cast("long"))))
-        upsert_by_run(self.spark, table, ALERTS_SCHEMA, touched, ranked.select(*ALERTS_SCHEMA.fieldNames()),
-                      RUN_BUCKETS)
-
-
-def _start(spark, job: _Job, source: str, max_files, available_now):
+        touched = self.store.process(batch, batch_id, self._days).select("run_id").distinct()
+        runs = self.store.results().join(touched, "run_id", "left_semi").groupBy("run_id").agg(
+            F.sum("samples").alias("samples"), F.max("last_timestamp").alias("last_timestamp"),
+            (F.sum("energy_ws") / F.lit(3600.0)).alias("energy_wh"), F.max("max_depth_m").alias("max_depth_m"))
+        upsert_by_run(self.spark, f"{self.work}/metrics", METRICS_SCHEMA, touched, runs, RUN_BUCKETS)
+
+
+class Alerts:
+    """Events of all kinds; each keeps the batch that first raised it."""
+
+    def __init__(self, spark: SparkSession, work: str, block_micros: int = DAY_MICROS):
+        self.spark, self.work = spark, work
+        self.store = BlockStore(spark, f"{work}/blocks", EVENT_KINDS, "timestamp_utc timestamp, seq long, first_batch long", block_micros)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        def events(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+            keys = ["run_id", "kind", "timestamp_utc", "seq"]
+            found = self.store.in_blocks(run_events(rows))
+            seen = earlier.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("first_batch").alias("first_batch"))
+            return found.join(seen, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left").select(
+                *keys, "block", F.coalesce("first_batch", F.lit(batch_id).cast("long")).alias("first_batch"))
+
+        checkpoint_root(self.spark)
+        self.store.process(batch, batch_id, events)
+
+
+def _start(spark, job: Metrics | Alerts, source: str, max_files, available_now):
     writer = (read_telemetry_stream(spark, source, max_files).writeStream
               .option("checkpointLocation", f"{job.work}/checkpoint").foreachBatch(job.process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -94,13 +104,13 @@ def _start(spark, job: _Job, source: str, max_files, available_now):
 
 
 def start_run_metrics(spark: SparkSession, source: str, work: str, max_files: int | None = None,
-                      available_now: bool = True):
-    return _start(spark, _Metrics(spark, work), source, max_files, available_now)
+                      available_now: bool = True, block_micros: int = DAY_MICROS):
+    return _start(spark, Metrics(spark, work, block_micros), source, max_files, available_now)
 
 
 def start_event_alerts(spark: SparkSession, source: str, work: str, max_files: int | None = None,
-                       available_now: bool = True):
-    return _start(spark, _Alerts(spark, work), source, max_files, available_now)
+                       available_now: bool = True, block_micros: int = DAY_MICROS):
+    return _start(spark, Alerts(spark, work, block_micros), source, max_files, available_now)
 
 
 def read_metrics(spark: SparkSession, work: str) -> DataFrame:
@@ -108,7 +118,7 @@ def read_metrics(spark: SparkSession, work: str) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, work: str) -> DataFrame:
-    return read_table(spark, f"{work}/alerts", ALERTS_SCHEMA).select("run_id", "kind", "timestamp_utc")
+    return Alerts(spark, work).store.results().select("run_id", "kind", "timestamp_utc")
 
 
 def run_metrics_incremental(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -4,13 +4,16 @@ Inputs arrive as several files in two phases; the second phase restarts the
 query from the first phase's checkpoint.
 """
 
-import os
 import tempfile
+from datetime import datetime, timedelta, timezone
+from functools import partial
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from fathomkit.plans.tables import drops_table, sensor_table
+from fathomkit.schema import SIGNAL_COLUMNS
 from fathomkit.sources import csv_drops
 from fathomkit.streaming import append, drops, incremental
 from support import assert_frames_match, data_dir
@@ -80,19 +83,61 @@ def test_drop_stream_latest_version_wins(spark):
     assert_frames_match(got, want)
 
 
+@pytest.mark.parametrize("block_seconds", [86_400, 3])
 @pytest.mark.parametrize("kind", ["metrics", "alerts"])
-def test_incremental_jobs_equal_batch(spark, kind):
+def test_incremental_jobs_equal_batch(spark, kind, block_seconds):
     rows = sensor_table(spark, data_dir("sf0.001"))
+    if block_seconds < 60:  # a few runs are enough for many short blocks
+        rows = rows.where("run_id < 'sub02' AND run_id NOT LIKE '%endurance'")
     src, add = _phased(spark, rows, 4, "seq")
     work = tempfile.mkdtemp(prefix="fathomkit-work-")
+    start = incremental.start_run_metrics if kind == "metrics" else incremental.start_event_alerts
+    _run_two_phases(spark, partial(start, block_micros=block_seconds * 1_000_000), src, add, 4, work)
     if kind == "metrics":
-        _run_two_phases(spark, incremental.start_run_metrics, src, add, 4, work)
-        got = incremental.read_metrics(spark, work).toPandas()
-        want = incremental.run_metrics(rows).toPandas()
+        got, want = incremental.read_metrics(spark, work), incremental.run_metrics(rows)
     else:
-        _run_two_phases(spark, incremental.start_event_alerts, src, add, 4, work)
-        got = incremental.read_alerts(spark, work).toPandas()
-        want = incremental.run_events(rows).select("run_id", "kind", "timestamp_utc").toPandas()
+        got, want = incremental.read_alerts(spark, work), incremental.run_events(rows).select("run_id", "kind", "timestamp_utc")
+    got = got.toPandas()
     assert len(got) > 0
-    assert_frames_match(got, want)
-    assert os.path.isdir(work)
+    assert_frames_match(got, want.toPandas())
+
+
+def _battery_log(spark, days, per_day=4, load=None):
+    """Made-up battery samples of one run, some a day; on day ``load`` the last one is a voltage sag."""
+    start = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    out = []
+    for d in days:
+        for i in range(per_day):
+            sag = d == load and i == per_day - 1
+            out.append((start + timedelta(days=d, seconds=i), d * per_day + i, "r1", 15.0 if sag else 16.0, 12.0 if sag else 1.0))
+    rows = spark.createDataFrame(out, "timestamp_utc timestamp, seq long, run_id string, battery_voltage_v double, battery_current_a double")
+    empty = [c for c in SIGNAL_COLUMNS if c not in rows.columns]
+    return rows.withColumns({c: F.lit(None).cast("double") for c in empty})
+
+
+def test_a_batch_reads_only_the_days_it_changes(spark):
+    job = incremental.Alerts(spark, tempfile.mkdtemp(prefix="fathomkit-work-"))
+    job.process(_battery_log(spark, [d for d in range(40) if d != 20], load=22), 0)
+    job.process(_battery_log(spark, [20], load=20), 1)
+    scope = job.store.scope(1).where("kind = 'voltage_sag'").toPandas()
+    days = scope["block"] - 20_454  # days from 1970 to the start of 2026
+    # Ten samples reach over three days: those after day 20 change, those before it are only looked back on.
+    assert sorted(days[scope["renewed"]]) == [20, 21, 22, 23]
+    assert sorted(days[~scope["renewed"]]) == [17, 18, 19]
+    files = job.store.rows_of(job.store.scope(1)).inputFiles()
+    assert {f.split("part=")[1].split("_")[0] for f in map(unquote, files) if "/rows/" in f} == {str(20_454 + d) for d in range(17, 24)}
+    found = job.store.results().select("seq", "first_batch").toPandas()
+    assert sorted(map(tuple, found.values.tolist())) == [(83, 1), (91, 0)]
+
+
+def test_a_repeated_batch_changes_nothing_and_late_samples_withdraw_events(spark):
+    job = incremental.Alerts(spark, tempfile.mkdtemp(prefix="fathomkit-work-"))
+    first = _battery_log(spark, [0, 1], load=1)
+    for _ in range(2):
+        job.process(first, 0)
+    assert [r.seq for r in job.store.results().collect()] == [7]
+    # Late samples before the sag already show the load, so it no longer stands out.
+    late = first.where("seq = 7").withColumn("timestamp_utc", F.expr("timestamp_utc - interval 1 millisecond")).withColumn(
+        "seq", F.explode(F.sequence(F.lit(100), F.lit(109))))
+    job.process(late, 1)
+    assert not [r for r in job.store.results().collect() if r.seq == 7]
