@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",  # checkpoints go once nothing uses them
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

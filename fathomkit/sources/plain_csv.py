@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomkit.schema import parse_utc_timestamp
+from fathomkit.session import computed_once
 from fathomkit.sources.csv_drops import file_lines, latest_versions, split_fields
 
 
@@ -54,13 +55,12 @@ def _safe_names(names: list[str]) -> list[str]:
 def convert_plain(drops: DataFrame, out: str) -> DataFrame:
     """Write every current file as typed Parquet; returns the inferred column types
     with the folder each file was written to."""
-    types = infer_column_types(drops).cache()
+    types = computed_once(infer_column_types(drops))
     layouts = (types.groupBy("path", "modified_utc")
                .agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols"))
                .withColumn("layout", F.sha2(F.to_json("cols"), 256)))
     distinct = layouts.select("layout", "cols").dropDuplicates(["layout"]).toLocalIterator()
-    lines = (file_lines(latest_versions(drops)).where("is_data")
-             .join(layouts.select("path", "modified_utc", "layout"), on=["path", "modified_utc"]))
+    current = latest_versions(drops)
     casts = {"bigint": lambda c: c.try_cast("bigint"), "double": lambda c: c.try_cast("double"),
              "timestamp": parse_utc_timestamp, "string": lambda c: c}
     for row in distinct:
@@ -71,7 +71,9 @@ def convert_plain(drops: DataFrame, out: str) -> DataFrame:
         for c, name in zip(cols, names):
             cell = F.try_element_at(fields, F.lit(int(c["position"]) + 1))
             typed.append(casts[c["inferred_type"]](F.when(cell != "", cell)).alias(name))
-        (lines.where(F.col("layout") == row["layout"]).select("path", *typed)
+        alike = layouts.where(F.col("layout") == row["layout"]).select("path", "modified_utc")
+        # Files are picked before they are split into lines, so each is parsed for its own layout only.
+        (file_lines(current.join(alike, ["path", "modified_utc"], "left_semi")).where("is_data").select("path", *typed)
          .write.mode("overwrite").partitionBy("path").parquet(f"{out}/layout={row['layout'][:16]}"))
     result = types.join(layouts.select("path", "modified_utc", F.concat(F.lit(f"{out}/layout="),
                                                                          F.substring("layout", 1, 16)).alias("folder")),
