@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fathomkit.operators import alignment, depth, dives, expected_power, humidity, incidents, motion, power, quality, reports, timeline
+from fathomkit.operators import alignment, depth, dives, expected_power, humidity, incidents, motion, power, quality, reports, timeline, trends
 from fathomkit.plans.tables import sensor_table
 
 # Run shown by the run-filtered dashboard jobs when no run is chosen: the
@@ -48,6 +48,7 @@ def aligned_samples(spark, data_dir): return alignment.aligned_samples(_s(spark,
 def dive_log(spark, data_dir): return dives.dive_log(_s(spark, data_dir))
 def corrected_timeline(spark, data_dir): return timeline.corrected_timeline(_s(spark, data_dir))
 def incident_report(spark, data_dir): return incidents.incident_report(_s(spark, data_dir))
+def vehicle_trends(spark, data_dir): return trends.vehicle_trends(_s(spark, data_dir))
 
 
 def _slice(spark, data_dir):
