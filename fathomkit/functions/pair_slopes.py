@@ -82,13 +82,15 @@ def median_slopes(points: DataFrame, keys: list[str], unit: float = 1.0) -> Data
     blocks = computed_once(dealt.withColumn("cut", F.floor(place / (4 * BLOCK_POINTS))).groupBy(*keys, "block", "cut").agg(
         F.collect_list(F.struct("t", "v")).alias("p")).select(*keys, F.struct("block", "cut").alias("id"), "p.t", "p.v"))
     others = blocks.select(*keys, F.col("id").alias("id2"), F.col("t").alias("t2"), F.col("v").alias("v2"))
+    # Few rows, but much work each: a fixed number of partitions isn't merged by size.
+    spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = blocks.join(others, keys).where("id <= id2")
 
     targets = sizes.select(*keys, "points", F.explode(F.array(F.lit(0), F.lit(1))).alias("upper"), F.lit(0).cast("long").alias("bits"))
     for shift in range(64 - LEVEL_BITS, -1, -LEVEL_BITS):
         count = _count(unit, shift)
         wanted = targets.select(*keys, "bits").distinct()
-        found = pairs.join(wanted, keys).select(*keys, F.col("bits").alias("known"), F.explode(
+        found = pairs.join(wanted, keys).repartition(spread, *keys, "id", "id2", "bits").select(*keys, F.col("bits").alias("known"), F.explode(
             count("t", "v", "t2", "v2", F.col("id") == F.col("id2"), "bits")).alias("c"))
         found = found.groupBy(*keys, "known", "c.bits").agg(F.sum("c.slopes").alias("slopes"), F.sum("c.rising").alias("rising"))
         within = Window.partitionBy(*keys, "known")
