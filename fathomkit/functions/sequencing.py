@@ -9,7 +9,8 @@ task, and one run may hold a large share of all rows. Instead:
    time, or a block of counters);
 2. a small table of row counts per (run, bucket) is prefix-summed; runs are
    cut into chunks of consecutive whole buckets holding about
-   ``chunk_rows`` rows each;
+   ``chunk_rows`` rows each; only runs of several chunks need this table, so it
+   is small and rows look up their chunk where they are read;
 3. a bucket also goes, as ``_halo`` rows, to every later chunk that starts
    within ``lookback`` rows after the bucket's end, so each chunk holds the
    rows its first ``lookback`` rows look back on;
@@ -50,6 +51,8 @@ SPLIT_FACTOR = 4096
 SECOND_KEY_WIDTHS = (2**32, 2**16, 1)
 # Widths tried on the hash of a row's values.
 HASH_WIDTHS = (2**52, 2**32)
+# Chunk tables of up to this many buckets (about 100 bytes each) are sent to every executor.
+SENT_BUCKETS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -111,21 +114,29 @@ def _null_safe(cols: list[str], prefix: str) -> list[Column]:
     return [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in cols]
 
 
+def _sizes(counts: DataFrame, keys: list[str], chunk_rows: int) -> tuple[int, int]:
+    """Rows of the largest group, and the number of groups in runs of more than a chunk."""
+    runs = counts.groupBy(*keys).agg(F.max("_n").alias("_largest"), F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_groups"))
+    largest, groups = runs.agg(F.max("_largest"), F.sum(F.when(F.col("_rows") > chunk_rows, F.col("_groups")))).first()
+    return largest or 0, groups or 0
+
+
 def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], levels: list[Column | None],
-                       limit: int) -> tuple[DataFrame, DataFrame, list[str]]:
+                       limit: int, chunk_rows: int) -> tuple[DataFrame, DataFrame, list[str], int]:
     """Refine groups of ``counts`` holding more than ``limit`` rows, level by
     level, until none is left or the levels run out.
 
     Returns the rows with one column per level used (0 outside hot groups),
-    the counts per final group, and the group columns.
+    the counts per final group, the group columns, and how many groups the runs
+    of more than a chunk have.
     """
     group = ["_b"]
     rows = base
+    largest, groups = _sizes(counts, keys, chunk_rows)
     for i, level in enumerate(levels):
-        hot = counts.where(F.col("_n") > F.lit(limit)).select(*keys, *group)
-        if hot.isEmpty():
+        if largest <= limit:
             break
-        hot = computed_once(hot)
+        hot = computed_once(counts.where(F.col("_n") > F.lit(limit)).select(*keys, *group))
         name = f"_s{i}"
         flags = hot.select(*[F.col(c).alias(f"_h_{c}") for c in keys + group], F.lit(True).alias("_hot"))
         marked = (rows.join(flags, on=_null_safe(keys + group, "_h_"), how="left")
@@ -148,7 +159,8 @@ def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], leve
         counts = cold.unionByName(finer)
         rows = marked.drop("_hot")
         group.append(name)
-    return rows, counts, group
+        largest, groups = _sizes(counts, keys, chunk_rows)
+    return rows, counts, group, groups
 
 
 def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
@@ -158,8 +170,8 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
 
     Adds ``_t`` (timestamp micros), the sort keys ``_k1``, ``_k2``, ``_k3``
     (NULL last; ``_k3`` is ``tie``, or a hash of the row's values, and orders rows
-    equal in both keys), ``_chunk`` and ``_halo`` (True on rows copied into a later
-    chunk). Hot buckets are looked for when this is called.
+    equal in both keys), ``_chunk``, ``_halo`` (True on rows copied into a later
+    chunk) and ``_cut`` (True on rows of runs that have several chunks). Hot buckets are looked for when this is called.
     """
     cfg = cfg or DEFAULT_SEQUENCING
     if lookback >= cfg.chunk_rows:
@@ -170,8 +182,8 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
             .withColumn("_b", bucket).withColumn("_k3", F.xxhash64(*df.columns) if tie is None else tie))
 
     counts = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    base, counts, group = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
-                                             max(1, cfg.chunk_rows // 2))
+    base, counts, group, groups = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
+                                                     max(1, cfg.chunk_rows // 2), cfg.chunk_rows)
 
     w = Window.partitionBy(*keys).orderBy(*group)
     plan = (counts.withColumn("_start", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
@@ -192,11 +204,18 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
         targets = F.concat(F.array(own), halo)
     else:
         targets = F.array(own)
+    # Runs of one chunk need no entry: what isn't found in the table is in chunk 0.
+    plan = plan.withColumn("_last", F.max("_c").over(Window.partitionBy(*keys))).where(F.col("_last") > 0)
     plan = plan.select(*[F.col(c).alias(f"_p_{c}") for c in keys + group], targets.alias("_targets"))
     cond = _null_safe(keys, "_p_") + [F.col(c) == F.col(f"_p_{c}") for c in group]
-    joined = base.join(plan, on=cond).drop(*[f"_p_{c}" for c in keys + group], *group)
-    out = joined.withColumn("_tg", F.explode("_targets")).drop("_targets")
-    return out.withColumn("_chunk", F.col("_tg.c")).withColumn("_halo", F.col("_tg.h")).drop("_tg")
+    joined = base.join(F.broadcast(plan) if groups <= SENT_BUCKETS else plan, cond, "left")
+    only = F.array(F.struct(F.lit(0).cast("long").alias("c"), F.lit(False).alias("h")))
+    placed = joined.select(*df.columns, F.col("_targets").isNotNull().alias("_cut"),
+                           F.explode(F.coalesce("_targets", only)).alias("_tg"))
+    # Rows move without their sort keys, which are worked out again where they arrive.
+    moved = placed.select(*df.columns, "_cut", F.col("_tg.c").alias("_chunk"), F.col("_tg.h").alias("_halo")).repartition(*keys, "_chunk")
+    return (moved.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
+            .withColumn("_k3", F.xxhash64(*df.columns) if tie is None else tie))
 
 
 def chunk_window(keys: tuple[str, ...] = ("run_id",), within: tuple[str, ...] = ()) -> WindowSpec:
