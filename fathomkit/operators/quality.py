@@ -70,13 +70,18 @@ def duplicate_samples(sensor: DataFrame) -> DataFrame:
 
     ``identical`` compares timestamp and the seven signals with NULL equal to
     NULL, using per-column min/max/count so large copy groups combine map-side.
+    Most counters occur once, so repeated ones are found first, by a hash that keeps
+    the counting small; two counters that share a hash are told apart afterwards.
     """
+    counter = F.xxhash64("run_id", "seq")
+    repeated = sensor.groupBy(counter.alias("_repeated")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    candidates = sensor.join(repeated, counter == F.col("_repeated"), "left_semi")
     cols = ["timestamp_utc"] + SIGNAL_COLUMNS
     aggs = [F.count(F.lit(1)).alias("copies"),
             F.count_distinct("timestamp_utc").alias("distinct_timestamps")]
     for i, c in enumerate(cols):
         aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    g = sensor.groupBy("run_id", "seq").agg(*aggs).where(F.col("copies") > 1)
+    g = candidates.groupBy("run_id", "seq").agg(*aggs).where(F.col("copies") > 1)
     same = F.lit(True)
     for i in range(len(cols)):
         col_same = ((F.col(f"_n{i}") == 0)
