@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomkit.schema import parse_utc_timestamp
-from fathomkit.session import computed_once
-from fathomkit.sources.csv_drops import file_lines, latest_versions, split_fields
+from fathomkit.session import computed_once, new_work_dir
+from fathomkit.sources.csv_drops import file_lines, latest_versions, split_fields, spread_files
 
 
 def infer_column_types(drops: DataFrame) -> DataFrame:
@@ -60,7 +60,9 @@ def convert_plain(drops: DataFrame, out: str) -> DataFrame:
                .agg(F.array_sort(F.collect_list(F.struct("position", "column_name", "inferred_type"))).alias("cols"))
                .withColumn("layout", F.sha2(F.to_json("cols"), 256)))
     distinct = layouts.select("layout", "cols").dropDuplicates(["layout"]).toLocalIterator()
-    current = latest_versions(drops)
+    # The texts are sorted by layout once, so that each layout's job reads only its own files.
+    texts = new_work_dir(drops.sparkSession, "csv_texts")
+    latest_versions(drops).join(layouts.select("path", "layout"), "path").write.partitionBy("layout").parquet(texts)
     casts = {"bigint": lambda c: c.try_cast("bigint"), "double": lambda c: c.try_cast("double"),
              "timestamp": parse_utc_timestamp, "string": lambda c: c}
     for row in distinct:
@@ -71,9 +73,8 @@ def convert_plain(drops: DataFrame, out: str) -> DataFrame:
         for c, name in zip(cols, names):
             cell = F.try_element_at(fields, F.lit(int(c["position"]) + 1))
             typed.append(casts[c["inferred_type"]](F.when(cell != "", cell)).alias(name))
-        alike = layouts.where(F.col("layout") == row["layout"]).select("path", "modified_utc")
-        # Files are picked before they are split into lines, so each is parsed for its own layout only.
-        (file_lines(current.join(alike, ["path", "modified_utc"], "left_semi")).where("is_data").select("path", *typed)
+        alike = drops.sparkSession.read.schema(drops.schema).parquet(f"{texts}/layout={row['layout']}")
+        (file_lines(spread_files(alike)).where("is_data").select("path", *typed)
          .write.mode("overwrite").partitionBy("path").parquet(f"{out}/layout={row['layout'][:16]}"))
     result = types.join(layouts.select("path", "modified_utc", F.concat(F.lit(f"{out}/layout="),
                                                                          F.substring("layout", 1, 16)).alias("folder")),
