@@ -265,17 +265,3 @@ def running_sum(df: DataFrame, value: Column, name: str,
     total = (F.when(F.col("_base").isNull() & F.col("_local").isNull(), F.lit(None).cast("double"))
              .otherwise(F.coalesce(F.col("_base"), F.lit(0.0)) + F.coalesce(F.col("_local"), F.lit(0.0))))
     return joined.withColumn(name, total).drop("_v", "_local", "_base")
-
-
-def attach_run_values(df: DataFrame, per_run: DataFrame,
-                      keys: tuple[str, ...] = ("run_id",)) -> DataFrame:
-    """Join one-row-per-run values onto sequenced rows without a per-run shuffle.
-
-    The small per-run table is first expanded to (run, chunk) keys, so the
-    join reuses the (run, chunk) partitioning of the rows and a long run is
-    never gathered into a single task.
-    """
-    keys = list(keys)
-    chunks = df.select(*keys, "_chunk").distinct()
-    keyed = chunks.join(per_run, on=keys)
-    return df.join(keyed, on=keys + ["_chunk"])

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathomkit.functions.sequencing import (
-    Sequencing, attach_run_values, chunk_window, drop_halo, order_key, running_sum, sequence)
+    Sequencing, chunk_window, drop_halo, order_key, running_sum, sequence)
 
 
 # Phase thresholds: depth at or above the surface line, and vertical speed.
@@ -34,7 +34,10 @@ def _with_rates(rows: DataFrame, cfg: Sequencing | None, lookback: int = 1) -> D
     Keeps halo rows; callers drop them. ``_kept`` marks rows that have a
     previous row with a non-NULL timestamp (the others carry no interval).
     """
-    s = sequence(rows, lookback=lookback, cfg=cfg)
+    return _rates(sequence(rows, lookback=lookback, cfg=cfg))
+
+
+def _rates(s: DataFrame) -> DataFrame:
     w = chunk_window()
     s = (s.withColumn("_pt", F.lag("_t").over(w))
          .withColumn("_pd", F.lag("depth_m").over(w)))
@@ -57,9 +60,21 @@ def run_phase_segments(sensor: DataFrame, surface: float = SURFACE_DEPTH_M,
                        "vertical_rate_mps", "phase", *extra)
 
 
+def _with_max_depth(rows: DataFrame, cfg: Sequencing | None) -> DataFrame:
+    """Samples with an interval, their rate, and their run's ``_max_depth``.
+
+    A run of one chunk has it at hand. Only the samples of longer runs are gone
+    through twice, so the others move once.
+    """
+    s = sequence(rows.where(F.col("run_id").isNotNull()), lookback=1, cfg=cfg)
+    kept = lambda part: drop_halo(_rates(part)).where(F.col("_kept"))
+    longer = kept(s.where(F.col("_cut"))).groupBy(F.col("run_id").alias("_run")).agg(F.max("depth_m").alias("_deepest"))
+    in_chunk = F.max("depth_m").over(Window.partitionBy("run_id", "_chunk"))
+    return (kept(s).withColumn("_in_chunk", in_chunk).join(F.broadcast(longer), F.col("run_id") == F.col("_run"), "left")
+            .withColumn("_max_depth", F.coalesce("_deepest", "_in_chunk")))
+
+
 def _summary(rows: DataFrame, frac: float) -> DataFrame:
-    per_run = rows.groupBy("run_id").agg(F.max(F.col("depth_m")).alias("_max_depth"))
-    rows = attach_run_values(rows, per_run)
     near = F.col("depth_m") >= F.lit(float(frac)) * F.col("_max_depth")
     rate = F.col("vertical_rate_mps")
     return rows.groupBy("run_id").agg(
@@ -70,15 +85,19 @@ def _summary(rows: DataFrame, frac: float) -> DataFrame:
         F.sum(F.when(near, F.col("delta_seconds"))).alias("time_at_depth_seconds"))
 
 
-def depth_run_summary(sensor: DataFrame, frac: float = 0.9, cfg: Sequencing | None = None) -> DataFrame:
+def depth_run_summary(sensor: DataFrame, frac: float = 0.9, cfg: Sequencing | None = None,
+                      segments: DataFrame | None = None) -> DataFrame:
     """Per run: max and mean depth, mean descent/ascent rate, time near max depth.
 
     A run's first depth sample (no previous interval) is left out of every
     aggregate; time near max depth sums intervals of samples at or below
-    ``frac`` of the run's maximum depth.
+    ``frac`` of the run's maximum depth. ``segments`` may pass saved
+    ``run_phase_segments``, which have all that is needed.
     """
-    rows = drop_halo(_with_rates(depth_rows(sensor), cfg)).where(F.col("_kept"))
-    return _summary(rows, frac)
+    if segments is None:
+        return _summary(_with_max_depth(depth_rows(sensor), cfg), frac)
+    deepest = segments.groupBy("run_id").agg(F.max("depth_m").alias("_max_depth"))
+    return _summary(segments.join(F.broadcast(deepest), "run_id"), frac)
 
 
 def depth_run_summary_unfiltered(sensor: DataFrame, frac: float = 0.9,
@@ -89,8 +108,7 @@ def depth_run_summary_unfiltered(sensor: DataFrame, frac: float = 0.9,
     without depth leaves the rate NULL.
     """
     rows = sensor.select("run_id", "timestamp_utc", "seq", "depth_m")
-    rows = drop_halo(_with_rates(rows, cfg)).where(F.col("_kept"))
-    return _summary(rows, frac)
+    return _summary(_with_max_depth(rows, cfg), frac)
 
 
 def phase_summary(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:

@@ -45,13 +45,14 @@ def motion_scores(sensor: DataFrame, n: int = FRAME_ROWS_BEFORE, cfg: Sequencing
 
 
 def motion_anomalies(sensor: DataFrame, z: float = Z_THRESHOLD, n: int = FRAME_ROWS_BEFORE,
-                     cfg: Sequencing | None = None) -> DataFrame:
-    """IMU samples with |z| at or above ``z``.
+                     cfg: Sequencing | None = None, scores: DataFrame | None = None) -> DataFrame:
+    """IMU samples with |z| at or above ``z``; ``scores`` may pass shared ``motion_scores``.
 
     With an 11-row frame |z| cannot exceed 10/sqrt(11) = 3.015, so only
     near-isolated spikes after the tenth sample of a run qualify.
     """
-    return motion_scores(sensor, n, cfg).where(F.abs("z_score") >= F.lit(float(z)))
+    scores = scores if scores is not None else motion_scores(sensor, n, cfg)
+    return scores.where(F.abs("z_score") >= F.lit(float(z)))
 
 
 def motion_anomalies_unfiltered(sensor: DataFrame, z: float = Z_THRESHOLD, n: int = FRAME_ROWS_BEFORE,
@@ -70,19 +71,23 @@ def motion_anomaly_counts(sensor: DataFrame, cfg: Sequencing | None = None) -> D
     return motion_anomalies(sensor, cfg=cfg).groupBy("run_id").agg(F.count(F.lit(1)).alias("anomalies"))
 
 
-def motion_zscore_summary(sensor: DataFrame, accuracy: int = 10000, cfg: Sequencing | None = None) -> DataFrame:
+def motion_zscore_summary(sensor: DataFrame, accuracy: int = 10000, cfg: Sequencing | None = None,
+                          scores: DataFrame | None = None) -> DataFrame:
     """Per run |z| distribution: count, max, mean, approximate p95 and p99.
 
     Percentiles come from mergeable quantile sketches (relative rank error
     about 1/accuracy), so long runs aggregate map-side like the other columns.
+    Both are read off one sketch. ``scores`` may pass shared ``motion_scores``.
     """
     a = F.abs(F.col("z_score"))
-    return motion_scores(sensor, cfg=cfg).groupBy("run_id").agg(
+    scores = scores if scores is not None else motion_scores(sensor, cfg=cfg)
+    summary = scores.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows_seen"),
         F.max(a).alias("max_abs_z_score"),
         F.avg(a).alias("avg_abs_z_score"),
-        F.percentile_approx(a, 0.95, accuracy).alias("p95_abs_z_score"),
-        F.percentile_approx(a, 0.99, accuracy).alias("p99_abs_z_score"))
+        F.percentile_approx(a, [0.95, 0.99], accuracy).alias("_p"))
+    return summary.select("run_id", "rows_seen", "max_abs_z_score", "avg_abs_z_score",
+                          F.col("_p")[0].alias("p95_abs_z_score"), F.col("_p")[1].alias("p99_abs_z_score"))
 
 
 def motion_zscore_summary_exact(sensor: DataFrame, cfg: Sequencing | None = None) -> DataFrame:

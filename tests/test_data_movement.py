@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fathomkit.functions.sequencing import Sequencing
-from fathomkit.operators import alignment, power, quality
+from fathomkit.operators import alignment, depth, power, quality
 from fathomkit.schema import CANONICAL_SCHEMA
 from fathomkit.sources.csv_drops import csv_drop_rows
 from fathomkit.sources.plain_csv import convert_plain
@@ -70,3 +70,25 @@ def test_files_are_not_read_again_for_every_layout(spark):
     types = convert_plain(texts, tempfile.mkdtemp(prefix="fathomkit-plain-")).collect()
     assert len({r.folder for r in types}) == 6
     assert read.value <= 12  # once for the types, once for the conversion
+
+
+def _moves(df):
+    """Exchanges of samples by run and chunk in the final plan, each counted once."""
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    return len([line for line in final.splitlines() if " Exchange hashpartitioning(run_id" in line and "_chunk" in line])
+
+
+def test_dive_summary_moves_samples_of_short_runs_once(spark, sensor):
+    dives = sensor.withColumn("depth_m", F.col("seq") % 7 * 1.0)
+    assert _moves(depth.depth_run_summary(dives.withColumn("run_id", F.lit("run")))) <= 2  # the second one only has longer runs
+
+
+def test_dive_summary_of_saved_segments_is_the_same(spark, sensor):
+    dives = sensor.withColumn("depth_m", F.col("seq") % 7 * 1.0)
+    tiny = Sequencing(chunk_rows=12, time_bucket_micros=1_000_000, seq_bucket=7)
+    whole, cut = depth.depth_run_summary(dives).first(), depth.depth_run_summary(dives, cfg=tiny).first()
+    saved = depth.depth_run_summary(dives, segments=depth.run_phase_segments(dives)).first()
+    assert whole.max_depth_m == 6.0 and whole.time_at_depth_seconds > 0
+    assert tuple(cut) == pytest.approx(tuple(whole)) and tuple(saved) == pytest.approx(tuple(whole))
