@@ -8,6 +8,8 @@ anything again.
 The windows of the views look back over a run's samples in order. So that a long
 run isn't sorted by one task, the SQL cuts runs into chunks of whole hours and
 copies the few hours a later chunk looks back on; an hour of one run stays whole.
+Only runs of several chunks are in the table of chunks, so samples look theirs up
+where they are read and move once.
 """
 
 from __future__ import annotations
@@ -27,8 +29,7 @@ TABLE = "sensor_data"
 
 ORDERED_ROWS = """
 WITH source AS (
-  SELECT run_id, timestamp_utc, seq, {columns}, unix_micros(timestamp_utc) AS t,
-         coalesce(unix_micros(timestamp_utc), {last}) AS k1, coalesce(seq, {last}) AS k2, xxhash64({columns}) AS k3,
+  SELECT run_id, timestamp_utc, seq, {columns},
          coalesce(floor(unix_micros(timestamp_utc) / {hour}), {untimed} + floor(coalesce(seq, {last}) / {counters})) AS bucket
   FROM {table} WHERE {where}),
 counts AS (SELECT run_id, bucket, count(*) AS n FROM source GROUP BY run_id, bucket),
@@ -36,16 +37,23 @@ starts AS (
   SELECT *, coalesce(sum(n) OVER (PARTITION BY run_id ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
   FROM counts),
 later AS (
-  SELECT *, start div {chunk} AS own,
+  SELECT *, start div {chunk} AS own, max(start div {chunk}) OVER (PARTITION BY run_id) AS last_chunk,
          collect_list(struct(start AS start, start div {chunk} AS chunk)) OVER (
            PARTITION BY run_id ORDER BY bucket ROWS BETWEEN 1 FOLLOWING AND {lookback} FOLLOWING) AS ahead
   FROM starts),
 places AS (
-  SELECT run_id AS of_run, bucket AS of_bucket, explode(concat(array(struct(own AS chunk, false AS halo)), transform(
+  SELECT run_id AS of_run, bucket AS of_bucket, concat(array(struct(own AS chunk, false AS halo)), transform(
            array_distinct(transform(filter(ahead, x -> x.chunk != own AND x.start < start + n + {lookback}), x -> x.chunk)),
-           c -> struct(c AS chunk, true AS halo)))) AS place
-  FROM later),
-ordered AS (SELECT source.*, place.chunk, place.halo FROM source JOIN places ON run_id <=> of_run AND bucket = of_bucket)
+           c -> struct(c AS chunk, true AS halo))) AS targets
+  FROM later WHERE last_chunk > 0),
+placed AS (
+  SELECT /*+ BROADCAST(places) */ source.*, explode(coalesce(targets, array(struct(0L AS chunk, false AS halo)))) AS place
+  FROM source LEFT JOIN places ON run_id <=> of_run AND bucket = of_bucket),
+moved AS (SELECT run_id, timestamp_utc, seq, {columns}, place.chunk AS chunk, place.halo AS halo FROM placed DISTRIBUTE BY run_id, chunk),
+ordered AS (
+  SELECT *, unix_micros(timestamp_utc) AS t, coalesce(unix_micros(timestamp_utc), {last}) AS k1, coalesce(seq, {last}) AS k2,
+         xxhash64({columns}) AS k3
+  FROM moved)
 """
 
 BATTERY = ("battery_voltage_v, battery_current_a", "battery_voltage_v IS NOT NULL AND battery_current_a IS NOT NULL")
@@ -97,9 +105,10 @@ scores AS (
 MOTION_ANOMALIES = f"{SCORES}\nSELECT * FROM scores WHERE abs(z_score) >= 3D"
 
 MOTION_ZSCORE_SUMMARY = f"""{SCORES}
-SELECT run_id, count(*) AS rows_seen, max(abs(z_score)) AS max_abs_z_score, avg(abs(z_score)) AS avg_abs_z_score,
-       percentile_approx(abs(z_score), 0.95D, 10000) AS p95_abs_z_score, percentile_approx(abs(z_score), 0.99D, 10000) AS p99_abs_z_score
-FROM scores GROUP BY run_id"""
+SELECT run_id, rows_seen, max_abs_z_score, avg_abs_z_score, p[0] AS p95_abs_z_score, p[1] AS p99_abs_z_score
+FROM (SELECT run_id, count(*) AS rows_seen, max(abs(z_score)) AS max_abs_z_score, avg(abs(z_score)) AS avg_abs_z_score,
+             percentile_approx(abs(z_score), array(0.95D, 0.99D), 10000) AS p
+      FROM scores GROUP BY run_id)"""
 
 # View name: its signals and their filter, the rows it looks back on, and its query over the ordered rows.
 DASHBOARD = {

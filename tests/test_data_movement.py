@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fathomkit.functions.sequencing import Sequencing
 from fathomkit.operators import alignment, depth, power, quality
+from fathomkit.plans.stored_views import view_sql
 from fathomkit.schema import CANONICAL_SCHEMA
 from fathomkit.sources.csv_drops import csv_drop_rows
 from fathomkit.sources.plain_csv import convert_plain
@@ -92,3 +93,8 @@ def test_dive_summary_of_saved_segments_is_the_same(spark, sensor):
     saved = depth.depth_run_summary(dives, segments=depth.run_phase_segments(dives)).first()
     assert whole.max_depth_m == 6.0 and whole.time_at_depth_seconds > 0
     assert tuple(cut) == pytest.approx(tuple(whole)) and tuple(saved) == pytest.approx(tuple(whole))
+
+
+def test_stored_views_move_samples_once(spark, sensor):
+    sensor.createOrReplaceTempView("made_up_samples")
+    assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
