@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # Session settings the analyses are tuned for; applied by `build_session`.
 DEFAULT_CONF = {
@@ -59,6 +59,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/fathomkit/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for tables of many folders, such as one per run.
+
+    A few tasks per core list them; by default each folder is listed by a task of its own.
+    """
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+    return spark.read
+
+
 def computed_once(df: DataFrame) -> DataFrame:
     """``df`` computed now and saved below the shared checkpoint folder.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fathomkit.schema import MIXED_FILES_SCHEMA, conform
+from fathomkit.session import folder_reader
 
 VIEW_NAME = "sensor_data"
 
@@ -76,4 +77,4 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     The schema keeps partition values typed as written (a group name that looks
     numeric stays a string).
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return folder_reader(spark).schema(schema).parquet(path).select(*schema.fieldNames())

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fathomkit.functions.sequencing import time_micros
 from fathomkit.schema import CANONICAL_SCHEMA, conform
+from fathomkit.session import folder_reader
 from fathomkit.streaming.files import folder_names
 
 DAY_MICROS = 86_400_000_000
@@ -125,7 +126,7 @@ class BlockStore:
         if not present:
             return self.spark.createDataFrame([], schema)
         paths = [path] if folders is None else [f"{path}/{f}" for f in present]
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*paths)
+        return folder_reader(self.spark).schema(schema).option("basePath", path).parquet(*paths)
 
 
 def _part():

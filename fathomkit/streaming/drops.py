@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathomkit.schema import INGEST_SCHEMA
-from fathomkit.session import checkpoint_root, new_work_dir
+from fathomkit.session import checkpoint_root, folder_reader, new_work_dir
 from fathomkit.sources import csv_drops
 from fathomkit.sources.sensor_table import run_folder
 from fathomkit.streaming.files import path_exists, read_parquet_stream
@@ -51,7 +51,7 @@ class DropIngest:
     def _stored(self) -> DataFrame:
         if not path_exists(self.spark, self.out):
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.out).select(*STORED_SCHEMA.fieldNames())
+        return folder_reader(self.spark).schema(STORED_SCHEMA).parquet(self.out).select(*STORED_SCHEMA.fieldNames())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -124,7 +124,7 @@ def read_ingested(spark: SparkSession, work: str) -> DataFrame:
     cols = [c for c in STORED_SCHEMA.fieldNames() if c not in ("modified_utc", "_vh")]
     if not path_exists(spark, f"{work}/sensor_rows"):
         return spark.createDataFrame([], STORED_SCHEMA).select(*cols)
-    rows = spark.read.schema(STORED_SCHEMA).parquet(f"{work}/sensor_rows")
+    rows = folder_reader(spark).schema(STORED_SCHEMA).parquet(f"{work}/sensor_rows")
     if path_exists(spark, f"{work}/versions"):
         log = spark.read.schema(VERSION_SCHEMA).parquet(f"{work}/versions")
         newest = log.groupBy("path").agg(F.max("modified_utc").alias("_newest"))

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fathomkit.functions.sequencing import Sequencing
 from fathomkit.operators import alignment, depth, power, quality
@@ -15,6 +16,7 @@ from fathomkit.plans.stored_views import view_sql
 from fathomkit.schema import CANONICAL_SCHEMA
 from fathomkit.sources.csv_drops import csv_drop_rows
 from fathomkit.sources.plain_csv import convert_plain
+from fathomkit.sources.sensor_table import read_partitioned
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 FILES = "path string, modified_utc timestamp, content string"
@@ -98,3 +100,14 @@ def test_dive_summary_of_saved_segments_is_the_same(spark, sensor):
 def test_stored_views_move_samples_once(spark, sensor):
     sensor.createOrReplaceTempView("made_up_samples")
     assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
+
+
+def test_few_tasks_list_many_folders(spark):
+    out = tempfile.mkdtemp(prefix="fathomkit-runs-")
+    spark.range(100).selectExpr("CAST(id AS string) AS run_id", "id AS folder").coalesce(1).write.mode("overwrite").partitionBy("folder").parquet(out)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    rows = read_partitioned(spark, out, StructType([StructField("run_id", StringType())]))
+    status = spark.sparkContext.statusTracker()
+    tasks = [status.getStageInfo(s).numTasks for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 100 and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
