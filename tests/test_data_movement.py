@@ -17,6 +17,7 @@ from fathomkit.schema import CANONICAL_SCHEMA
 from fathomkit.sources.csv_drops import csv_drop_rows
 from fathomkit.sources.plain_csv import convert_plain
 from fathomkit.sources.sensor_table import read_partitioned
+from fathomkit.streaming.append import start_sensor_append
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 FILES = "path string, modified_utc timestamp, content string"
@@ -102,6 +103,16 @@ def test_stored_views_move_samples_once(spark, sensor):
     assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
 
 
+def test_appended_runs_are_not_scattered_over_files(spark):
+    work = tempfile.mkdtemp(prefix="fathomkit-append-")
+    rows = [(START, i, f"run{i % 5}", *[None] * 7, None) for i in range(400)]
+    for _ in range(4):
+        spark.createDataFrame(rows, CANONICAL_SCHEMA).repartition(4).write.mode("append").parquet(f"{work}/in")
+    start_sensor_append(spark, f"{work}/in", f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    stored = spark.read.parquet(f"{work}/out")
+    assert stored.count() == 1600 and len(stored.inputFiles()) == 5
+
+
 def test_few_tasks_list_many_folders(spark):
     out = tempfile.mkdtemp(prefix="fathomkit-runs-")
     spark.range(100).selectExpr("CAST(id AS string) AS run_id", "id AS folder").coalesce(1).write.mode("overwrite").partitionBy("folder").parquet(out)
