@@ -60,11 +60,12 @@ class DropIngest:
         current = prior.groupBy("path").agg(F.max("modified_utc").alias("_cur"))
         # A version is identified by path, time and a hash of its text, so two
         # different versions tied at the same time are both kept.
-        fresh = (csv_drops.latest_versions(batch).withColumn("_vh", F.xxhash64("content"))
+        fresh = (csv_drops.current_versions(batch).withColumn("_vh", F.xxhash64("content"))
                  .join(current, on="path", how="left")
                  .where(F.col("_cur").isNull() | (F.col("modified_utc") >= F.col("_cur"))))
         vh = fresh.select("path", "modified_utc", "_vh")
-        parsed = (csv_drops.ingest_rows(fresh.drop("_cur"), carry=("_vh",))
+        lines = csv_drops.file_lines(csv_drops.spread_files(fresh.drop("_cur"), batch), carry=("_vh",))
+        parsed = (csv_drops.parse_lines(lines, carry=("_vh",))
                   .select(*STORED_SCHEMA.fieldNames()).checkpoint())
 
         accepted = vh.distinct()

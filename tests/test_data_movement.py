@@ -61,6 +61,14 @@ def test_small_files_are_parsed_by_several_tasks(spark):
     assert len({r.task for r in rows}) > 4
 
 
+def test_more_files_are_parsed_by_more_tasks(spark):
+    files = spark.range(1000).select(F.concat("id", F.lit(".csv")).alias("path"), F.lit(START).alias("modified_utc"),
+                                     F.concat(F.lit("run_id,seq\nr,"), "id", F.lit("\n")).alias("content"))
+    rows = csv_drop_rows(files).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.seq for r in rows) == list(range(1000))
+    assert len({r.task for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_files_are_not_read_again_for_every_layout(spark):
     read = spark.sparkContext.accumulator(0)
 
