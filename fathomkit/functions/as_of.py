@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from fathomkit.functions.sequencing import Sequencing, chunk_window, order_key, sequence
 
 
-def last_known(rows: DataFrame, values: list[str]) -> DataFrame:
-    """Each of ``values`` replaced by the run's last non-NULL one up to the row.
+def last_known(rows: DataFrame, values: list[str], before: tuple[str, ...] = ()) -> DataFrame:
+    """Each of ``values`` replaced by the run's last non-NULL one up to the row; for those named in ``before``, the row's own doesn't count.
 
     ``rows`` are sequenced, without halo rows. What a chunk ends with is carried
     to the later ones by way of a table with one row per chunk of the runs that have
     several, so long runs stay in parts and no row moves again.
     """
-    upto = chunk_window().rowsBetween(Window.unboundedPreceding, 0)
+    upto = {v: chunk_window().rowsBetween(Window.unboundedPreceding, -1 if v in before else 0) for v in values}
     ends = rows.where("_cut").groupBy("run_id", "_chunk").agg(*[
         F.max_by(v, F.when(F.col(v).isNotNull(), order_key())).alias(v) for v in values])
     earlier = Window.partitionBy("run_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(F.col("run_id").alias("_run"), F.col("_chunk").alias("_part"),
                           *[F.last(v, ignorenulls=True).over(earlier).alias(f"_carried_{v}") for v in values])
-    filled = rows.withColumns({v: F.last(v, ignorenulls=True).over(upto) for v in values})
+    filled = rows.withColumns({v: F.last(v, ignorenulls=True).over(upto[v]) for v in values})
     joined = filled.join(F.broadcast(carried), F.col("run_id").eqNullSafe(F.col("_run")) & (F.col("_chunk") == F.col("_part")), "left")
     return joined.withColumns({v: F.coalesce(v, f"_carried_{v}") for v in values}).drop(
         "_run", "_part", *[f"_carried_{v}" for v in values])

@@ -248,20 +248,26 @@ def drop_halo(df: DataFrame) -> DataFrame:
     return df.where(~F.col("_halo"))
 
 
-def running_sum(df: DataFrame, value: Column, name: str,
-                keys: tuple[str, ...] = ("run_id",), within: tuple[str, ...] = ()) -> DataFrame:
+def running_sum(df: DataFrame, value: Column, name: str, keys: tuple[str, ...] = ("run_id",),
+                within: tuple[str, ...] = (), longer: DataFrame | None = None) -> DataFrame:
     """Add ``name`` = running SUM(value) over each run in sample order, ties ordered by ``within``.
 
     ``df`` holds sequenced rows without halo rows. NULL values add nothing;
     the total is NULL until the first non-NULL value, as SQL's running SUM.
+    ``longer`` may pass the rows of ``df`` whose runs have several chunks; then
+    the others aren't gone through twice.
     """
     keys = list(keys)
     upto = chunk_window(tuple(keys), within).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_v", value).withColumn("_local", F.sum("_v").over(upto))
-    totals = local.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_tot"))
+    totals = (local if longer is None else longer.withColumn("_v", value)).groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_tot"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(*keys, "_chunk", F.sum("_tot").over(earlier).alias("_base"))
-    joined = local.join(prefix, on=keys + ["_chunk"])
+    if longer is None:
+        joined = local.join(prefix, on=keys + ["_chunk"])
+    else:
+        carried = prefix.select(*[F.col(c).alias(f"_p_{c}") for c in keys + ["_chunk"]], "_base")
+        joined = local.join(F.broadcast(carried), _null_safe(keys + ["_chunk"], "_p_"), "left").drop(*[f"_p_{c}" for c in keys + ["_chunk"]])
     total = (F.when(F.col("_base").isNull() & F.col("_local").isNull(), F.lit(None).cast("double"))
              .otherwise(F.coalesce(F.col("_base"), F.lit(0.0)) + F.coalesce(F.col("_local"), F.lit(0.0))))
     return joined.withColumn(name, total).drop("_v", "_local", "_base")

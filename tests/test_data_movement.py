@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fathomkit.functions.sequencing import Sequencing
-from fathomkit.operators import alignment, depth, power, quality
+from fathomkit.operators import alignment, depth, dives, power, quality
 from fathomkit.plans.stored_views import view_sql
 from fathomkit.schema import CANONICAL_SCHEMA
 from fathomkit.sources.csv_drops import csv_drop_rows
@@ -106,6 +106,10 @@ def test_dive_summary_of_saved_segments_is_the_same(spark, sensor):
     assert tuple(cut) == pytest.approx(tuple(whole)) and tuple(saved) == pytest.approx(tuple(whole))
 
 
+def test_dive_log_moves_battery_samples_once(spark, sensor):
+    assert _moves(dives.dive_log(sensor.withColumn("depth_m", F.col("seq") % 7 * 1.0))) <= 2  # the second one only has longer runs
+
+
 def test_stored_views_move_samples_once(spark, sensor):
     sensor.createOrReplaceTempView("made_up_samples")
     assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
