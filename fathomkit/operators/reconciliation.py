@@ -11,18 +11,26 @@ from pyspark.sql import functions as F
 from fathomkit.schema import SIGNAL_COLUMNS
 from fathomkit.session import computed_once
 
+SENT_RUNS = 1_000_000  # run ids of up to this many runs are sent to every executor
+
 
 def compare_samples(table: DataFrame, exports: DataFrame) -> DataFrame:
     """``run_id, seq, in_table, in_exports, changed``: one row per sample of either side.
 
     A shared sample is ``changed`` if a signal has values on both sides but none in
     common. The least and greatest values of both sides settle that for nearly all
-    samples; only where they leave it open are single values compared. Rows without
-    a run or a counter are left out.
+    samples; only where they leave it open are single values compared. Values of runs
+    that were never exported have nothing to be compared with and don't move. Rows
+    without a run or a counter are left out.
     """
     side = lambda rows, stored: rows.where("run_id IS NOT NULL AND seq IS NOT NULL").select(
         "run_id", "seq", *SIGNAL_COLUMNS, F.lit(stored).alias("stored"))
-    rows = side(table, True).unionByName(side(exports, False))
+    runs = computed_once(exports.select("run_id").where("run_id IS NOT NULL").distinct())
+    runs = F.broadcast(runs) if runs.count() <= SENT_RUNS else runs
+    stored = side(table, True)
+    rows = stored.join(runs, "run_id", "left_semi").unionByName(side(exports, False))
+    alone = stored.join(runs, "run_id", "left_anti").select("run_id", "seq").distinct().select(
+        "run_id", "seq", F.lit(True).alias("in_table"), F.lit(False).alias("in_exports"), F.lit(False).alias("changed"))
     aggregates = [F.max("stored").alias("in_table"), F.max(~F.col("stored")).alias("in_exports")]
     apart, unsettled = [], []
     for c in SIGNAL_COLUMNS:
@@ -38,9 +46,9 @@ def compare_samples(table: DataFrame, exports: DataFrame) -> DataFrame:
               .unpivot(["run_id", "seq", "stored"], SIGNAL_COLUMNS, "signal", "value").where("value IS NOT NULL"))
     sides = values.groupBy("run_id", "seq", "signal", "value").agg(F.max("stored").alias("t"), F.max(~F.col("stored")).alias("e"))
     differ = (sides.groupBy("run_id", "seq", "signal").agg(F.max("t").alias("t"), F.max("e").alias("e"), F.max(F.col("t") & F.col("e")).alias("both"))
-              .where("t AND e AND NOT both").select("run_id", "seq", F.lit(True).alias("differs")).distinct())
+              .where("t AND e AND NOT both").select("run_id", "seq").distinct().withColumn("differs", F.lit(True)))
     return samples.join(differ, ["run_id", "seq"], "left").select(
-        "run_id", "seq", "in_table", "in_exports", (F.col("apart") | F.coalesce("differs", F.lit(False))).alias("changed"))
+        "run_id", "seq", "in_table", "in_exports", (F.col("apart") | F.coalesce("differs", F.lit(False))).alias("changed")).unionByName(alone)
 
 
 def reconcile_runs(samples: DataFrame) -> DataFrame:

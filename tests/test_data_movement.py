@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fathomkit.functions.sequencing import Sequencing
-from fathomkit.operators import alignment, depth, dives, power, quality
+from fathomkit.operators import alignment, depth, dives, power, quality, reconciliation
 from fathomkit.plans.stored_views import view_sql
 from fathomkit.schema import CANONICAL_SCHEMA
 from fathomkit.sources.csv_drops import csv_drop_rows
@@ -110,6 +110,12 @@ def test_dive_log_moves_battery_samples_once(spark, sensor):
     assert _moves(dives.dive_log(sensor.withColumn("depth_m", F.col("seq") % 7 * 1.0))) <= 2  # the second one only has longer runs
 
 
+def test_missing_samples_are_found_without_comparing_values(spark, sensor):
+    exports = sensor.where("seq < 9").unionByName(sensor.where("seq < 5").withColumn("run_id", F.lit("lost")))
+    missing = reconciliation.missing_rows(reconciliation.compare_samples(sensor, exports), exports)
+    assert missing.count() == 5 and "Expand" not in _plan(missing)
+
+
 def test_stored_views_move_samples_once(spark, sensor):
     sensor.createOrReplaceTempView("made_up_samples")
     assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
