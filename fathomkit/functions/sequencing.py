@@ -53,6 +53,8 @@ SECOND_KEY_WIDTHS = (2**32, 2**16, 1)
 HASH_WIDTHS = (2**52, 2**32)
 # Chunk tables of up to this many buckets (about 100 bytes each) are sent to every executor.
 SENT_BUCKETS = 1_000_000
+# Rows that a task puts in order in memory; tables with more rows are dealt to more tasks.
+TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -114,25 +116,25 @@ def _null_safe(cols: list[str], prefix: str) -> list[Column]:
     return [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in cols]
 
 
-def _sizes(counts: DataFrame, keys: list[str], chunk_rows: int) -> tuple[int, int]:
-    """Rows of the largest group, and the number of groups in runs of more than a chunk."""
+def _sizes(counts: DataFrame, keys: list[str], chunk_rows: int) -> tuple[int, int, int]:
+    """Rows of the largest group, the number of groups in runs of more than a chunk, and all rows."""
     runs = counts.groupBy(*keys).agg(F.max("_n").alias("_largest"), F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_groups"))
-    largest, groups = runs.agg(F.max("_largest"), F.sum(F.when(F.col("_rows") > chunk_rows, F.col("_groups")))).first()
-    return largest or 0, groups or 0
+    sizes = runs.agg(F.max("_largest"), F.sum(F.when(F.col("_rows") > chunk_rows, F.col("_groups"))), F.sum("_rows")).first()
+    return tuple(size or 0 for size in sizes)
 
 
 def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], levels: list[Column | None],
-                       limit: int, chunk_rows: int) -> tuple[DataFrame, DataFrame, list[str], int]:
+                       limit: int, chunk_rows: int) -> tuple[DataFrame, DataFrame, list[str], int, int]:
     """Refine groups of ``counts`` holding more than ``limit`` rows, level by
     level, until none is left or the levels run out.
 
     Returns the rows with one column per level used (0 outside hot groups),
-    the counts per final group, the group columns, and how many groups the runs
-    of more than a chunk have.
+    the counts per final group, the group columns, how many groups the runs
+    of more than a chunk have, and the number of all rows.
     """
     group = ["_b"]
     rows = base
-    largest, groups = _sizes(counts, keys, chunk_rows)
+    largest, groups, total = _sizes(counts, keys, chunk_rows)
     for i, level in enumerate(levels):
         if largest <= limit:
             break
@@ -159,8 +161,8 @@ def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], leve
         counts = cold.unionByName(finer)
         rows = marked.drop("_hot")
         group.append(name)
-        largest, groups = _sizes(counts, keys, chunk_rows)
-    return rows, counts, group, groups
+        largest, groups, total = _sizes(counts, keys, chunk_rows)
+    return rows, counts, group, groups, total
 
 
 def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
@@ -182,8 +184,8 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
             .withColumn("_b", bucket).withColumn("_k3", F.xxhash64(*df.columns) if tie is None else tie))
 
     counts = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    base, counts, group, groups = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
-                                                     max(1, cfg.chunk_rows // 2), cfg.chunk_rows)
+    base, counts, group, groups, total = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
+                                                            max(1, cfg.chunk_rows // 2), cfg.chunk_rows)
 
     w = Window.partitionBy(*keys).orderBy(*group)
     plan = (counts.withColumn("_start", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
@@ -213,7 +215,9 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
     placed = joined.select(*df.columns, F.col("_targets").isNotNull().alias("_cut"),
                            F.explode(F.coalesce("_targets", only)).alias("_tg"))
     # Rows move without their sort keys, which are worked out again where they arrive.
-    moved = placed.select(*df.columns, "_cut", F.col("_tg.c").alias("_chunk"), F.col("_tg.h").alias("_halo")).repartition(*keys, "_chunk")
+    tasks = -(-total // TASK_ROWS)
+    more = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    moved = placed.select(*df.columns, "_cut", F.col("_tg.c").alias("_chunk"), F.col("_tg.h").alias("_halo")).repartition(*more, *keys, "_chunk")
     return (moved.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
             .withColumn("_k3", F.xxhash64(*df.columns) if tie is None else tie))
 

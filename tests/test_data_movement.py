@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fathomkit.functions import sequencing
 from fathomkit.functions.sequencing import Sequencing
 from fathomkit.operators import alignment, depth, dives, power, quality, reconciliation
 from fathomkit.plans.stored_views import view_sql
@@ -116,6 +117,11 @@ def test_missing_samples_are_found_without_comparing_values(spark, sensor):
     assert missing.count() == 5 and "Expand" not in _plan(missing)
 
 
+def test_larger_tables_are_put_in_order_by_more_tasks(spark, sensor, monkeypatch):
+    monkeypatch.setattr(sequencing, "TASK_ROWS", 20)
+    assert sequencing.sequence(sensor).rdd.getNumPartitions() == 20
+
+
 def test_stored_views_move_samples_once(spark, sensor):
     sensor.createOrReplaceTempView("made_up_samples")
     assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
