@@ -27,7 +27,7 @@ from fathomkit.streaming.files import folder_names
 DAY_MICROS = 86_400_000_000
 UNTIMED = 2**40  # first block of samples without a time, after every day
 UNTIMED_ROWS = 1_000_000
-PARTS = 64  # folders a day's runs are spread over
+PARTS = 4  # folders a day's runs are spread over; with many more, opening files takes longer than reading them
 
 BLOCK = "run_id string, kind string, block long"
 COUNTS = f"{BLOCK}, part string, samples long, lookback int, batch_id long"
