@@ -19,6 +19,8 @@ from fathomkit.sources.csv_drops import csv_drop_rows
 from fathomkit.sources.plain_csv import convert_plain
 from fathomkit.sources.sensor_table import read_partitioned
 from fathomkit.streaming.append import start_sensor_append
+from fathomkit.streaming.files import folder_names
+from fathomkit.streaming.incremental import read_metrics, start_run_metrics
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 FILES = "path string, modified_utc timestamp, content string"
@@ -122,6 +124,15 @@ def test_larger_tables_are_put_in_order_by_more_tasks(spark, sensor, monkeypatch
     assert sequencing.sequence(sensor).rdd.getNumPartitions() == 20
 
 
+def test_many_runs_of_a_day_share_few_folders(spark):
+    work = tempfile.mkdtemp(prefix="fathomkit-days-")
+    rows = [(START, i, f"run{i}", *[None] * 7, None) for i in range(200)]
+    spark.createDataFrame(rows, CANONICAL_SCHEMA).write.parquet(f"{work}/in")
+    start_run_metrics(spark, f"{work}/in", work).awaitTermination()
+    assert read_metrics(spark, work).count() == 200
+    assert len([f for f in folder_names(spark, f"{work}/blocks/rows") if "=" in f]) <= 8
+
+
 def test_stored_views_move_samples_once(spark, sensor):
     sensor.createOrReplaceTempView("made_up_samples")
     assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
