@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fathomkit.functions.sequencing import time_micros
 from fathomkit.schema import CANONICAL_SCHEMA, conform
 from fathomkit.session import folder_reader
-from fathomkit.streaming.files import folder_names
+from fathomkit.streaming.files import folder_names, spread_folders
 
 DAY_MICROS = 86_400_000_000
 UNTIMED = 2**40  # first block of samples without a time, after every day
@@ -77,7 +77,7 @@ class BlockStore:
         keys = ["run_id", "kind", "block"]
         renewed = scope.where("renewed").select(*keys)
         results = compute(self.rows_of(scope), self.earlier_results(scope, batch_id)).join(renewed, keys, "left_semi")
-        self._write("results", results.withColumn("part", _part()), batch_id, "part")
+        self._write("results", results.withColumn("part", _part()), batch_id, "part", small=True)
         self._write("renewed", renewed, batch_id)
         return scope
 
@@ -113,9 +113,12 @@ class BlockStore:
         placed = placed.withColumn("needed", F.col("renewed") | F.coalesce(needed_from - F.col("end") < F.col("lookback"), F.lit(False)))
         return placed.where("needed").select("run_id", "kind", "block", "part", "renewed")
 
-    def _write(self, table: str, rows: DataFrame, batch_id: int, *by: str) -> None:
+    def _write(self, table: str, rows: DataFrame, batch_id: int, *by: str, small: bool = False) -> None:
+        """Write a batch's rows in folders; ``small`` are few rows for many folders."""
         folders = [*by, "batch_id"]
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", *folders).write.mode("overwrite")
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = spread_folders(rows, *folders) if small else rows.hint("rebalance", *folders)
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(f"{self.root}/{table}"))
 
     def _read(self, table: str, schema: str, folders: list[str] | None = None) -> DataFrame:

@@ -26,6 +26,11 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def spread_folders(rows: DataFrame, *folders: str) -> DataFrame:
+    """Deal few rows for many folders to all tasks, as making the files is the work; by size, they would all go to one."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *folders)
+
+
 def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream source path: a folder as is; a single file as a glob that
     matches exactly that file (file sources watch folders or globs)."""

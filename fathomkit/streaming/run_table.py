@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fathomkit.streaming.files import path_exists
+from fathomkit.streaming.files import path_exists, spread_folders
 
 
 def upsert_by_run(spark: SparkSession, table: str, schema: T.StructType, touched: DataFrame,
@@ -29,7 +29,7 @@ def upsert_by_run(spark: SparkSession, table: str, schema: T.StructType, touched
     else:
         merged = fresh
     merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table)
+    spread_folders(merged, "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 All rows and file texts are made up for the tests.
 """
 
+import re
 import tempfile
 from datetime import datetime, timedelta, timezone
 
@@ -133,6 +134,17 @@ def test_many_runs_of_a_day_share_few_folders(spark):
     assert len([f for f in folder_names(spark, f"{work}/blocks/rows") if "=" in f]) <= 8
 
 
+def test_results_of_many_days_are_written_by_several_tasks(spark):
+    work = tempfile.mkdtemp(prefix="fathomkit-days-")
+    rows = [(START + timedelta(days=i), i, f"run{i}", *[None] * 7, None) for i in range(40)]
+    spark.createDataFrame(rows, CANONICAL_SCHEMA).write.parquet(f"{work}/in")
+    start_run_metrics(spark, f"{work}/in", work).awaitTermination()
+    assert read_metrics(spark, work).count() == 40
+    for table in (f"{work}/blocks/results", f"{work}/metrics"):
+        tasks = {re.search(r"/part-(\d+)-", f)[1] for f in spark.read.parquet(table).inputFiles()}
+        assert len(tasks) > 1
+
+
 def test_stored_views_move_samples_once(spark, sensor):
     sensor.createOrReplaceTempView("made_up_samples")
     assert "SortMergeJoin" not in _plan(spark.sql(view_sql("voltage_sag_events", "made_up_samples")))
