@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections.abc import Callable
 
 import regex
 
@@ -30,6 +31,22 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
+class _Remembered(dict):
+    """Ids by text. Those of a new text are worked out when it is looked up, so a lookup is all that a known one costs."""
+
+    def __init__(self, work_out: Callable[[str], bytes], entries: int) -> None:
+        super().__init__()
+        self._work_out, self._entries = work_out, entries
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._work_out(text)
+        if len(text) <= LONG_CHUNK:
+            if len(self) >= self._entries:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts with a lower-casing byte-level tokenizer file.
 
@@ -47,47 +64,33 @@ class TextEncoder:
         if steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError(f"{tokenizer_path}: expected a tokenizer that drops white space and lower-cases")
         self._split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._special = [t["content"] for t in spec["added_tokens"]]
+        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
+        self._special = re.compile("|".join(special) or "(?!)")
         self._letters = _byte_letters()
         self._id_bytes = [i.to_bytes(ID_BYTES, "little") for i in range(self._tokenizer.get_vocab_size())]
-        self._remember = remember
-        self._chunks: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._chunks = _Remembered(self._chunk, remember)
+        self._words = _Remembered(self._word, remember)
 
     def _word(self, word: str) -> bytes:
         shown = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
-        ids = b"".join([self._id_bytes[t.id] for t in self._model.tokenize(shown)])
-        self._words[word] = ids
-        return ids
+        return b"".join([self._id_bytes[t.id] for t in self._model.tokenize(shown)])
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a chunk; the whole tokenizer handles what is not plain Latin text."""
         if not chunk:
             return b""
-        if not _PLAIN.fullmatch(chunk) or any(s in chunk for s in self._special):
+        if not _PLAIN.fullmatch(chunk) or self._special.search(chunk):
             ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
             return b"".join([self._id_bytes[i] for i in ids])
-        words, low = self._words, chunk.lower()
+        low = chunk.lower()
         if low.isalpha():
-            return words.get(low) or self._word(low)
-        return b"".join([words.get(w) or self._word(w) for w in self._split.findall(low)])
+            return self._words[low]
+        return b"".join([self._words[w] for w in self._split.findall(low)])
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        chunks, known = text.replace("\n", " ").split(" "), self._chunks
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            pass
-        fresh = {c: self._chunk(c) for c in set(chunks).difference(known)}
-        out = b"".join([known[c] if c in known else fresh[c] for c in chunks])
-        if len(known) + len(fresh) > self._remember:
-            self._chunks = known = {}
-        if len(self._words) > self._remember:
-            self._words = {}
-        known.update((c, v) for c, v in fresh.items() if len(c) <= LONG_CHUNK)
-        return out
+        return b"".join(map(self._chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.lru_cache(maxsize=2)

@@ -26,6 +26,13 @@ def _plain_ids(encoder, text):
     return encoder._tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_one_long_text_does_not_overfill_the_memory_of_chunks():
+    small, large = TextEncoder(TOKENIZER, remember=50), TextEncoder(TOKENIZER)
+    text = " ".join(f"Word{i}, again" for i in range(300))
+    assert small.encode(text) == large.encode(text)
+    assert len(small._chunks) <= 50 and len(small._words) <= 50
+
+
 @pytest.mark.parametrize("text", ODD_TEXTS)
 def test_encoder_equals_tokenizer_on_odd_texts(encoder, text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _plain_ids(encoder, text)
