dashboard_refresh: views over one table share their counts and samples

Symptom: Reading the six stored views scanned the sensor table once for the counts and once for the samples of each signal.
Evidence: The plan has 7 scans and moves battery samples twice, as the two battery views look back on different numbers of samples; 5,665,604 rows read for 662,345 telemetry rows and 171,512 appended ones.
Fix: Every view counts the samples of all signals in one grouping and cuts long runs at the same hours, and the views of one signal look back equally far, so Spark plans each shared part once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 1180 s, shuffle 4.78 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.19 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 504 -> 537 MB; at 6 GB of input CPU 6063 -> 4503 s, shuffle 28.67 -> 21.65 GB, spill 0.00 -> 0.00 GB, read 45.81 -> 30.32 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 504 -> 537 MB; with hot keys, at 1 GB of input CPU 1412 -> 1160 s, shuffle 4.76 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 5.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,7 +9,8 @@ The windows of the views look back over a run's samples in order. So that a long
 run isn't sorted by one task, the SQL cuts runs into chunks of whole hours and
 copies the few hours a later chunk looks back on; an hour of one run stays whole.
 Only runs of several chunks are in the table of chunks, so samples look theirs up
-where they are read and move once.
+where they are read and move once. Every view counts the samples of all signals and
+cuts runs at the same hours, so a query over several views counts them once.
 """
 
 from __future__ import annotations
@@ -28,19 +29,22 @@ from fathomkit.sources.csv_drops import csv_drop_rows
 TABLE = "sensor_data"
 
 ORDERED_ROWS = """
-WITH source AS (
-  SELECT run_id, timestamp_utc, seq, {columns},
-         coalesce(floor(unix_micros(timestamp_utc) / {hour}), {untimed} + floor(coalesce(seq, {last}) / {counters})) AS bucket
-  FROM {table} WHERE {where}),
-counts AS (SELECT run_id, bucket, count(*) AS n FROM source GROUP BY run_id, bucket),
+WITH samples AS (
+  SELECT *, coalesce(floor(unix_micros(timestamp_utc) / {hour}), {untimed} + floor(coalesce(seq, {last}) / {counters})) AS bucket
+  FROM {table}),
+source AS (SELECT run_id, timestamp_utc, seq, {columns}, bucket FROM samples WHERE {where}),
+counts AS (
+  SELECT run_id, bucket, count_if({battery}) AS battery, count_if({depth}) AS depth, count_if({motion}) AS motion
+  FROM samples GROUP BY run_id, bucket),
 starts AS (
-  SELECT *, coalesce(sum(n) OVER (PARTITION BY run_id ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
-  FROM counts),
+  SELECT run_id, bucket, {signal} AS n, coalesce(sum({signal}) OVER earlier, 0) AS start,
+         coalesce(sum(greatest(battery, depth, motion)) OVER earlier, 0) div {chunk} AS own
+  FROM counts WINDOW earlier AS (PARTITION BY run_id ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 later AS (
-  SELECT *, start div {chunk} AS own, max(start div {chunk}) OVER (PARTITION BY run_id) AS last_chunk,
-         collect_list(struct(start AS start, start div {chunk} AS chunk)) OVER (
+  SELECT *, max(own) OVER (PARTITION BY run_id) AS last_chunk,
+         collect_list(struct(start AS start, own AS chunk)) OVER (
            PARTITION BY run_id ORDER BY bucket ROWS BETWEEN 1 FOLLOWING AND {lookback} FOLLOWING) AS ahead
-  FROM starts),
+  FROM starts WHERE n > 0),
 places AS (
   SELECT run_id AS of_run, bucket AS of_bucket, concat(array(struct(own AS chunk, false AS halo)), transform(
            array_distinct(transform(filter(ahead, x -> x.chunk != own AND x.start < start + n + {lookback}), x -> x.chunk)),
@@ -56,9 +60,12 @@ ordered AS (
   FROM moved)
 """
 
-BATTERY = ("battery_voltage_v, battery_current_a", "battery_voltage_v IS NOT NULL AND battery_current_a IS NOT NULL")
-DEPTH = ("depth_m", "depth_m IS NOT NULL")
-MOTION = ("imu_ax_mps2, imu_ay_mps2, imu_az_mps2", "imu_ax_mps2 IS NOT NULL AND imu_ay_mps2 IS NOT NULL AND imu_az_mps2 IS NOT NULL")
+# The columns of each kind of sample, and which rows are one.
+SIGNALS = {
+    "battery": ("battery_voltage_v, battery_current_a", "battery_voltage_v IS NOT NULL AND battery_current_a IS NOT NULL"),
+    "depth": ("depth_m", "depth_m IS NOT NULL"),
+    "motion": ("imu_ax_mps2, imu_ay_mps2, imu_az_mps2", "imu_ax_mps2 IS NOT NULL AND imu_ay_mps2 IS NOT NULL AND imu_az_mps2 IS NOT NULL"),
+}
 IN_ORDER = "PARTITION BY run_id, chunk ORDER BY k1, k2, k3"
 
 ENERGY_PER_RUN = f"""
@@ -110,22 +117,27 @@ FROM (SELECT run_id, count(*) AS rows_seen, max(abs(z_score)) AS max_abs_z_score
              percentile_approx(abs(z_score), array(0.95D, 0.99D), 10000) AS p
       FROM scores GROUP BY run_id)"""
 
-# View name: its signals and their filter, the rows it looks back on, and its query over the ordered rows.
+# How many samples the views of a signal look back on. One number for all of them lets them share the ordered samples.
+LOOKBACK = {"battery": 10, "depth": 1, "motion": 10}
+# View name: its signal, and its query over the ordered samples.
 DASHBOARD = {
-    "energy_per_run": (BATTERY, 1, ENERGY_PER_RUN),
-    "depth_run_summary": (DEPTH, 1, DEPTH_RUN_SUMMARY),
-    "voltage_sag_events": (BATTERY, 10, VOLTAGE_SAG_EVENTS),
-    "motion_anomalies": (MOTION, 10, MOTION_ANOMALIES),
-    "motion_zscore_summary": (MOTION, 10, MOTION_ZSCORE_SUMMARY),
-    "run_phase_segments": (DEPTH, 1, RUN_PHASE_SEGMENTS),
+    "energy_per_run": ("battery", ENERGY_PER_RUN),
+    "depth_run_summary": ("depth", DEPTH_RUN_SUMMARY),
+    "voltage_sag_events": ("battery", VOLTAGE_SAG_EVENTS),
+    "motion_anomalies": ("motion", MOTION_ANOMALIES),
+    "motion_zscore_summary": ("motion", MOTION_ZSCORE_SUMMARY),
+    "run_phase_segments": ("depth", RUN_PHASE_SEGMENTS),
 }
 
 
 def view_sql(name: str, table: str, cfg: Sequencing = DEFAULT_SEQUENCING) -> str:
     """The text of a dashboard view over ``table``."""
-    (columns, where), lookback, query = DASHBOARD[name]
-    return ORDERED_ROWS.format(columns=columns, where=where, table=table, lookback=lookback, last=LAST, untimed=NULL_BUCKET,
-                               hour=cfg.time_bucket_micros, counters=cfg.seq_bucket, chunk=cfg.chunk_rows).rstrip() + query
+    signal, query = DASHBOARD[name]
+    columns, where = SIGNALS[signal]
+    present = {s: condition for s, (_, condition) in SIGNALS.items()}
+    return ORDERED_ROWS.format(signal=signal, columns=columns, where=where, table=table, lookback=LOOKBACK[signal], last=LAST,
+                               untimed=NULL_BUCKET, hour=cfg.time_bucket_micros, counters=cfg.seq_bucket, chunk=cfg.chunk_rows,
+                               **present).rstrip() + query
 
 
 def store_dashboard(spark: SparkSession, database: str, folder: str, cfg: Sequencing = DEFAULT_SEQUENCING) -> None:
