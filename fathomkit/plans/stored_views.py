dashboard_refresh: maximum depths are read without ordering the samples twice

Symptom: Reading only a run's maximum depth from the stored view depth_run_summary ordered the depth samples twice.
Evidence: The deepest value was joined with an inner join, which Spark must keep although only the time near the deepest point uses it.
Fix: A left join, which always finds its match here, so Spark leaves it out when that time isn't selected; whoever selects it gets the same values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 1180 s, shuffle 4.78 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.19 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 504 -> 537 MB; at 6 GB of input CPU 6063 -> 4503 s, shuffle 28.67 -> 21.65 GB, spill 0.00 -> 0.00 GB, read 45.81 -> 30.32 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 504 -> 537 MB; with hot keys, at 1 GB of input CPU 1412 -> 1160 s, shuffle 4.76 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 5.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -98,7 +98,7 @@ SELECT run_id, max(depth_m) AS max_depth_m, avg(depth_m) AS avg_depth_m,
        avg(CASE WHEN vertical_rate_mps > 0 THEN vertical_rate_mps END) AS avg_descent_rate_mps,
        avg(CASE WHEN vertical_rate_mps < 0 THEN vertical_rate_mps END) AS avg_ascent_rate_mps,
        sum(CASE WHEN depth_m >= 0.9D * deepest_m THEN delta_seconds END) AS time_at_depth_seconds
-FROM moves JOIN deepest ON run_id <=> of_run GROUP BY run_id"""
+FROM moves LEFT JOIN deepest ON run_id <=> of_run GROUP BY run_id"""
 
 SCORES = f""",
 scores AS (

@@ -61,6 +61,13 @@ def test_dashboard_reads_the_table_once_per_signal_and_once_to_count(spark, stor
     assert plan.count("FileScan") == 4
 
 
+def test_depths_are_gone_through_twice_only_for_the_time_near_the_deepest(spark, stored):
+    database, _ = stored
+    passes = lambda columns: spark.table(f"{database}.depth_run_summary").select(*columns)._jdf.queryExecution().optimizedPlan().toString().count("lag(")
+    assert passes(["run_id", "max_depth_m"]) == 1
+    assert passes(["run_id", "time_at_depth_seconds"]) > 1
+
+
 def test_rare_signals_repeated_rows_and_missing_keys_in_short_chunks(spark):
     """Made-up samples: battery in each, depth and motion in few, some without time or run, some sent twice."""
     start = datetime(2026, 1, 1, tzinfo=timezone.utc)
