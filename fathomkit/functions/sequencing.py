@@ -64,11 +64,16 @@ class Sequencing:
     chunk_rows bounds the rows one window task holds per run (a chunk may
     exceed it by one bucket); the bucket widths bound a bucket, the unit that
     is moved whole: at 10 samples per second, one hour is 36,000 rows.
+
+    A caller that has counted the rows before passes how many the longest run and
+    the whole table have at most. They aren't counted again if no run needs cutting.
     """
 
     chunk_rows: int = 2_000_000
     time_bucket_micros: int = 3_600_000_000
     seq_bucket: int = 36_000
+    longest_run: int | None = None
+    all_rows: int = 0
 
 
 DEFAULT_SEQUENCING = Sequencing()
@@ -165,6 +170,12 @@ def _split_hot_buckets(base: DataFrame, counts: DataFrame, keys: list[str], leve
     return rows, counts, group, groups, total
 
 
+def _more_tasks(df: DataFrame, rows: int) -> list[int]:
+    """The number of tasks for so many rows, if these are too many for the usual number."""
+    tasks = -(-rows // TASK_ROWS)
+    return [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
              cfg: Sequencing | None = None, keys: tuple[str, ...] = ("run_id",),
              tie: Column | None = None) -> DataFrame:
@@ -180,8 +191,13 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
         raise ValueError("chunk_rows must exceed the look-back")
     keys = list(keys)
     k1, k2, bucket = _keys_and_bucket(order, cfg)
+    tie = F.xxhash64(*df.columns) if tie is None else tie
+    if cfg.longest_run is not None and cfg.longest_run <= cfg.chunk_rows:
+        whole = df.withColumns({"_cut": F.lit(False), "_chunk": F.lit(0).cast("long"), "_halo": F.lit(False)})
+        moved = whole.repartition(*_more_tasks(df, cfg.all_rows), *keys)
+        return moved.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2).withColumn("_k3", tie)
     base = (df.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
-            .withColumn("_b", bucket).withColumn("_k3", F.xxhash64(*df.columns) if tie is None else tie))
+            .withColumn("_b", bucket).withColumn("_k3", tie))
 
     counts = base.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     base, counts, group, groups, total = _split_hot_buckets(base, counts, keys, _split_levels(order, cfg),
@@ -215,11 +231,9 @@ def sequence(df: DataFrame, order: str = TIME_ORDER, lookback: int = 0,
     placed = joined.select(*df.columns, F.col("_targets").isNotNull().alias("_cut"),
                            F.explode(F.coalesce("_targets", only)).alias("_tg"))
     # Rows move without their sort keys, which are worked out again where they arrive.
-    tasks = -(-total // TASK_ROWS)
-    more = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
-    moved = placed.select(*df.columns, "_cut", F.col("_tg.c").alias("_chunk"), F.col("_tg.h").alias("_halo")).repartition(*more, *keys, "_chunk")
-    return (moved.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2)
-            .withColumn("_k3", F.xxhash64(*df.columns) if tie is None else tie))
+    moved = placed.select(*df.columns, "_cut", F.col("_tg.c").alias("_chunk"), F.col("_tg.h").alias("_halo")).repartition(
+        *_more_tasks(df, total), *keys, "_chunk")
+    return moved.withColumn("_t", time_micros()).withColumn("_k1", k1).withColumn("_k2", k2).withColumn("_k3", tie)
 
 
 def chunk_window(keys: tuple[str, ...] = ("run_id",), within: tuple[str, ...] = ()) -> WindowSpec:

@@ -5,7 +5,8 @@ counters. What a job computes for a block only changes when samples arrive in it
 or so shortly before it that its own samples look back on them. Counts of samples
 per block tell which blocks these are, and which ones before them hold the samples
 looked back on. A batch reads those blocks and no others, however much telemetry the
-store holds; of the rest it only sees the counts.
+store holds; of the rest it only sees the counts. They also tell how long the runs in
+these blocks are, so putting samples in order needs no counting of its own.
 
 Everything is written by batch, so a repeated batch replaces what its first attempt
 wrote. New results count once the list of the blocks they renew is written, at last.
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathomkit.functions.sequencing import time_micros
+from fathomkit.functions.sequencing import Sequencing, time_micros
 from fathomkit.schema import CANONICAL_SCHEMA, conform
 from fathomkit.session import folder_reader
 from fathomkit.streaming.files import folder_names, spread_folders
@@ -60,11 +61,12 @@ class BlockStore:
         day = F.floor(time_micros() / self.block_micros)
         return rows.withColumn("block", F.coalesce(day, UNTIMED + F.floor(F.coalesce("seq", F.lit(2**62)) / UNTIMED_ROWS)))
 
-    def process(self, batch: DataFrame, batch_id: int, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int, compute: Callable[[DataFrame, DataFrame, Sequencing], DataFrame]) -> DataFrame:
         """Store a batch and renew the results it changes; returns the blocks it read.
 
-        ``compute`` gets telemetry rows and the results that earlier batches left for
-        the same days, and returns results with ``run_id``, ``kind`` and ``block``.
+        ``compute`` gets telemetry rows, the results that earlier batches left for the
+        same days, and how to put the rows in order; it returns results with ``run_id``,
+        ``kind`` and ``block``.
         """
         rows = self.in_blocks(conform(batch)).withColumn("part", _part())
         self._write("rows", rows.drop("block"), batch_id, "part")
@@ -76,7 +78,7 @@ class BlockStore:
         scope = self.scope(batch_id)
         keys = ["run_id", "kind", "block"]
         renewed = scope.where("renewed").select(*keys)
-        results = compute(self.rows_of(scope), self.earlier_results(scope, batch_id)).join(renewed, keys, "left_semi")
+        results = compute(self.rows_of(scope), self.earlier_results(scope, batch_id), self.sequencing(scope)).join(renewed, keys, "left_semi")
         self._write("results", results.withColumn("part", _part()), batch_id, "part", small=True)
         self._write("renewed", renewed, batch_id)
         return scope
@@ -90,6 +92,14 @@ class BlockStore:
         rows = self.in_blocks(self._read("rows", ROWS, _folders(scope)))
         return rows.join(scope.select("run_id", "block").distinct(), ["run_id", "block"], "left_semi").select(*CANONICAL_SCHEMA.fieldNames())
 
+    def sequencing(self, scope: DataFrame) -> Sequencing:
+        """How to put the samples of ``rows_of(scope)`` in order: their numbers are known from the counts."""
+        counts = self._read("counts", COUNTS).join(scope.select("run_id", "block").distinct(), ["run_id", "block"], "left_semi")
+        runs = counts.groupBy("kind", "run_id").agg(F.sum("samples").alias("samples"))
+        kinds = runs.groupBy("kind").agg(F.max("samples").alias("longest"), F.sum("samples").alias("all"))
+        sizes = kinds.agg(F.max("longest").alias("longest"), F.max("all").alias("all")).first()
+        return Sequencing(longest_run=sizes["longest"] or 0, all_rows=sizes["all"] or 0)
+
     def earlier_results(self, scope: DataFrame, batch_id: int) -> DataFrame:
         """Results of earlier batches for the days of ``scope``, also those replaced since."""
         return self._read("results", self.results_schema, _folders(scope.where("renewed"))).where(F.col("batch_id") < batch_id)

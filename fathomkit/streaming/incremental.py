@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fathomkit.functions.sequencing import Sequencing
 from fathomkit.operators import depth, humidity, motion, power
 from fathomkit.session import checkpoint_root, new_work_dir
 from fathomkit.streaming.block_store import DAY_MICROS, BlockStore, Samples
@@ -59,13 +60,13 @@ class Metrics:
         self.spark, self.work = spark, work
         self.store = BlockStore(spark, f"{work}/blocks", METRIC_KINDS, METRIC_PARTS, block_micros)
 
-    def _days(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _days(self, rows: DataFrame, earlier: DataFrame, cfg: Sequencing) -> DataFrame:
         def of(kind: str, samples: DataFrame, *values) -> DataFrame:
             return self.store.in_blocks(samples).groupBy("run_id", F.lit(kind).alias("kind"), "block").agg(*values)
 
-        used = power.battery_intervals(rows).where(F.col("delta_seconds").isNotNull())
+        used = power.battery_intervals(rows, cfg).where(F.col("delta_seconds").isNotNull())
         return (of("rows", rows, F.count(F.lit(1)).alias("samples"), F.max("timestamp_utc").alias("last_timestamp"))
-                .unionByName(of("depth", depth.run_phase_segments(rows), F.max("depth_m").alias("max_depth_m")), allowMissingColumns=True)
+                .unionByName(of("depth", depth.run_phase_segments(rows, cfg=cfg), F.max("depth_m").alias("max_depth_m")), allowMissingColumns=True)
                 .unionByName(of("energy", used, F.sum(F.col("power_w") * F.col("delta_seconds")).alias("energy_ws")), allowMissingColumns=True))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +86,7 @@ class Alerts:
         self.store = BlockStore(spark, f"{work}/blocks", EVENT_KINDS, "timestamp_utc timestamp, seq long, first_batch long", block_micros)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def events(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        def events(rows: DataFrame, earlier: DataFrame, cfg: Sequencing) -> DataFrame:
             keys = ["run_id", "kind", "timestamp_utc", "seq"]
             found = self.store.in_blocks(run_events(rows))
             seen = earlier.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("first_batch").alias("first_batch"))

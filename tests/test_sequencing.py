@@ -138,3 +138,19 @@ def test_tiny_chunks_match_whole_run_windows(spark, name, scale, request):
     got = OPERATORS[name](sensor_table(spark, folder), TINY).toPandas()
     want = duck_query(REFERENCE_SQL[name], folder)
     assert_frames_match(got, want)
+
+
+def test_known_run_lengths_spare_the_counting_and_change_nothing(spark):
+    """Made-up battery samples; some have no run or time, some come twice."""
+    rows = [(None if i % 9 == 0 else f"2026-01-01 00:{i // 60:02d}:{i % 60:02d}", i, None if i % 4 == 0 else "r", 16.0 - i % 3, 1.0 + i % 13)
+            for i in [*range(200), *range(40, 60)]]
+    sensor = spark.createDataFrame(rows, "t string, seq long, run_id string, battery_voltage_v double, battery_current_a double")
+    sensor = sensor.withColumn("timestamp_utc", sensor["t"].cast("timestamp"))
+    counted = power.battery_intervals(sensor, TINY).toPandas()
+    whole = power.battery_intervals(sensor, Sequencing(longest_run=220, all_rows=220))
+    assert "Aggregate" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    cut = power.battery_intervals(sensor, Sequencing(chunk_rows=50, time_bucket_micros=5_000_000, seq_bucket=37, longest_run=220, all_rows=220))
+    columns = ["run_id", "timestamp_utc", "seq", "power_w", "delta_seconds"]
+    assert_frames_match(whole.select(columns).toPandas(), counted[columns])
+    assert_frames_match(cut.select(columns).toPandas(), counted[columns])
+    assert cut.select("_chunk").distinct().count() > 1

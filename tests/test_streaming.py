@@ -130,6 +130,22 @@ def test_a_batch_reads_only_the_days_it_changes(spark):
     assert sorted(map(tuple, found.values.tolist())) == [(83, 1), (91, 0)]
 
 
+def _reads_of_samples(df):
+    """How often a plan reads the stored samples."""
+    return sum("FileScan" in line and "timestamp_utc" in line for line in df._jdf.queryExecution().executedPlan().toString().splitlines())
+
+
+def test_metrics_read_the_samples_of_changed_days_once_per_kind(spark):
+    job = incremental.Metrics(spark, tempfile.mkdtemp(prefix="fathomkit-work-"))
+    job.process(_battery_log(spark, [0, 1, 2]), 0)
+    late = _battery_log(spark, [1], per_day=3)
+    job.process(late.unionByName(late), 1)
+    scope = job.store.scope(1)
+    cfg = job.store.sequencing(scope)
+    assert cfg.longest_run == cfg.all_rows == job.store.rows_of(scope).count()
+    assert _reads_of_samples(job._days(job.store.rows_of(scope), scope, cfg)) == len(incremental.METRIC_KINDS)
+
+
 def test_a_repeated_batch_changes_nothing_and_late_samples_withdraw_events(spark):
     job = incremental.Alerts(spark, tempfile.mkdtemp(prefix="fathomkit-work-"))
     first = _battery_log(spark, [0, 1], load=1)
