@@ -40,16 +40,16 @@ def run_metrics(rows: DataFrame) -> DataFrame:
             .select(*METRICS_SCHEMA.fieldNames()))
 
 
-def run_events(rows: DataFrame) -> DataFrame:
+def run_events(rows: DataFrame, cfg: Sequencing | None = None) -> DataFrame:
     """Sag, motion and humidity-rise events of ``rows`` (run, kind, time, seq)."""
-    sags = power.voltage_sag_events(rows).select("run_id", F.lit("voltage_sag").alias("kind"), "timestamp_utc", "seq")
-    moves = motion.motion_anomalies(rows).select("run_id", F.lit("motion_anomaly").alias("kind"), "timestamp_utc", "seq")
-    rises = _rises_with_seq(rows)
+    sags = power.voltage_sag_events(rows, cfg=cfg).select("run_id", F.lit("voltage_sag").alias("kind"), "timestamp_utc", "seq")
+    moves = motion.motion_anomalies(rows, cfg=cfg).select("run_id", F.lit("motion_anomaly").alias("kind"), "timestamp_utc", "seq")
+    rises = _rises_with_seq(rows, cfg)
     return sags.unionByName(moves).unionByName(rises)
 
 
-def _rises_with_seq(rows: DataFrame) -> DataFrame:
-    rises = humidity.rapid_rise_rows(humidity.humidity_clean_slice(rows))
+def _rises_with_seq(rows: DataFrame, cfg: Sequencing | None) -> DataFrame:
+    rises = humidity.rapid_rise_rows(humidity.humidity_clean_slice(rows), cfg=cfg)
     return rises.select("run_id", F.lit("humidity_rise").alias("kind"), "timestamp_utc", "seq")
 
 
@@ -88,7 +88,7 @@ class Alerts:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def events(rows: DataFrame, earlier: DataFrame, cfg: Sequencing) -> DataFrame:
             keys = ["run_id", "kind", "timestamp_utc", "seq"]
-            found = self.store.in_blocks(run_events(rows))
+            found = self.store.in_blocks(run_events(rows, cfg))
             seen = earlier.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("first_batch").alias("first_batch"))
             return found.join(seen, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left").select(
                 *keys, "block", F.coalesce("first_batch", F.lit(batch_id).cast("long")).alias("first_batch"))

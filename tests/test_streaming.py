@@ -146,6 +146,17 @@ def test_metrics_read_the_samples_of_changed_days_once_per_kind(spark):
     assert _reads_of_samples(job._days(job.store.rows_of(scope), scope, cfg)) == len(incremental.METRIC_KINDS)
 
 
+def test_alerts_read_the_samples_of_changed_days_once_per_kind(spark):
+    job = incremental.Alerts(spark, tempfile.mkdtemp(prefix="fathomkit-work-"))
+    seen = []
+    events = incremental.run_events
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(incremental, "run_events", lambda *given: seen.append(events(*given)) or seen[-1])
+        job.process(_battery_log(spark, [0, 1, 2], load=1), 0)
+    assert [_reads_of_samples(found) for found in seen] == [len(incremental.EVENT_KINDS)]
+    assert [r.seq for r in job.store.results().collect()] == [7]
+
+
 def test_a_repeated_batch_changes_nothing_and_late_samples_withdraw_events(spark):
     job = incremental.Alerts(spark, tempfile.mkdtemp(prefix="fathomkit-work-"))
     first = _battery_log(spark, [0, 1], load=1)
